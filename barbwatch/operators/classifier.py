@@ -42,9 +42,14 @@ class FitSettings:
     tolerance: float = 1e-6
     must_converge: bool = False
 
+    @classmethod
+    def ridge(cls, penalty: float) -> "FitSettings":
+        """The standard number of iterations, with a penalty on the unscaled coefficients."""
+        return cls(penalty=penalty, standardize=False)
+
     @classmethod
     def converged(cls, penalty: float, balance_classes: bool = False) -> "FitSettings":
-        """A ridge fit on unscaled weights that runs until it has reached its unique optimum."""
+        """A `ridge` fit that runs until it has reached its unique optimum."""
         return cls(
             max_iterations=1_000,
             penalty=penalty,
@@ -130,7 +135,7 @@ def train_further(previous: LinearModel, train: DataFrame, penalty: float) -> Li
     inputs = with_product(score_counts(train, previous), "term_counts", previous.idf, "weights")
     inputs = inputs.withColumn("prior", (F.col("margin") - previous.intercept) * _PRIOR_SCALE)
     features = VectorAssembler(inputCols=["weights", "prior"], outputCol="features")
-    fit = fit_classifier(features.transform(inputs), FitSettings(penalty=penalty, standardize=False))
+    fit = fit_classifier(features.transform(inputs), FitSettings.ridge(penalty))
     corrections, trust = np.split(fit.coefficients.toArray(), [previous.num_buckets])
     coefficients = trust * _PRIOR_SCALE * previous.coefficients + corrections
     return LinearModel(fit.intercept, previous.idf, coefficients, previous.metadata)

@@ -81,8 +81,8 @@ def backtest(
         return predict(model, examples.where(period == current))
 
     tested = reduce(DataFrame.union, run_concurrently(labelled.sparkSession, test_on, trainable))
-    quality = roc.evaluate(tested, [period_col], "margin")
-    return sizes.join(quality.select(period, "auc", accuracy().alias("accuracy")), period_col, "left")
+    quality = roc.evaluate(tested, [period_col], "margin").withColumn("accuracy", accuracy())
+    return sizes.join(quality.select(period, "auc", "accuracy"), period_col, "left")
 
 
 def tune_penalty(
@@ -102,9 +102,6 @@ def tune_penalty(
     for fold in range(folds):
         require_both_classes(*balance.get(fold, (0, 0)), data=f"fold {fold + 1}")
 
-    def settings(penalty: float) -> FitSettings:
-        return FitSettings(penalty=penalty, standardize=False)
-
     def others(fold: int) -> DataFrame:
         return examples.where(F.col("fold") != fold)
 
@@ -112,7 +109,7 @@ def tune_penalty(
 
     def validate(trial: tuple[int, tuple[int, float]]) -> DataFrame:
         fold, (candidate, penalty) = trial
-        model = fit_classifier(idfs[fold].transform(others(fold)), settings(penalty))
+        model = fit_classifier(idfs[fold].transform(others(fold)), FitSettings.ridge(penalty))
         held_out = idfs[fold].transform(examples.where(F.col("fold") == fold))
         trial_columns = {"candidate": F.lit(candidate), "penalty": F.lit(float(penalty))}
         return predict(model, held_out).withColumns(trial_columns)
@@ -131,5 +128,5 @@ def tune_penalty(
     )
     best = summary.orderBy(F.desc("mean_auc"), F.desc("penalty")).first()
     report = summary.withColumn("is_best", F.col("candidate") == best.candidate)
-    idf, winner = fit_text_classifier(examples, settings(best.penalty)).stages
+    idf, winner = fit_text_classifier(examples, FitSettings.ridge(best.penalty)).stages
     return report, PipelineModel([*text_featurizer(idf).stages, winner])

@@ -51,21 +51,21 @@ def fit_idf(counted: DataFrame, num_buckets: int = NUM_BUCKETS) -> Transformer:
     return ElementwiseProduct(scalingVec=Vectors.zeros(num_buckets), **columns)
 
 
+def tokenizer_sql(text_col: str = "body", separator: str = text.SPACE) -> str:
+    """The statement of the stage that cleans and splits text, dropping rows without a letter."""
+    cleaned = f"SELECT *, explode(array({text.normalize_sql(text_col)})) clean_text FROM __THIS__"
+    tokens = f"split(clean_text, r'{separator}')"
+    return f"SELECT *, {tokens} tokens FROM ({cleaned}) WHERE clean_text <> ''"
+
+
 def text_featurizer(
     idf: Transformer,
     text_col: str = "body",
     separator: str = text.SPACE,
     num_buckets: int = NUM_BUCKETS,
 ) -> PipelineModel:
-    """Raw text to ``features`` in MLlib's own stages, so it loads without this library.
-
-    Rows without a letter are dropped, as they are in training.
-    """
-    cleaned = f"SELECT *, explode(array({text.normalize_sql(text_col)})) clean_text FROM __THIS__"
-    tokenizer = SQLTransformer(
-        statement=f"SELECT *, split(clean_text, r'{separator}') tokens "
-        f"FROM ({cleaned}) WHERE clean_text <> ''"
-    )
+    """Raw text to ``features`` in MLlib's own stages, so it loads without this library."""
+    tokenizer = SQLTransformer().setStatement(tokenizer_sql(text_col, separator))
     return PipelineModel([tokenizer, _hasher("tokens", num_buckets), idf])
 
 

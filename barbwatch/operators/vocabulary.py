@@ -81,7 +81,7 @@ def top_toxic_words(labelled: DataFrame, group_col: str, k: int = 10) -> DataFra
         .groupBy(group, word)
         .agg(F.count("*").alias("n_occurrences"))
     )
-    frequencies = counts.where(group.isNull()).select(word, F.col("n_occurrences").alias("doc_freq"))
+    frequencies = counts.where(group.isNull()).drop(group_col).toDF("word", "doc_freq")
     n_records = frequencies.where(word == _EVERY_RECORD).select("doc_freq").scalar()
     idf = inverse_document_frequency(n_records, F.col("doc_freq"))
     weighted = (

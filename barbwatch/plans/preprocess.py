@@ -13,9 +13,14 @@ from barbwatch.sources.csv_format import OK
 from barbwatch.sources.tables import read_checked, replace_table
 
 
-def rejected_path(output_path: str) -> str:
-    """The table that names the files that `preprocess` set aside. CSV readers skip it."""
-    return f"{output_path}/_rejected"
+def _rejected_path(output_path: str) -> str:
+    """Readers of the cleaned text skip folders whose name starts with an underscore."""
+    return f"{output_path}/_intake/rejected"
+
+
+def read_rejected(spark: SparkSession, output_path: str) -> DataFrame:
+    """The files that the `preprocess` run with this output set aside, with their status."""
+    return spark.read.schema(schemas.REJECTED_FILES).parquet(_rejected_path(output_path))
 
 
 def validate_archive(spark: SparkSession, archive_path: str, rejected_output: str) -> DataFrame:
@@ -39,8 +44,8 @@ def preprocess(
     """Clean the comments of raw CSV files and write them as CSV, replacing earlier output.
 
     ``input_path`` is a file or folder of CSV or, if ``archived``, a Parquet table of such files.
-    Files that are unreadable, wrongly headed or malformed give no comment, and are named at
-    `rejected_path`. A multi-line comment stays one record. ``row_cap`` keeps that many comments,
+    Files that are unreadable, wrongly headed or malformed give no comment, and are named by
+    `read_rejected`. A multi-line comment stays one record. ``row_cap`` keeps that many comments,
     in no particular order.
 
     Returns the comments with ``clean_text``, ``words``, and stop-word-free ``filtered`` words.
@@ -55,7 +60,7 @@ def preprocess(
         comments = spread(materialize(comments.limit(row_cap)))
     cleaned = clean_comments(comments)
     write_csv(cleaned.select(*schemas.CLEANED_TEXT.names), output_path)
-    intake.rejected.hint("rebalance").write.parquet(rejected_path(output_path))
+    intake.rejected.hint("rebalance").write.parquet(_rejected_path(output_path))
     return remove_stop_words(with_words(cleaned), "words", "filtered")
 
 

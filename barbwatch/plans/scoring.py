@@ -4,17 +4,30 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barbwatch.errors import BarbwatchError
+from barbwatch.model import LinearModel
 from barbwatch.operators.audits import evaluate_each_model
 from barbwatch.operators.cleaning import tokenize
 from barbwatch.operators.layout import spread
 from barbwatch.operators.scoring import score
+from barbwatch.operators.tfidf import tokenizer_sql
 from barbwatch.sources import schemas
-from barbwatch.sources.model_store import ModelRegistry
+from barbwatch.sources.model_store import ModelRegistry, load_model
 from barbwatch.sources.tables import read_checked, replace_table
 
 log = logging.getLogger(__name__)
 
 
+def publish_saved_model(
+    spark: SparkSession, model_path: str, registry_path: str, model_name: str
+) -> None:
+    """Add a model that training saved to a registry, where the scoring jobs find it by name."""
+    model = load_model(spark, model_path)
+    if model.stages[0].getStatement() != tokenizer_sql():
+        raise BarbwatchError(f"{model_path} doesn't use the default tokens, as registry models do")
+    ModelRegistry(spark, registry_path).publish(model_name, LinearModel.from_mllib(model))
+
+
 def score_corpus(
     spark: SparkSession, registry_path: str, model_name: str, input_path: str, output_path: str
 ) -> DataFrame:

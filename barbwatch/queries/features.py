@@ -39,7 +39,9 @@ def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.document_frequencies(_term_counts(spark, data_dir)).drop("n_records")
 
 
-TFIDF_FEATURES_SQL = f"WITH {sql.TERMS}, {sql.WEIGHTS} SELECT record_id, bucket, weight FROM weights"
+TFIDF_FEATURES_SQL = f"""
+WITH {sql.TERMS}, {sql.WEIGHTS}
+SELECT record_id, bucket, weight FROM weights"""
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:

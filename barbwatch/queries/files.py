@@ -35,7 +35,8 @@ WHERE body IS NOT NULL"""
 
 def sample_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the first 50,000 records as the raw CSV sample, and list the exported ones."""
-    return export.export_sample(spark, inputs.comments_path(data_dir), scratch_path(spark, "sample"))
+    output = scratch_path(spark, "sample")
+    return export.export_sample(spark, inputs.comments_path(data_dir), output)
 
 
 CSV_RAW_EXPORT_SQL = """
@@ -44,7 +45,8 @@ SELECT record_id, nullif(body, '') AS body FROM raw_comments WHERE body IS NOT N
 
 def csv_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole raw corpus as CSV and read it back; only an empty body changes, to null."""
-    return export.export_corpus(spark, inputs.comments_path(data_dir), scratch_path(spark, "export"))
+    output = scratch_path(spark, "export")
+    return export.export_corpus(spark, inputs.comments_path(data_dir), output)
 
 
 SAMPLE_FILE_VALIDATION_SQL = rf"""

@@ -1,7 +1,6 @@
 """The saved classifiers at work. These queries read the registry and fit nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barbwatch.functions.numeric import ratio
 from barbwatch.operators import monitoring, scoring

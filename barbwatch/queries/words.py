@@ -57,7 +57,7 @@ def community_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how the distinct tokens grow dump by dump, to judge if the buckets are enough."""
+    """Estimate how the distinct tokens grow dump by dump, to see if the buckets are enough."""
     return vocabulary.vocabulary_growth(inputs.tokenized(spark, data_dir), "dump_file")
 
 

@@ -22,8 +22,8 @@ def _raw_status() -> Column:
 
 
 def _unquote(record: Column) -> Column:
-    inner = record.substr(F.lit(2), F.length(record) - 2)
-    return F.when(record.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(record)
+    inner = F.replace(record.substr(F.lit(2), F.length(record) - 2), F.lit('""'), F.lit('"'))
+    return F.when(record.startswith('"'), inner).otherwise(record)
 
 
 def _values() -> Column:

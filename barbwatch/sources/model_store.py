@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barbwatch.errors import ModelUnavailable, OutputExists
+from barbwatch.errors import BarbwatchError, ModelUnavailable, OutputExists
 from barbwatch.model import NUM_BUCKETS, RECORD_BUCKET, LinearModel
 from barbwatch.sources import filesystem, schemas
 from barbwatch.sources.tables import read_if_present, table_path
@@ -124,7 +124,7 @@ class ModelRegistry:
         weights, and publishing again after a stop replaces whatever was left behind.
         """
         if model.num_buckets != NUM_BUCKETS:
-            raise ValueError(f"the registry holds models of {NUM_BUCKETS} buckets only")
+            raise BarbwatchError(f"the registry holds models of {NUM_BUCKETS} buckets only")
         if not self.models().where(F.col("model_name") == name).isEmpty():
             raise OutputExists(f"a model named {name!r} has been published already")
         weights = model.weight_table(self._spark).where(F.col("bucket") != RECORD_BUCKET)

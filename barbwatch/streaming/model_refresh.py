@@ -98,7 +98,7 @@ def _learn(
             if model:
                 model = train_further(model, rows, settings.penalty)
             else:
-                first_fit = FitSettings(penalty=settings.penalty, standardize=False)
+                first_fit = FitSettings.ridge(settings.penalty)
                 model = LinearModel.from_mllib(fit_text_classifier(rows, first_fit))
             is_last = lesson is lessons[-1]
             progress = Progress(
