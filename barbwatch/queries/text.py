@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barbwatch.functions import text
 from barbwatch.operators import cleaning, sampling
+from barbwatch.operators.layout import spread
 from barbwatch.queries import inputs
 from barbwatch.queries import sql_parts as sql
 
@@ -98,6 +99,22 @@ def clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("record_id", "clean_text")
 
 
+CLEANING_LOSS_REPORT_SQL = rf"""
+SELECT dump_file, count(*) AS n_records, count(*) FILTER (body IS NULL) AS n_null,
+       count(*) FILTER (NOT regexp_matches(clean_text, '[a-z]')) AS n_no_letters,
+       n_records - n_null - n_no_letters AS n_kept,
+       count(*) FILTER ({sql.without_links("body")} <> lower(body)) AS n_with_link,
+       count(*) FILTER (regexp_matches(body, '[\r\n]')) AS n_multiline,
+       coalesce(sum(length(body)), 0)::BIGINT AS chars_before,
+       coalesce(sum(length(clean_text)), 0)::BIGINT AS chars_after
+FROM (SELECT *, {sql.cleaned("body")} AS clean_text FROM raw_comments) GROUP BY dump_file"""
+
+
+def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per dump how many comments and characters cleaning removes."""
+    return cleaning.cleaning_loss(spread(inputs.comments(spark, data_dir)), ["dump_file"])
+
+
 SPLIT_ON_SPACE_SQL = _token_listing_sql("string_split(clean_text, ' ')")
 
 
