@@ -57,6 +57,14 @@ def split_tokens(text: Column | str, separator: str = SPACE) -> Column:
     return F.split(text, separator)
 
 
+def each_token(tokens: Column | str) -> Column:
+    """A generator of one ``token`` row per element of a split, which is never empty.
+
+    For a plain ``explode`` Spark would add a filter on empty arrays that splits the text again.
+    """
+    return F.explode_outer(tokens).alias("token")
+
+
 def letter_runs(text: Column | str) -> Column:
     """The words of cleaned text: any white space separates them, and none is empty."""
     return F.regexp_extract_all(text, F.lit("[a-z]+"), 0)

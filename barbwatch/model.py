@@ -25,14 +25,14 @@ class LinearModel:
 
     @classmethod
     def from_mllib(cls, model: PipelineModel) -> "LinearModel":
-        """The numbers and settings of a model that ends in IDF and logistic regression."""
+        """The numbers and settings of a model whose last stages are IDF and the classifier."""
         weighting, classifier = model.stages[-2:]
         metadata = {"paramMap": {}, "defaultParamMap": {}}
         for param, value in classifier.extractParamMap().items():
             section = "paramMap" if classifier.isSet(param) else "defaultParamMap"
             metadata[section][param.name] = value
-        coefficients = classifier.coefficients.toArray()
-        return cls(classifier.intercept, weighting.idf.toArray(), coefficients, metadata)
+        idf, coefficients = weighting.getScalingVec().toArray(), classifier.coefficients.toArray()
+        return cls(classifier.intercept, idf, coefficients, metadata)
 
     @property
     def num_buckets(self) -> int:

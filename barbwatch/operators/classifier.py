@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from barbwatch.errors import MissingClass, NotConverged
 from barbwatch.model import LinearModel
 from barbwatch.operators.labelling import class_balance
-from barbwatch.operators.scoring import score_counts, score_vectors, with_product
-from barbwatch.operators.tfidf import fit_idf
+from barbwatch.operators.scoring import score_counts, score_vectors
+from barbwatch.operators.tfidf import Featurizer, fit_idf
+from barbwatch.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -121,9 +122,9 @@ def fit_classifier(
 
 
 def fit_text_classifier(train: DataFrame, settings: FitSettings = STANDARD_FIT) -> PipelineModel:
-    """Fit IDF weights and then the classifier on the same ``term_counts``."""
-    idf = fit_idf(train)
-    return PipelineModel([idf, fit_classifier(idf.transform(train), settings)])
+    """Fit IDF weights and the classifier on the same ``term_counts``; the result takes raw text."""
+    featurizer = Featurizer(fit_idf(train))
+    return featurizer.as_mllib(fit_classifier(featurizer.weigh(train), settings))
 
 
 def train_further(previous: LinearModel, train: DataFrame, penalty: float) -> LinearModel:
@@ -132,10 +133,13 @@ def train_further(previous: LinearModel, train: DataFrame, penalty: float) -> Li
     The previous margin enters the fit as one more feature, so the other coefficients are only
     corrections to it, and the penalty keeps those small. The IDF weights stay as they are.
     """
-    inputs = with_product(score_counts(train, previous), "term_counts", previous.idf, "weights")
-    inputs = inputs.withColumn("prior", (F.col("margin") - previous.intercept) * _PRIOR_SCALE)
-    features = VectorAssembler(inputCols=["weights", "prior"], outputCol="features")
-    fit = fit_classifier(features.transform(inputs), FitSettings.ridge(penalty))
+    prior = (F.col("margin") - previous.intercept) * _PRIOR_SCALE
+    scored = score_counts(train, previous).withColumn("prior", prior)
+    inputs = Featurizer(previous.idf).weigh(scored)
+    joined = VectorAssembler(inputCols=["features", "prior"], outputCol="joined").transform(inputs)
+    # The assembler names every position in the column's metadata, which each task would carry.
+    examples = joined.withMetadata("joined", {}).select("label", F.col("joined").alias("features"))
+    fit = fit_classifier(materialize(examples), FitSettings.ridge(penalty))
     corrections, trust = np.split(fit.coefficients.toArray(), [previous.num_buckets])
     coefficients = trust * _PRIOR_SCALE * previous.coefficients + corrections
     return LinearModel(fit.intercept, previous.idf, coefficients, previous.metadata)

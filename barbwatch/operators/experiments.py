@@ -12,20 +12,21 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barbwatch.model import LinearModel
 from barbwatch.operators import roc
 from barbwatch.operators.classifier import (
     STANDARD_FIT,
     FitSettings,
     fit_classifier,
     fit_text_classifier,
-    predict,
     require_both_classes,
 )
 from barbwatch.operators.labelling import class_balance
 from barbwatch.operators.layout import run_concurrently
 from barbwatch.operators.metrics import accuracy
 from barbwatch.operators.sampling import train_rows, with_fold, with_split
-from barbwatch.operators.tfidf import fit_idf, text_featurizer, with_term_counts
+from barbwatch.operators.scoring import score_counts
+from barbwatch.operators.tfidf import Featurizer, fit_idf, with_term_counts
 from barbwatch.scratch import materialize, stash
 
 CANDIDATE_PENALTIES = (0.0, 0.01, 0.1, 1.0)
@@ -36,6 +37,11 @@ def _hash_once(labelled: DataFrame, *keep: str) -> DataFrame:
     return stash(with_term_counts(labelled).select(*keep, "label", "term_counts"))
 
 
+def _fit_and_score(train: DataFrame, scored: DataFrame, settings: FitSettings) -> DataFrame:
+    model = LinearModel.from_mllib(fit_text_classifier(train, settings))
+    return score_counts(scored, model).drop("term_counts")
+
+
 def fit_on_all(labelled: DataFrame, settings: FitSettings = STANDARD_FIT) -> PipelineModel:
     """Fit on every record, holding nothing out."""
     return fit_text_classifier(_hash_once(labelled), settings)
@@ -49,8 +55,7 @@ def holdout_predictions(
 ) -> DataFrame:
     """Fit on the train split, and score the records of both splits."""
     examples = _hash_once(with_split(labelled, id_col), id_col, "split", *keep)
-    model = fit_text_classifier(train_rows(examples), settings)
-    return predict(model, examples).drop("term_counts", "features")
+    return _fit_and_score(train_rows(examples), examples, settings)
 
 
 def backtest(
@@ -77,8 +82,8 @@ def backtest(
         return sizes.withColumns(dict.fromkeys(("auc", "accuracy"), F.lit(None).cast("double")))
 
     def test_on(current) -> DataFrame:
-        model = fit_text_classifier(examples.where(period < current), settings)
-        return predict(model, examples.where(period == current))
+        train, test = examples.where(period < current), examples.where(period == current)
+        return _fit_and_score(train, test, settings)
 
     tested = reduce(DataFrame.union, run_concurrently(labelled.sparkSession, test_on, trainable))
     quality = roc.evaluate(tested, [period_col], "margin").withColumn("accuracy", accuracy())
@@ -109,10 +114,11 @@ def tune_penalty(
 
     def validate(trial: tuple[int, tuple[int, float]]) -> DataFrame:
         fold, (candidate, penalty) = trial
-        model = fit_classifier(idfs[fold].transform(others(fold)), FitSettings.ridge(penalty))
-        held_out = idfs[fold].transform(examples.where(F.col("fold") == fold))
+        fit = fit_classifier(Featurizer(idfs[fold]).weigh(others(fold)), FitSettings.ridge(penalty))
+        model = LinearModel(fit.intercept, idfs[fold], fit.coefficients.toArray())
+        held_out = score_counts(examples.where(F.col("fold") == fold), model)
         trial_columns = {"candidate": F.lit(candidate), "penalty": F.lit(float(penalty))}
-        return predict(model, held_out).withColumns(trial_columns)
+        return held_out.withColumns(trial_columns)
 
     trials = product(range(folds), enumerate(penalties, start=1))
     validated = reduce(DataFrame.union, run_concurrently(spark, validate, trials))
@@ -128,5 +134,4 @@ def tune_penalty(
     )
     best = summary.orderBy(F.desc("mean_auc"), F.desc("penalty")).first()
     report = summary.withColumn("is_best", F.col("candidate") == best.candidate)
-    idf, winner = fit_text_classifier(examples, FitSettings.ridge(best.penalty)).stages
-    return report, PipelineModel([*text_featurizer(idf).stages, winner])
+    return report, fit_text_classifier(examples, FitSettings.ridge(best.penalty))

@@ -12,10 +12,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits; a large scan is left unshuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() * 2 <= cores else frame
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan that would keep half of the cores or fewer busy. Large scans stay as is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    busy = scan.rdd.getNumPartitions()
+    if cores / 2 < busy <= 2 * cores and len(scan.inputFiles()) <= cores / 2:
+        # A few files were cut into many splits, but only a split with a row group yields rows.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if busy <= cores / 2 else scan
 
 
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -145,7 +145,7 @@ def expand_lexicon(
     held = stash(tokenized.select(F.array_distinct("tokens").alias("tokens")))
 
     def records_per_token(records: DataFrame, name: str) -> DataFrame:
-        tokens = records.select(F.explode("tokens").alias("token"))
+        tokens = records.select(text.each_token("tokens"))
         return tokens.groupBy("token").agg(F.count("*").alias(name))
 
     words = materialize(records_per_token(held, "n_records")).where(F.col("token").rlike(_ONE_WORD))

@@ -3,17 +3,16 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barbwatch.functions.numeric import comparable, decision, sigmoid
+from barbwatch.functions.text import each_token
 from barbwatch.functions.vectors import stored_buckets, stored_values, vector_sum
 from barbwatch.model import RECORD_BUCKET, LinearModel
 from barbwatch.operators.layout import with_computed
 from barbwatch.operators.ranking import top_per_group
-from barbwatch.operators.tfidf import with_term_counts, with_token_vector
+from barbwatch.operators.tfidf import scaling, with_term_counts, with_token_vector
 
 
 def with_scores(frame: DataFrame, margin: Column) -> DataFrame:
@@ -23,17 +22,11 @@ def with_scores(frame: DataFrame, margin: Column) -> DataFrame:
     return scored.withColumn("prediction", decision(F.col("probability")))
 
 
-def with_product(frame: DataFrame, vector_col: str, factors: np.ndarray, name: str) -> DataFrame:
-    """Add a vector column multiplied, position by position, with ``factors``; it stays sparse."""
-    product = ElementwiseProduct(inputCol=vector_col, outputCol=name)
-    return product.setScalingVec(Vectors.dense(factors)).transform(frame)
-
-
 def score_vectors(
     frame: DataFrame, vector_col: str, coefficients: np.ndarray, intercept: float
 ) -> DataFrame:
     """`with_scores` for the margin that is linear in a vector column."""
-    effects = with_product(frame, vector_col, coefficients, "effects")
+    effects = scaling(coefficients, vector_col, "effects").transform(frame)
     return with_scores(effects, vector_sum("effects") + intercept).drop("effects")
 
 
@@ -111,9 +104,9 @@ def top_contributions(
 
     Tokens that don't raise it are dropped before anything is shuffled.
     """
-    tokens = tokenized.select(id_col, F.explode("tokens").alias("token"))
+    tokens = tokenized.select(id_col, each_token("tokens"))
     hashed = with_token_vector(tokens, model.num_buckets)
-    weighted = with_product(hashed, "term_counts", model.effects, "effects")
+    weighted = scaling(model.effects, "term_counts", "effects").transform(hashed)
     effects = with_computed(weighted, "effect", stored_values("effects")[0])
     raising = effects.where(F.col("effect") > 0).select(id_col, "token", "effect")
     # One shuffle by record serves both the counting and the ranking.

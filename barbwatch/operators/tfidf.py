@@ -3,6 +3,9 @@
 Hashing needs no vocabulary, so the only state that is shared is one number per bucket.
 """
 
+from dataclasses import dataclass
+
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, SQLTransformer
@@ -14,6 +17,7 @@ from barbwatch.functions import text
 from barbwatch.functions.numeric import inverse_document_frequency
 from barbwatch.functions.vectors import entries, stored_buckets
 from barbwatch.model import NUM_BUCKETS, RECORD_BUCKET
+from barbwatch.scratch import materialize
 
 
 def _hasher(tokens_col: str, num_buckets: int) -> HashingTF:
@@ -39,34 +43,50 @@ def with_bucket(tokens: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     return hashed.withColumn("bucket", stored_buckets("term_counts")[0]).drop("term_counts")
 
 
-def fit_idf(counted: DataFrame, num_buckets: int = NUM_BUCKETS) -> Transformer:
-    """Fit the stage that turns ``term_counts`` into TF-IDF ``features``."""
-    columns = {"inputCol": "term_counts", "outputCol": "features"}
+def scaling(factors: np.ndarray, input_col: str, output_col: str) -> ElementwiseProduct:
+    """The stage that multiplies a vector by ``factors``, entry by entry, keeping it sparse."""
+    product = ElementwiseProduct().setScalingVec(Vectors.dense(factors))
+    return product.setInputCol(input_col).setOutputCol(output_col)
+
+
+def fit_idf(counted: DataFrame, num_buckets: int = NUM_BUCKETS) -> np.ndarray:
+    """The inverse document frequency of each bucket of ``term_counts``."""
     try:
-        return IDF(**columns).fit(counted)
+        return IDF(inputCol="term_counts").fit(counted).idf.toArray()
     except Py4JJavaError:
         if not counted.isEmpty():
             raise
     # MLlib refuses an empty corpus, for which every weight is ln(1 / 1).
-    return ElementwiseProduct(scalingVec=Vectors.zeros(num_buckets), **columns)
+    return np.zeros(num_buckets)
 
 
-def tokenizer_sql(text_col: str = "body", separator: str = text.SPACE) -> str:
-    """The statement of the stage that cleans and splits text, dropping rows without a letter."""
-    cleaned = f"SELECT *, explode(array({text.normalize_sql(text_col)})) clean_text FROM __THIS__"
-    tokens = f"split(clean_text, r'{separator}')"
-    return f"SELECT *, {tokens} tokens FROM ({cleaned}) WHERE clean_text <> ''"
+@dataclass(frozen=True, eq=False)
+class Featurizer:
+    """All that it takes to turn raw text into TF-IDF ``features``."""
 
+    idf: np.ndarray
+    separator: str = text.SPACE
+    text_col: str = "body"
 
-def text_featurizer(
-    idf: Transformer,
-    text_col: str = "body",
-    separator: str = text.SPACE,
-    num_buckets: int = NUM_BUCKETS,
-) -> PipelineModel:
-    """Raw text to ``features`` in MLlib's own stages, so it loads without this library."""
-    tokenizer = SQLTransformer().setStatement(tokenizer_sql(text_col, separator))
-    return PipelineModel([tokenizer, _hasher("tokens", num_buckets), idf])
+    def _weighting(self) -> ElementwiseProduct:
+        return scaling(self.idf, "term_counts", "features")
+
+    def weigh(self, counted: DataFrame) -> DataFrame:
+        """Add ``features`` to records that have their ``term_counts`` already."""
+        return self._weighting().transform(counted)
+
+    def tokenizer_sql(self) -> str:
+        """The statement that cleans and splits the text, dropping rows without a letter."""
+        normalized = text.normalize_sql(self.text_col)
+        cleaned = f"SELECT *, explode(array({normalized})) clean_text FROM __THIS__"
+        tokens = f"split(clean_text, r'{self.separator}')"
+        return f"SELECT *, {tokens} tokens FROM ({cleaned}) WHERE clean_text <> ''"
+
+    def as_mllib(self, *later_stages: Transformer) -> PipelineModel:
+        """The whole way from raw text in MLlib's own stages, which load without this library."""
+        tokenizer = SQLTransformer().setStatement(self.tokenizer_sql())
+        hasher = _hasher("tokens", len(self.idf))
+        return PipelineModel([tokenizer, hasher, self._weighting(), *later_stages])
 
 
 def term_rows(counted: DataFrame, *keep: str) -> DataFrame:
@@ -105,7 +125,7 @@ def tfidf_rows(
 
     The IDF table has ``num_buckets`` rows at any scale, so it is broadcast and no record moves.
     """
-    idf = document_frequencies(fitted_on, num_buckets).select("bucket", "idf")
+    idf = materialize(document_frequencies(fitted_on, num_buckets).select("bucket", "idf"))
     weighted = term_rows(counted, id_col).join(F.broadcast(idf), "bucket")
     return weighted.select(id_col, "bucket", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
 

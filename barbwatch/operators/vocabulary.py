@@ -27,14 +27,11 @@ def _merge_lane():
 
 
 def word_counts(labelled: DataFrame) -> DataFrame:
-    """Per word: its occurrences, the records and toxic records that hold it, and if it stops."""
+    """Per word: its occurrences, its records and its toxic records, and a stop-word mark."""
     words = labelled.select("label", text.letter_runs("clean_text").alias("words"))
     # Each record lists its words with repeats, and then once more without.
-    listed = words.select(
-        "label",
-        F.size("words").alias("n_words"),
-        F.concat("words", F.array_distinct("words")).alias("listed"),
-    ).select("label", "n_words", F.posexplode("listed").alias("position", "word"))
+    twice = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word")
+    listed = words.withColumn("n_words", F.size("words")).select("label", "n_words", twice)
     once_per_record = F.col("position") >= F.col("n_words")
     counts = listed.groupBy("word").agg(
         F.count_if(~once_per_record).alias("n_occurrences"),
@@ -49,7 +46,7 @@ def bucket_contents(tokenized: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFram
 
     Tokens are counted first, so each distinct token is hashed only once.
     """
-    tokens = tokenized.select(F.explode("tokens").alias("token"))
+    tokens = tokenized.select(text.each_token("tokens"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("n"))
     most_frequent = F.min(F.struct((-F.col("n")).alias("negated"), "token"))
     return (
@@ -103,7 +100,7 @@ def vocabulary_growth(tokenized: DataFrame, period_col: str, precision: int = 14
     sketch = F.hll_sketch_agg(F.xxhash64("token"), precision)
     periods = (
         tokenized.select(period_col, _merge_lane(), "tokens")
-        .withColumn("token", F.explode("tokens"))
+        .select(period_col, "lane", text.each_token("tokens"))
         .groupBy(period_col, "lane")
         .agg(F.count("*").alias("n_tokens"), sketch.alias("sketch"))
         .groupBy(period_col)

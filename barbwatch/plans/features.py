@@ -12,7 +12,7 @@ from barbwatch.model import NUM_BUCKETS
 from barbwatch.operators.cleaning import tokenize, tokenize_cleaned
 from barbwatch.operators.labelling import class_balance, with_label
 from barbwatch.operators.layout import spread
-from barbwatch.operators.tfidf import fit_idf, text_featurizer, with_term_counts
+from barbwatch.operators.tfidf import Featurizer, fit_idf, with_term_counts
 from barbwatch.scratch import cached
 from barbwatch.sources.csv_files import read_cleaned_text
 from barbwatch.sources.feature_store import write_features
@@ -44,9 +44,8 @@ def _store_features(tokenized: DataFrame, path: str, settings: FeatureSettings)
     counted = with_term_counts(labelled, num_buckets=settings.num_buckets)
     with cached(counted.select("record_id", "clean_text", "label", "term_counts")) as counted:
         balance = class_balance(counted).first()
-        idf = fit_idf(counted, settings.num_buckets)
-        featurizer = text_featurizer(idf, "body", settings.separator, settings.num_buckets)
-        write_features(idf.transform(counted), featurizer, path)
+        featurizer = Featurizer(fit_idf(counted, settings.num_buckets), settings.separator)
+        write_features(featurizer.weigh(counted), featurizer, path)
     counts = LabelCounts(balance.total, balance.toxic, balance.non_toxic)
     log.info("wrote features to %s: %s", path, counts)
     return counts

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barbwatch.functions.text import split_tokens
-from barbwatch.operators.lexicons import label_with_terms, report_ignored_terms, usable_terms
+from barbwatch.operators.lexicons import (
+    MAX_INLINE_TERMS,
+    label_with_terms,
+    report_ignored_terms,
+    usable_terms,
+)
 from barbwatch.scratch import materialize
 from barbwatch.sources import schemas
 from barbwatch.sources.tables import replace_table
@@ -47,5 +52,5 @@ def relabel(spark: SparkSession, table_path: str, entries: DataFrame) -> DataFra
     if not flips.isEmpty():
         # The flips go first: once the corpus has changed, a rerun could no longer find them.
         replace_table(flips, changes_path(table_path, table.version() + 1))
-        table.rewrite(flips, with_new_label)
+        table.rewrite(flips, with_new_label, regroup=terms.count() > MAX_INLINE_TERMS)
     return flips

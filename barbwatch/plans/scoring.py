@@ -10,7 +10,7 @@ from barbwatch.operators.audits import evaluate_each_model
 from barbwatch.operators.cleaning import tokenize
 from barbwatch.operators.layout import spread
 from barbwatch.operators.scoring import score
-from barbwatch.operators.tfidf import tokenizer_sql
+from barbwatch.operators.tfidf import Featurizer
 from barbwatch.sources import schemas
 from barbwatch.sources.model_store import ModelRegistry, load_model
 from barbwatch.sources.tables import read_checked, replace_table
@@ -22,10 +22,11 @@ def publish_saved_model(
     spark: SparkSession, model_path: str, registry_path: str, model_name: str
 ) -> None:
     """Add a model that training saved to a registry, where the scoring jobs find it by name."""
-    model = load_model(spark, model_path)
-    if model.stages[0].getStatement() != tokenizer_sql():
+    saved = load_model(spark, model_path)
+    model = LinearModel.from_mllib(saved)
+    if saved.stages[0].getStatement() != Featurizer(model.idf).tokenizer_sql():
         raise BarbwatchError(f"{model_path} doesn't use the default tokens, as registry models do")
-    ModelRegistry(spark, registry_path).publish(model_name, LinearModel.from_mllib(model))
+    ModelRegistry(spark, registry_path).publish(model_name, model)
 
 
 def score_corpus(

@@ -35,7 +35,7 @@ def fit_and_save(
     require_free(spark, model_path, replace)
     split = with_split(read_features(spark, feature_path))
     featurizer = read_featurizer(spark, feature_path)
-    model = PipelineModel([*featurizer.stages, fit_classifier(train_rows(split), settings)])
+    model = featurizer.as_mllib(fit_classifier(train_rows(split), settings))
     save_model(spark, model, model_path, replace)
     return model
 

@@ -46,8 +46,8 @@ SELECT record_id, bucket, weight FROM weights"""
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the featurizer that is saved with models, and run the raw comments through it."""
-    featurizer = tfidf.text_featurizer(tfidf.fit_idf(_term_counts(spark, data_dir)))
-    features = featurizer.transform(spread(inputs.comments(spark, data_dir)))
+    featurizer = tfidf.Featurizer(tfidf.fit_idf(_term_counts(spark, data_dir)))
+    features = featurizer.as_mllib().transform(spread(inputs.comments(spark, data_dir)))
     return features.select("record_id", entries("features").alias("bucket", "weight"))
 
 

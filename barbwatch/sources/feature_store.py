@@ -1,22 +1,25 @@
 """The stored feature table, which carries the featurizer that made it."""
 
-from pyspark.ml import PipelineModel
+from dataclasses import asdict
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from barbwatch.sources import schemas
-from barbwatch.sources.model_store import load_model, save_model
+from barbwatch.operators.tfidf import Featurizer
+from barbwatch.sources import filesystem, schemas
 from barbwatch.sources.tables import read_checked, replace_table
 
 
 def _featurizer_path(table_path: str) -> str:
     """Parquet readers skip names that start with an underscore."""
-    return f"{table_path}/_featurizer"
+    return f"{table_path}/_featurizer.json"
 
 
-def write_features(features: DataFrame, featurizer: PipelineModel, path: str) -> None:
+def write_features(features: DataFrame, featurizer: Featurizer, path: str) -> None:
     """Replace the feature table, and keep the text settings and IDF weights inside its folder."""
     replace_table(features.select(*schemas.FEATURES.names), path)
-    save_model(features.sparkSession, featurizer, _featurizer_path(path))
+    content = {**asdict(featurizer), "idf": featurizer.idf.tolist()}
+    filesystem.create_json(features.sparkSession, _featurizer_path(path), content)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -24,6 +27,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, schemas.FEATURES)
 
 
-def read_featurizer(spark: SparkSession, path: str) -> PipelineModel:
-    """The stages that turn new raw text into features like those of the table."""
-    return load_model(spark, _featurizer_path(path))
+def read_featurizer(spark: SparkSession, path: str) -> Featurizer:
+    """What turns new raw text into features like those of the table."""
+    content = filesystem.read_json(spark, _featurizer_path(path))
+    return Featurizer(**{**content, "idf": np.array(content["idf"])})

@@ -73,11 +73,15 @@ class VersionedTable:
         near: DataFrame | None,
         change: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
+        regroup: bool = True,
     ) -> None:
-        """Replace what `read` gives for ``near`` by ``change`` of it."""
+        """Replace what `read` gives for ``near`` by ``change`` of it.
+
+        A change that leaves rows where they were read needs no ``regroup``, which saves a shuffle.
+        """
         if not self.has_batch(batch_id):
             touched = self._stored_shards_of(near)
-            self._commit(change(self._read(touched)), touched, batch_id)
+            self._commit(change(self._read(touched)), touched, batch_id, regroup)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Put ``rows`` in place of the stored rows with the same non-null keys."""
@@ -115,14 +119,16 @@ class VersionedTable:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, replaced: Sequence[str], batch_id: int | None) -> None:
+    def _commit(
+        self, rows: DataFrame, replaced: Sequence[str], batch_id: int | None, regroup: bool = True
+    ) -> None:
         before = self._journal.latest()
         folder = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gives a small shard one file, and splits a large one over many tasks.
         sharded = rows.select(*self._schema.names, self._shard.alias("shard"))
-        sharded.hint("rebalance", "shard").write.parquet(
-            f"{self.root}/{folder}", partitionBy="shard"
-        )
+        if regroup:
+            # Rebalancing gives a small shard one file, and splits a large one over many tasks.
+            sharded = sharded.hint("rebalance", "shard")
+        sharded.write.parquet(f"{self.root}/{folder}", partitionBy="shard")
         shards = {k: v for k, v in before.get("shards", {}).items() if k not in replaced}
         for shard, piece in self._written(folder).items():
             shards.setdefault(shard, []).append(piece)
