@@ -23,6 +23,11 @@ class LinearModel:
     coefficients: np.ndarray
     metadata: dict = field(default_factory=dict)
 
+    @classmethod
+    def untrained(cls) -> "LinearModel":
+        """The model of no records, which gives every text a probability of one half."""
+        return cls(0.0, np.zeros(NUM_BUCKETS), np.zeros(NUM_BUCKETS))
+
     @classmethod
     def from_mllib(cls, model: PipelineModel) -> "LinearModel":
         """The numbers and settings of a model whose last stages are IDF and the classifier."""

@@ -7,26 +7,20 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barbwatch.errors import MissingClass, NotConverged
 from barbwatch.model import LinearModel
 from barbwatch.operators.labelling import class_balance
-from barbwatch.operators.scoring import score_counts, score_vectors
+from barbwatch.operators.scoring import score_vectors
 from barbwatch.operators.tfidf import Featurizer, fit_idf
-from barbwatch.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Every solver step runs one task per partition, so partitions smaller than this are merged.
 _ROWS_PER_TASK = 25_000
 
-# A previous model's margin is magnified by this, so that its coefficient escapes the penalty.
-_PRIOR_SCALE = 10.0
-
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -40,7 +34,6 @@ class FitSettings:
     penalty: float = 0.0
     standardize: bool = True
     balance_classes: bool = False
-    tolerance: float = 1e-6
     must_converge: bool = False
 
     @classmethod
@@ -56,7 +49,6 @@ class FitSettings:
             penalty=penalty,
             standardize=False,
             balance_classes=balance_classes,
-            tolerance=5e-5,
             must_converge=True,
         )
 
@@ -73,23 +65,6 @@ def require_both_classes(toxic: int, non_toxic: int, data: str = "the training d
         )
 
 
-def _with_variance_floor(weighted: DataFrame, total_weight: float) -> DataFrame:
-    """Precondition a fit whose penalty is on unscaled coefficients, halving its passes.
-
-    MLlib's solver always works on features divided by their standard deviation, which makes
-    such a penalty very steep for rare tokens. One point with a 1e-20 share of the weight and
-    1e10 in every feature adds 1 to every variance. Its pull on the objective is of the order of
-    1e-10, so the optimum stays where it is.
-    """
-    width = weighted.select("features").first().features.size
-    point = weighted.sparkSession.range(1, numPartitions=1).select(
-        F.lit(0.0).alias("label"),
-        array_to_vector(F.array_repeat(F.lit(1e10), width)).alias("features"),
-        F.lit(1e-20 * total_weight).alias("weight"),
-    )
-    return weighted.unionByName(point)
-
-
 def fit_classifier(
     train: DataFrame, settings: FitSettings = STANDARD_FIT
 ) -> LogisticRegressionModel:
@@ -101,7 +76,6 @@ def fit_classifier(
         maxIter=settings.max_iterations,
         regParam=settings.penalty,
         standardization=settings.standardize,
-        tol=settings.tolerance,
         weightCol="weight",
     )
     weight = F.lit(1.0)
@@ -109,8 +83,6 @@ def fit_classifier(
         class_size = F.when(F.col("label") == 1, balance.toxic).otherwise(balance.non_toxic)
         weight = (balance.total / 2) / class_size
     rows = train.select("label", "features", weight.alias("weight"))
-    if settings.penalty and not settings.standardize:
-        rows = _with_variance_floor(rows, balance.total)
 
     model = estimator.fit(rows.coalesce(math.ceil(balance.total / _ROWS_PER_TASK)))
     history = model.summary.objectiveHistory
@@ -127,22 +99,34 @@ def fit_text_classifier(train: DataFrame, settings: FitSettings = STANDARD_FIT)
     return featurizer.as_mllib(fit_classifier(featurizer.weigh(train), settings))
 
 
-def train_further(previous: LinearModel, train: DataFrame, penalty: float) -> LinearModel:
-    """Adapt a model to new ``term_counts`` and labels, without the data that it came from.
+def _doc_freq(idf: np.ndarray, n_records: int) -> np.ndarray:
+    """The records per bucket from which these IDF weights came."""
+    return np.rint((n_records + 1) / np.exp(idf) - 1).clip(min=0)
+
+
+def train_further(
+    previous: LinearModel, n_previous: int, train: DataFrame, settings: FitSettings
+) -> LinearModel:
+    """Add new ``term_counts`` and labels to a model of ``n_previous`` records, without those.
 
-    The previous margin enters the fit as one more feature, so the other coefficients are only
-    corrections to it, and the penalty keeps those small. The IDF weights stay as they are.
+    The IDF weights are brought up to date exactly. A classifier is fitted on the new records, and
+    each bucket's effect becomes the mean of the old and the new one, weighted by the records that
+    reached the bucket. So new slang is learnt at full strength, well-known words barely move, and
+    a word that has gone out of use is not forgotten.
     """
-    prior = (F.col("margin") - previous.intercept) * _PRIOR_SCALE
-    scored = score_counts(train, previous).withColumn("prior", prior)
-    inputs = Featurizer(previous.idf).weigh(scored)
-    joined = VectorAssembler(inputCols=["features", "prior"], outputCol="joined").transform(inputs)
-    # The assembler names every position in the column's metadata, which each task would carry.
-    examples = joined.withMetadata("joined", {}).select("label", F.col("joined").alias("features"))
-    fit = fit_classifier(materialize(examples), FitSettings.ridge(penalty))
-    corrections, trust = np.split(fit.coefficients.toArray(), [previous.num_buckets])
-    coefficients = trust * _PRIOR_SCALE * previous.coefficients + corrections
-    return LinearModel(fit.intercept, previous.idf, coefficients, previous.metadata)
+    n_new, buckets = train.count(), previous.num_buckets
+    old_freq = _doc_freq(previous.idf, n_previous)
+    new_freq = _doc_freq(fit_idf(train, buckets), n_new)
+    idf = np.log((n_previous + n_new + 1) / (old_freq + new_freq + 1))
+    featurizer = Featurizer(idf)
+    fitted = featurizer.as_mllib(fit_classifier(featurizer.weigh(train), settings))
+    new = LinearModel.from_mllib(fitted)
+
+    evidence = old_freq * previous.effects + new_freq * new.effects
+    divisor = (old_freq + new_freq) * idf
+    coefficients = np.divide(evidence, divisor, out=np.zeros(buckets), where=divisor > 0)
+    intercept = (n_previous * previous.intercept + n_new * new.intercept) / (n_previous + n_new)
+    return LinearModel(intercept, idf, coefficients, new.metadata)
 
 
 def predict(model: PipelineModel | LogisticRegressionModel, frame: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barbwatch.model import LinearModel
-from barbwatch.operators.classifier import FitSettings, fit_text_classifier, train_further
+from barbwatch.operators.classifier import FitSettings, train_further
 from barbwatch.operators.cleaning import drop_null_text, tokenize
 from barbwatch.operators.labelling import class_balance
 from barbwatch.operators.ranking import latest_per_key
@@ -30,11 +30,11 @@ _RECORDS = declare(record_id=BIGINT, dump_file=STRING, body=STRING)
 
 @dataclass(frozen=True)
 class RefreshSettings:
-    """What versions are called, how many verdicts make a lesson, and how far one may move."""
+    """What versions are called, how many verdicts make a lesson, and how one is fitted."""
 
     name_prefix: str = "live_"
     min_per_class: int = 25
-    penalty: float = 0.1
+    fit: FitSettings = FitSettings.ridge(0.01)
 
 
 @dataclass(frozen=True)
@@ -89,17 +89,13 @@ def _learn(
     pairs: DataFrame, batch_id: int, registry: ModelRegistry, settings: RefreshSettings
 ) -> None:
     name = registry.newest_name(settings.name_prefix)
-    model = registry.load(name) if name else None
-    progress = Progress(**model.metadata.get("progress", {})) if model else Progress()
+    model = registry.load(name) if name else LinearModel.untrained()
+    progress = Progress(**model.metadata.get("progress", {}))
     with cached(_examples(pairs.where(F.col("batch") >= progress.first_open_batch))) as examples:
         lessons = _plan_lessons(examples, settings.min_per_class)
         for lesson in lessons[progress.lessons_done :]:
             rows = examples.where(F.col("dump_file").isin(lesson.dumps))
-            if model:
-                model = train_further(model, rows, settings.penalty)
-            else:
-                first_fit = FitSettings.ridge(settings.penalty)
-                model = LinearModel.from_mllib(fit_text_classifier(rows, first_fit))
+            model = train_further(model, progress.n_trained, rows, settings.fit)
             is_last = lesson is lessons[-1]
             progress = Progress(
                 version=progress.version + 1,
