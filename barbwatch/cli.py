@@ -18,6 +18,7 @@ from barbwatch.operators.classifier import STANDARD_FIT, FitSettings
 from barbwatch.operators.labelling import label_comments
 from barbwatch.operators.sampling import SAMPLE_SIZE
 from barbwatch.plans import (
+    cleaned_folders,
     end_to_end,
     export,
     features,
@@ -115,6 +116,12 @@ def _clean(spark: SparkSession, args: Args):
     preprocess.clean_raw_table(spark, args.raw, args.output)
 
 
+@_command("label-folders", "folders", "--archived")
+def _label_folders(spark: SparkSession, args: Args):
+    """Show the class balance of the cleaned-text folders of earlier runs."""
+    return cleaned_folders.label_folders(spark, args.folders, args.archived)
+
+
 @_command("features", "input", "output", "--keywords", "--separator", "--buckets")
 def _features(spark: SparkSession, args: Args):
     """Turn cleaned text into the labelled TF-IDF table."""

@@ -76,13 +76,12 @@ def fit_classifier(
         maxIter=settings.max_iterations,
         regParam=settings.penalty,
         standardization=settings.standardize,
-        weightCol="weight",
     )
-    weight = F.lit(1.0)
+    rows = train.select("label", "features")
     if settings.balance_classes:
         class_size = F.when(F.col("label") == 1, balance.toxic).otherwise(balance.non_toxic)
-        weight = (balance.total / 2) / class_size
-    rows = train.select("label", "features", weight.alias("weight"))
+        rows = rows.withColumn("weight", (balance.total / 2) / class_size)
+        estimator.setWeightCol("weight")
 
     model = estimator.fit(rows.coalesce(math.ceil(balance.total / _ROWS_PER_TASK)))
     history = model.summary.objectiveHistory

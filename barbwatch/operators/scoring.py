@@ -12,7 +12,7 @@ from barbwatch.functions.vectors import stored_buckets, stored_values, vector_su
 from barbwatch.model import RECORD_BUCKET, LinearModel
 from barbwatch.operators.layout import with_computed
 from barbwatch.operators.ranking import top_per_group
-from barbwatch.operators.tfidf import scaling, with_term_counts, with_token_vector
+from barbwatch.operators.tfidf import scaling, with_bucket, with_term_counts
 
 
 def with_scores(frame: DataFrame, margin: Column) -> DataFrame:
@@ -97,18 +97,21 @@ def compare_models(
     )
 
 
+def _effect() -> Column:
+    return F.col("idf") * F.col("coefficient")
+
+
 def top_contributions(
     tokenized: DataFrame, model: LinearModel, k: int = 3, id_col: str = "record_id"
 ) -> DataFrame:
     """Per record, the ``k`` distinct tokens that raise its margin most.
 
-    Tokens that don't raise it are dropped before anything is shuffled.
+    The model, one row per bucket, is broadcast, so other tokens are dropped before the shuffle.
     """
-    tokens = tokenized.select(id_col, each_token("tokens"))
-    hashed = with_token_vector(tokens, model.num_buckets)
-    weighted = scaling(model.effects, "term_counts", "effects").transform(hashed)
-    effects = with_computed(weighted, "effect", stored_values("effects")[0])
-    raising = effects.where(F.col("effect") > 0).select(id_col, "token", "effect")
+    effects = model.weight_table(tokenized.sparkSession).withColumn("effect", _effect())
+    positive = F.broadcast(effects.where(F.col("effect") > 0))
+    tokens = with_bucket(tokenized.select(id_col, each_token("tokens")), model.num_buckets)
+    raising = tokens.join(positive, "bucket").select(id_col, "token", "effect")
     # One shuffle by record serves both the counting and the ranking.
     contributions = (
         raising.repartition(id_col)
@@ -122,7 +125,7 @@ def top_contributions(
 
 def strongest_buckets(weights: DataFrame, k: int = 50) -> DataFrame:
     """Per model, the ``k`` buckets that push hardest in each ``direction``."""
-    effect = F.col("idf") * F.col("coefficient")
+    effect = _effect()
     directed = weights.where(effect != 0).select(
         "model_name",
         F.when(effect > 0, "toxic").otherwise("non_toxic").alias("direction"),

@@ -31,16 +31,11 @@ def with_term_counts(
     return _hasher(tokens_col, num_buckets).transform(tokenized)
 
 
-def with_token_vector(tokens: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """Add the ``term_counts`` of a text that consists of the row's one ``token``."""
-    alone = tokens.withColumn("alone", F.array("token"))
-    return with_term_counts(alone, "alone", num_buckets).drop("alone")
-
-
 def with_bucket(tokens: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Add the ``bucket`` of each row's ``token``. SQL's ``hash`` would give other buckets."""
-    hashed = with_token_vector(tokens, num_buckets)
-    return hashed.withColumn("bucket", stored_buckets("term_counts")[0]).drop("term_counts")
+    hashed = with_term_counts(tokens.withColumn("alone", F.array("token")), "alone", num_buckets)
+    bucket = F.explode(stored_buckets("term_counts"))
+    return hashed.withColumn("bucket", bucket).drop("alone", "term_counts")
 
 
 def scaling(factors: np.ndarray, input_col: str, output_col: str) -> ElementwiseProduct:
@@ -75,6 +70,14 @@ class Featurizer:
         """Add ``features`` to records that have their ``term_counts`` already."""
         return self._weighting().transform(counted)
 
+    def recount(self, features: DataFrame) -> DataFrame:
+        """Add the ``term_counts`` behind stored ``features``, up to floating-point noise."""
+        if self.idf.all():
+            return scaling(1 / self.idf, "features", "term_counts").transform(features)
+        # A weight of zero doesn't tell its count, so the stored text has to be hashed again.
+        tokenized = features.withColumn("tokens", text.split_tokens("clean_text", self.separator))
+        return with_term_counts(tokenized, num_buckets=len(self.idf)).drop("tokens")
+
     def tokenizer_sql(self) -> str:
         """The statement that cleans and splits the text, dropping rows without a letter."""
         normalized = text.normalize_sql(self.text_col)

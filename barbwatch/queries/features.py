@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from barbwatch.functions.vectors import entries, stored_buckets, stored_values, vector_sum
 from barbwatch.operators import tfidf
-from barbwatch.operators.cleaning import tokenize_cleaned, with_content_words
+from barbwatch.operators.cleaning import with_content_words
 from barbwatch.operators.layout import spread
 from barbwatch.plans.features import build_features
 from barbwatch.plans.preprocess import clean_raw_table
 from barbwatch.queries import inputs
 from barbwatch.queries import sql_parts as sql
 from barbwatch.scratch import scratch_path
-from barbwatch.sources.feature_store import read_features
+from barbwatch.sources.feature_store import read_features, read_featurizer
 
 
 def _term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +58,16 @@ SELECT record_id, bucket, label, tf, weight FROM weights JOIN labelled USING (re
 
 def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the cleaned text into the stored training table, and list that table's weights."""
-    folder = scratch_path(spark, "features")
-    clean_raw_table(spark, inputs.comments_path(data_dir), f"{folder}/cleaned")
-    build_features(spark, f"{folder}/cleaned", f"{folder}/table")
-    # A weight of zero doesn't tell its count, so the stored text is counted again.
-    table = tfidf.with_term_counts(tokenize_cleaned(read_features(spark, f"{folder}/table")))
+    cleaned, output = scratch_path(spark, "cleaned"), scratch_path(spark, "features")
+    clean_raw_table(spark, inputs.comments_path(data_dir), cleaned)
+    build_features(spark, cleaned, output)
+    table = read_featurizer(spark, output).recount(read_features(spark, output))
     cells = F.arrays_zip(
         stored_buckets("features"), stored_values("term_counts"), stored_values("features")
     )
     rows = table.select("record_id", "label", F.inline(cells).alias("bucket", "tf", "weight"))
-    return rows.select("record_id", "bucket", "label", F.col("tf").cast("int"), "weight")
+    tf = F.rint("tf").cast("int").alias("tf")
+    return rows.select("record_id", "bucket", "label", tf, "weight")
 
 
 FEATURE_PARQUET_SCAN_SQL = f"""

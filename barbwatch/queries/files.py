@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barbwatch.functions.keywords import has_keyword
-from barbwatch.functions.text import is_multiline, split_tokens
 from barbwatch.operators.labelling import class_balance
-from barbwatch.plans import export, ingest, preprocess
+from barbwatch.plans import cleaned_folders, export, ingest, preprocess
 from barbwatch.plans.features import build_features
 from barbwatch.queries import inputs
 from barbwatch.queries import sql_parts as sql
@@ -141,8 +139,7 @@ FROM lines"""
 
 def csv_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the cleaned-text folders of earlier runs with one record per physical line."""
-    lines = csv_archive.unpack_cleaned_lines(read_table(spark, data_dir, "cleaned_files"))
-    return lines.select("folder", "file_id", "clean_text")
+    return cleaned_folders.scan_lines(spark, table_path(data_dir, "cleaned_files"), archived=True)
 
 
 CLEANED_FOLDER_LABELS_SQL = rf"""
@@ -158,14 +155,5 @@ FROM (SELECT DISTINCT folder FROM cleaned_files) LEFT JOIN texts USING (folder)
 
 def cleaned_folder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per earlier run, its class balance, and the comments that reading by line would break."""
-    values = csv_archive.unpack_cleaned_files(read_table(spark, data_dir, "cleaned_files"))
-    return (
-        values.withColumn("is_toxic", has_keyword(split_tokens("clean_text")))
-        .groupBy("folder")
-        .agg(
-            F.count("clean_text").alias("total"),
-            F.count_if("is_toxic").alias("toxic"),
-            F.count_if(~F.col("is_toxic")).alias("non_toxic"),
-            F.count_if(is_multiline("clean_text")).alias("n_multiline"),
-        )
-    )
+    archive = table_path(data_dir, "cleaned_files")
+    return cleaned_folders.label_folders(spark, archive, archived=True)

@@ -50,11 +50,11 @@ def reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.label_by_verdict(spread(comments(spark, data_dir)), reviews(spark, data_dir))
 
 
-def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokenized documents that have their own ``toxic`` label of 0 or 1."""
-    judgements = read_table(spark, data_dir, "labels").where(F.col("toxic").isin(0, 1))
+    labels = read_table(spark, data_dir, "labels").where(F.col("toxic").isin(0, 1))
     documents = spread(read_table(spark, data_dir, "documents"))
-    return cleaning.tokenize(documents.join(judgements, "doc_id"), "text")
+    return cleaning.tokenize(documents.join(labels, "doc_id"), "text")
 
 
 def predictions(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -102,7 +102,7 @@ FROM labelled GROUP BY lang"""
 
 def keyword_errors_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the English keywords misfire on a multilingual corpus with its own labels."""
-    return audits.keyword_errors(inputs.judged_documents(spark, data_dir), "toxic", ["lang"])
+    return audits.keyword_errors(inputs.labelled_documents(spark, data_dir), "toxic", ["lang"])
 
 
 LEXICON_COMPARISON_SQL = f"""

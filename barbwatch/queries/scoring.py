@@ -64,11 +64,11 @@ def score_conversations(
 
 SAVED_MODEL_EVALUATION_SQL = f"""
 WITH {_SCORED}, {sql.VERDICTS},
-judged AS (
+decided AS (
     SELECT model_name, verdict::INT AS label, round(margin, 6) AS score,
            probability > 0.5 AS flagged
     FROM scored JOIN verdicts USING (record_id)),
-{sql.areas("judged", "model_name")}
+{sql.areas("decided", "model_name")}
 SELECT model_name, coalesce(tn, 0) AS tn, coalesce(fp, 0) AS fp, coalesce(fn, 0) AS fn,
        coalesce(tp, 0) AS tp, (tn + tp) / (tn + fp + fn + tp) AS accuracy, auc
 FROM saved_models SEMI JOIN model_weights USING (model_name) LEFT JOIN areas USING (model_name)"""

@@ -100,7 +100,7 @@ def class_weighted_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_on_document_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and score the same classifier on a corpus that brings its own text and labels."""
-    documents = inputs.judged_documents(spark, data_dir)
+    documents = inputs.labelled_documents(spark, data_dir)
     labelled = documents.withColumn("label", F.col("toxic").cast("double"))
     scored = experiments.holdout_predictions(labelled, id_col="doc_id", keep=["toxic"])
     return scored.select("doc_id", "toxic", *_SCORES)

@@ -7,11 +7,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from barbwatch.errors import OutputExists, SchemaMismatch
-from barbwatch.plans import export, preprocess
+from barbwatch.plans import cleaned_folders, export, preprocess
 from barbwatch.sources import csv_archive, csv_files, schemas
-from barbwatch.sources.tables import read_table
 from tests.comparison import rows_of
 from tests.made_up import AWKWARD_TEXTS, comment, csv_text, frame, write_rows
 
@@ -131,14 +131,17 @@ def test_validation_sets_bad_files_aside(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_packed_cleaned_files_read_like_real_folders(spark, request, tmp_path, tables):
-    files = read_table(spark, request.getfixturevalue(tables), "cleaned_files")
-    for file in files.collect():
-        (tmp_path / f"{file.file_name}-{file.file_id}").write_bytes(file.content.encode())
-    by_line = csv_files.read_cleaned_lines(spark, str(tmp_path))
-    whole = csv_files.read_cleaned_text(spark, str(tmp_path)).dropna()
-    assert rows_of(by_line) == rows_of(csv_archive.unpack_cleaned_lines(files), "clean_text")
-    unpacked = csv_archive.unpack_cleaned_files(files).dropna()
-    assert rows_of(whole, "clean_text") == rows_of(unpacked, "clean_text")
+    archive, folders = f"{request.getfixturevalue(tables)}/cleaned_files.parquet", f"{tmp_path}/*"
+    for file in spark.read.parquet(archive).collect():
+        (tmp_path / file.folder).mkdir(exist_ok=True)
+        (tmp_path / file.folder / file.file_name).write_bytes(file.content.encode())
+    name = F.substring_index("folder", "/", -1)
+    lines = cleaned_folders.scan_lines(spark, folders).withColumn("folder", name)
+    packed_lines = cleaned_folders.scan_lines(spark, archive, archived=True)
+    assert rows_of(lines.drop("file_id")) == rows_of(packed_lines.drop("file_id"))
+    counts = cleaned_folders.label_folders(spark, folders).withColumn("folder", name)
+    packed_counts = cleaned_folders.label_folders(spark, archive, archived=True)
+    assert rows_of(counts) == rows_of(packed_counts.where("total > 0"))
 
 
 def test_a_folder_of_other_csv_is_not_taken_for_cleaned_text(spark, tmp_path):

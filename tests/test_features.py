@@ -9,9 +9,10 @@ from barbwatch.errors import SchemaMismatch
 from barbwatch.functions.text import ANY_WHITE_SPACE
 from barbwatch.operators import tfidf
 from barbwatch.plans.features import FeatureSettings, LabelCounts, build_features
+from barbwatch.queries.catalog import all_queries, sql_of
 from barbwatch.sources.feature_store import read_features, read_featurizer
-from tests.comparison import rows_of
-from tests.made_up import csv_text, frame
+from tests.comparison import assert_same_table, rows_of, run_sql
+from tests.made_up import comment, csv_text, frame, write_tables
 
 KNOWN_BUCKETS = {"": 3372, "a": 6467, "you": 4338, "nice": 3370, "idiot": 5096, "stupid": 4000}
 
@@ -56,6 +57,14 @@ def test_stored_featurizer_repeats_the_stored_features_with_their_settings(spark
     assert {features.size for _, features in stored} == {64}
 
 
+@pytest.mark.parametrize("bodies", [["you you idiot", "you"], ["you you"]])
+@pytest.mark.parametrize("name", ["feature_job", "feature_table_summary", "frozen_idf_features"])
+def test_one_dump_with_a_token_in_every_record(spark, tmp_path, name, bodies):
+    data_dir = write_tables(tmp_path, raw_comments=[comment(*row) for row in enumerate(bodies)])
+    query = all_queries()[name]
+    assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir))
+
+
 def test_another_table_is_not_taken_for_features(spark, small_dir):
     with pytest.raises(SchemaMismatch, match="features is missing"):
         read_features(spark, f"{small_dir}/raw_comments.parquet")
