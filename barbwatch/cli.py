@@ -148,6 +148,12 @@ def _publish(spark: SparkSession, args: Args):
     scoring.publish_saved_model(spark, args.model, args.registry, args.name)
 
 
+@_command("models", "registry")
+def _models(spark: SparkSession, args: Args):
+    """List a registry's models with their number of weights and their training settings."""
+    return ModelRegistry(spark, args.registry).inventory().orderBy(F.desc("saved_at"))
+
+
 @_command("score", "registry", "name", "input", "output")
 def _score(spark: SparkSession, args: Args):
     """Score a table of comments with a registry's model."""

@@ -6,7 +6,6 @@ weights and the classifier on training rows only.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
@@ -25,7 +24,7 @@ from barbwatch.operators.labelling import class_balance
 from barbwatch.operators.layout import run_concurrently
 from barbwatch.operators.metrics import accuracy
 from barbwatch.operators.sampling import train_rows, with_fold, with_split
-from barbwatch.operators.scoring import score_counts
+from barbwatch.operators.scoring import score_counts, score_with_several
 from barbwatch.operators.tfidf import Featurizer, fit_idf, with_term_counts
 from barbwatch.scratch import materialize, stash
 
@@ -107,24 +106,23 @@ def tune_penalty(
     for fold in range(folds):
         require_both_classes(*balance.get(fold, (0, 0)), data=f"fold {fold + 1}")
 
-    def others(fold: int) -> DataFrame:
-        return examples.where(F.col("fold") != fold)
+    def validate(fold: int) -> DataFrame:
+        in_fold = F.col("fold") == fold
+        others, held_out = examples.where(~in_fold), examples.where(in_fold)
+        featurizer = Featurizer(fit_idf(others))
 
-    idfs = run_concurrently(spark, lambda fold: fit_idf(others(fold)), range(folds))
+        def fit(penalty: float) -> LinearModel:
+            fitted = fit_classifier(featurizer.weigh(others), FitSettings.ridge(penalty))
+            return LinearModel(fitted.intercept, featurizer.idf, fitted.coefficients.toArray())
 
-    def validate(trial: tuple[int, tuple[int, float]]) -> DataFrame:
-        fold, (candidate, penalty) = trial
-        fit = fit_classifier(Featurizer(idfs[fold]).weigh(others(fold)), FitSettings.ridge(penalty))
-        model = LinearModel(fit.intercept, idfs[fold], fit.coefficients.toArray())
-        held_out = score_counts(examples.where(F.col("fold") == fold), model)
-        trial_columns = {"candidate": F.lit(candidate), "penalty": F.lit(float(penalty))}
-        return held_out.withColumns(trial_columns)
+        scored = score_with_several(held_out, run_concurrently(spark, fit, penalties, at_once=2))
+        return scored.select("model", "fold", "label", "margin", "prediction")
 
-    trials = product(range(folds), enumerate(penalties, start=1))
-    validated = reduce(DataFrame.union, run_concurrently(spark, validate, trials))
+    validated = reduce(DataFrame.union, run_concurrently(spark, validate, range(folds)))
+    penalty = F.lit([float(penalty) for penalty in penalties])[F.col("model")]
     summary = materialize(
-        roc.evaluate(validated, ["candidate", "penalty", "fold"], "margin")
-        .groupBy("candidate", "penalty")
+        roc.evaluate(validated, ["model", "fold"], "margin")
+        .groupBy((F.col("model") + 1).alias("candidate"), penalty.alias("penalty"))
         .agg(
             F.sum(F.col("n_toxic") + F.col("n_non_toxic")).alias("n_records"),
             F.avg("auc").alias("mean_auc"),

@@ -42,6 +42,7 @@ def drift(scored: DataFrame, period_col: str, bins: int = 10) -> DataFrame:
         F.avg("prediction").alias("flagged_rate"),
         F.array(*shares).alias("shares"),
     )
+    # Only one row per period is left to put in order.
     compared = periods.withColumn("baseline", F.first("shares").over(Window.orderBy(period_col)))
     terms = F.zip_with("shares", "baseline", lambda now, then: (now - then) * F.log(now / then))
     psi = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)

@@ -15,19 +15,19 @@ from barbwatch.operators.ranking import top_per_group
 from barbwatch.operators.tfidf import scaling, with_bucket, with_term_counts
 
 
-def with_scores(frame: DataFrame, margin: Column) -> DataFrame:
-    """Add ``margin``, and the ``probability`` and ``prediction`` that follow from it."""
-    scored = with_computed(frame, "margin", margin)
-    scored = scored.withColumn("probability", sigmoid(F.col("margin")))
+def _with_outcome(margins: DataFrame) -> DataFrame:
+    """Add the ``probability`` and ``prediction`` that follow from ``margin``."""
+    scored = margins.withColumn("probability", sigmoid(F.col("margin")))
     return scored.withColumn("prediction", decision(F.col("probability")))
 
 
 def score_vectors(
     frame: DataFrame, vector_col: str, coefficients: np.ndarray, intercept: float
 ) -> DataFrame:
-    """`with_scores` for the margin that is linear in a vector column."""
+    """`score` for a margin that is linear in any vector column."""
     effects = scaling(coefficients, vector_col, "effects").transform(frame)
-    return with_scores(effects, vector_sum("effects") + intercept).drop("effects")
+    margins = with_computed(effects, "margin", vector_sum("effects") + intercept)
+    return _with_outcome(margins.drop("effects"))
 
 
 def score_counts(counted: DataFrame, model: LinearModel) -> DataFrame:
@@ -50,6 +50,16 @@ def flagged(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("prediction") == 1)
 
 
+def score_with_several(counted: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """`score_counts` in one pass for a few models: a row for each, numbered ``model`` from 0."""
+    names = [f"effects_{number}" for number in range(len(models))]
+    for name, model in zip(names, models):
+        counted = scaling(model.effects, "term_counts", name).transform(counted)
+    margins = F.array(*[vector_sum(name) + model.intercept for name, model in zip(names, models)])
+    stacked = counted.select("*", F.posexplode(margins).alias("model", "margin"))
+    return _with_outcome(stacked.drop(*names))
+
+
 def score_with_each(tokenized: DataFrame, effects: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Score each record, identified by ``keys``, with every model of an ``effects`` table.
 
@@ -67,7 +77,7 @@ def score_with_each(tokenized: DataFrame, effects: DataFrame, keys: Sequence[str
         .groupBy("model_name", *keys)
         .agg(F.sum(F.col("tf") * F.col("effect")).alias("margin"))
     )
-    return with_scores(sums, F.col("margin"))
+    return _with_outcome(sums)
 
 
 def compare_models(

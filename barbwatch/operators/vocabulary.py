@@ -4,7 +4,9 @@ Counts are combined within each task before the shuffle, so a word that is in ev
 costs one row per task. A record's words are made distinct inside its own row, never by a shuffle.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barbwatch.functions import text
@@ -22,7 +24,7 @@ _MERGE_LANES = 256
 _EVERY_RECORD = ""
 
 
-def _merge_lane():
+def _merge_lane() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES)).alias("lane")
 
 
@@ -41,7 +43,7 @@ def word_counts(labelled: DataFrame) -> DataFrame:
     return counts.withColumn("is_stop_word", F.col("word").isin(stop_words()))
 
 
-def bucket_contents(tokenized: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+def bucket_contents(tokenized: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Per hash bucket: how many tokens share it, its most frequent one, and its keyword hits.
 
     Tokens are counted first, so each distinct token is hashed only once.
@@ -106,6 +108,7 @@ def vocabulary_growth(tokenized: DataFrame, period_col: str, precision: int = 14
         .groupBy(period_col)
         .agg(F.sum("n_tokens").alias("n_tokens"), F.hll_union_agg("sketch").alias("sketch"))
     )
+    # Only one sketch per period is left to put in order.
     so_far = Window.orderBy(period_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return periods.select(
         period_col,

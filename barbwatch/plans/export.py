@@ -6,6 +6,7 @@ from barbwatch.operators.cleaning import drop_null_text
 from barbwatch.operators.sampling import SAMPLE_SIZE, head_sample
 from barbwatch.sources import schemas
 from barbwatch.sources.csv_files import read_csv, write_csv
+from barbwatch.sources.filesystem import require_apart
 from barbwatch.sources.tables import read_checked
 
 
@@ -16,6 +17,7 @@ def export_sample(
 
     Replaces an earlier export, and returns the exported records with their ids.
     """
+    require_apart(spark, raw_path, output_path)
     comments = read_checked(spark, raw_path, schemas.KEYED_RAW_TEXT)
     sample = drop_null_text(comments) if limit is None else head_sample(comments, limit)
     write_csv(sample.select(*schemas.RAW_TEXT.names), output_path)
@@ -24,5 +26,6 @@ def export_sample(
 
 def export_corpus(spark: SparkSession, raw_path: str, output_path: str) -> DataFrame:
     """Write id and body of every record with text, and return what reading the export gives."""
+    require_apart(spark, raw_path, output_path)
     write_csv(drop_null_text(read_checked(spark, raw_path, schemas.KEYED_RAW_TEXT)), output_path)
     return read_csv(spark, output_path, schemas.KEYED_RAW_TEXT)

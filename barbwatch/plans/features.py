@@ -16,6 +16,7 @@ from barbwatch.operators.tfidf import Featurizer, fit_idf, with_term_counts
 from barbwatch.scratch import cached
 from barbwatch.sources.csv_files import read_cleaned_text
 from barbwatch.sources.feature_store import write_features
+from barbwatch.sources.filesystem import require_apart
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,7 @@ def build_features(
     Comments without a letter are skipped. The fitted IDF weights are stored with the table, so
     that models trained on it can score new text. Returns the class balance.
     """
+    require_apart(spark, input_path, output_path)
     cleaned = spread(read_cleaned_text(spark, input_path))
     return _store_features(tokenize_cleaned(cleaned, settings.separator), output_path, settings)
 

@@ -10,6 +10,7 @@ from barbwatch.sources import schemas
 from barbwatch.sources.csv_archive import inspect_raw_files, unpack_raw_files
 from barbwatch.sources.csv_files import read_csv, read_raw_files, write_csv
 from barbwatch.sources.csv_format import OK
+from barbwatch.sources.filesystem import require_apart
 from barbwatch.sources.tables import read_checked, replace_table
 
 
@@ -28,6 +29,7 @@ def validate_archive(spark: SparkSession, archive_path: str, rejected_output: st
 
     Returns the status and record counts of every file.
     """
+    require_apart(spark, archive_path, rejected_output)
     report = materialize(inspect_raw_files(read_checked(spark, archive_path, schemas.SAMPLE_FILES)))
     rejected = report.where(F.col("status") != OK).select(*schemas.REJECTED_FILES.names)
     replace_table(rejected, rejected_output)
@@ -50,6 +52,7 @@ def preprocess(
 
     Returns the comments with ``clean_text``, ``words``, and stop-word-free ``filtered`` words.
     """
+    require_apart(spark, input_path, output_path)
     if archived:
         intake = unpack_raw_files(spread(read_checked(spark, input_path, schemas.SAMPLE_FILES)))
     else:
@@ -66,6 +69,7 @@ def preprocess(
 
 def clean_raw_table(spark: SparkSession, raw_path: str, output_path: str) -> DataFrame:
     """Write id and cleaned text of every raw record with text as CSV, and return that output."""
+    require_apart(spark, raw_path, output_path)
     comments = spread(read_checked(spark, raw_path, schemas.KEYED_RAW_TEXT))
     write_csv(clean_comments(comments).select(*schemas.KEYED_CLEANED_TEXT.names), output_path)
     return read_csv(spark, output_path, schemas.KEYED_CLEANED_TEXT)

@@ -12,6 +12,7 @@ from barbwatch.operators.layout import spread
 from barbwatch.operators.scoring import score
 from barbwatch.operators.tfidf import Featurizer
 from barbwatch.sources import schemas
+from barbwatch.sources.filesystem import require_apart
 from barbwatch.sources.model_store import ModelRegistry, load_model
 from barbwatch.sources.tables import read_checked, replace_table
 
@@ -37,6 +38,7 @@ def score_corpus(
     A model that is missing or has no weights raises `ModelUnavailable` and leaves earlier
     scores in place.
     """
+    require_apart(spark, input_path, output_path)
     model = ModelRegistry(spark, registry_path).load(model_name)
     comments = spread(read_checked(spark, input_path, schemas.KEYED_RAW_TEXT))
     replace_table(score(tokenize(comments), model).select(*schemas.SCORES.names), output_path)

@@ -122,17 +122,3 @@ def lexicon_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = read_table(spark, data_dir, "lexicons")
     lexicons.report_ignored_terms(entries)
     return lexicons.compare_lexicons(inputs.labelled(spark, data_dir), entries)
-
-
-IGNORED_LEXICON_TERMS_SQL = f"""
-SELECT DISTINCT lexicon, term, CASE
-    WHEN term IS NULL THEN 'missing'
-    WHEN tidy = '' THEN 'blank'
-    WHEN regexp_matches(tidy, '[^a-z{sql.SPACES}]') OR contains(term, 'İ') THEN 'not_letters'
-    WHEN regexp_matches(tidy, '[^a-z]') THEN 'phrase' END AS reason
-FROM (SELECT *, {sql.trimmed("lower(term)")} AS tidy FROM lexicons) WHERE reason IS NOT NULL"""
-
-
-def ignored_lexicon_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the entries of the keyword lists that can never match, and say why."""
-    return lexicons.ignored_terms(read_table(spark, data_dir, "lexicons"))

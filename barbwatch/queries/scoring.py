@@ -79,26 +79,6 @@ def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_registry(ModelRegistry(spark, data_dir), inputs.reviewed(spark, data_dir))
 
 
-def _setting_sql(name: str, kind: str) -> str:
-    return f"""CASE WHEN json_valid(metadata_json) THEN try_cast(coalesce(
-        metadata_json ->> '$.paramMap.{name}',
-        metadata_json ->> '$.defaultParamMap.{name}') AS {kind}) END"""
-
-
-MODEL_INVENTORY_SQL = f"""
-SELECT model_name, saved_at,
-       (SELECT count(*) FROM model_weights AS w WHERE w.model_name = m.model_name) AS n_weights,
-       {_setting_sql("maxIter", "INT")} AS max_iterations,
-       {_setting_sql("regParam", "DOUBLE")} AS penalty,
-       {_setting_sql("threshold", "DOUBLE")} AS threshold
-FROM saved_models AS m"""
-
-
-def model_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the saved classifiers with their number of weights and their training settings."""
-    return ModelRegistry(spark, data_dir).inventory()
-
-
 MODEL_DISAGREEMENT_SQL = f"""
 WITH {_SCORED},
 paired AS (

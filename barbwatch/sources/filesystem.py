@@ -79,3 +79,14 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     foreign = [name for name in list_names(spark, path) if not _OUTPUT_ENTRY.fullmatch(name)]
     if foreign:
         raise OutputExists(f"{path} holds {foreign[0]!r}, which is not output of an earlier run")
+
+
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output path that is or holds the input, which replacing it would destroy."""
+
+    def in_full(path: str) -> str:
+        filesystem, location = _resolve(spark, path)
+        return f"{filesystem.makeQualified(location).toString()}/"
+
+    if in_full(input_path).startswith(in_full(output_path)):
+        raise OutputExists(f"writing to {output_path} would replace the input {input_path}")

@@ -17,8 +17,11 @@ MAX_SHARDS = 1_024
 _MAX_PIECES = 32
 
 
-def id_shard(id_col: str, ids_per_range: int = 1 << 24) -> Column:
-    """Shard by ranges of an id. Ids grow with time, so new rows touch few shards."""
+def id_shard(id_col: str, ids_per_range: int = 1 << 30) -> Column:
+    """Shard by ranges of an id. Ids grow with time, so new rows touch few shards.
+
+    With the default, ranges begin to share a shard only after a trillion ids.
+    """
     return F.floor(F.col(id_col) / ids_per_range)
 
 

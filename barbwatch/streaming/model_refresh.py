@@ -118,7 +118,8 @@ def start_model_refresh(
 ) -> StreamingQuery:
     """Train on arriving verdicts and publish each new version to ``registry``.
 
-    Training goes on from the newest model of the series, or starts afresh if there is none.
+    Training goes on from the newest model of the series, or starts afresh if there is none. A
+    series belongs to one ``folder``: give a job with a new folder a new name prefix too.
     """
     pairing = ReviewPairing(comments.sparkSession, folder, _RECORDS)
 

@@ -44,9 +44,10 @@ class ReviewPairing:
             return
         is_record = F.col("review_id").isNull()
         new_records = arrived.where(is_record).select(*self._record_schema.names)
-        delivered = arrived.where(~is_record).select(*_DECISIONS.names)
-        known = self._decisions.read(near=delivered)
-        new_decisions = delivered.distinct().join(known, "review_id", "anti")
+        delivered = arrived.where(~is_record).select(*_DECISIONS.names).distinct()
+        # The history is narrowed down first, since only the small side of a join can be broadcast.
+        known = self._decisions.read(near=delivered).join(delivered, "review_id", "semi")
+        new_decisions = delivered.join(known, "review_id", "anti")
 
         self._records.append(new_records, batch_id)
         decided_late = new_decisions.join(self._records.read(near=delivered), "record_id")

@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting, dropping repeats, and sinks that survive a replay."""
 
+import threading
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def start(
@@ -22,14 +24,16 @@ def start(
 ) -> StreamingQuery:
     """Start a job with its checkpoint in ``folder``. State settings that the caller made win."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        # A job copies the session's settings as it starts, so they can be taken back right away.
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def start_per_batch(

@@ -116,10 +116,10 @@ def _comments(draw: random.Random) -> list[dict]:
         comment(
             record_id=3 * number - 50,
             body=body,
-            comment_id=draw.choice([7, number, number // 2, number % 5 << 24]),
+            comment_id=draw.choice([7, number, number // 2, number % 5 << 30]),
             dump_file=draw.choice(["2021-01.parquet", "2021-02 (b=c).parquet", "007", "Z"]),
             community=draw.choice(["main", "main", "Main", "side", "", None]),
-            thread_id=draw.choice([1, 1, -2, 3 << 24, None]),
+            thread_id=draw.choice([1, 1, -2, 3 << 30, None]),
             author=draw.choice(["ann", "ann", "Ann", "bo", "é", "", "[deleted]", None]),
             created_at=draw.choice(
                 [None, datetime(1969, 12, 31, 23, 59, 59, 5, timezone.utc)]
@@ -215,18 +215,24 @@ def _models(draw: random.Random) -> dict[str, list[dict]]:
     }
 
 
+def _is_rude(body: str | None) -> bool:
+    return not set(_RUDE_WORDS).isdisjoint((body or "").split())
+
+
+def _decision(draw: random.Random, is_rude: bool) -> bool | None:
+    """What a moderator makes of a comment: mostly right, now and then wrong or a pass."""
+    return draw.choice([is_rude] * 17 + [not is_rude, None, None])
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     draw = random.Random(5)
     comments = _comments(draw)
     record_ids = [row["record_id"] for row in comments]
+    rude = {row["record_id"] for row in comments if _is_rude(row["body"])}
+    shown = [draw.choice([-1, record_ids[9], *draw.choices(record_ids, k=4)]) for _ in range(1_200)]
     reviews = [
-        review(
-            number,
-            draw.choice([-1, record_ids[9], *draw.choices(record_ids, k=4)]),
-            draw.choice([True, False, False, None]),
-            draw.randrange(2),
-        )
-        for number in range(600)
+        review(number, record_id, _decision(draw, record_id in rude), draw.randrange(2))
+        for number, record_id in enumerate(shown)
     ]
     terms = {
         "insults_only": ["Idiot ", "idiot", "\tzorp", None, "two words", "id10t", "\u212aill"],
@@ -241,12 +247,14 @@ def awkward_tables() -> dict[str, list[dict]]:
         "cleaned_files": _cleaned_files(),
         "lexicons": [{"lexicon": name, "term": term} for name in terms for term in terms[name]],
         "documents": [
-            {"doc_id": number, "text": row["body"], "lang": draw.choice(["en", "EN", None])}
+            {"doc_id": number, "text": row["body"], "lang": draw.choice(["en", "EN", "de", None])}
             for number, row in enumerate(comments)
-        ]
-        + [{"doc_id": 419, "text": "nice", "lang": "calm"}],
-        "labels": [{"doc_id": n, "toxic": draw.choice([0, 0, 1, 2, None])} for n in range(5, 419)]
-        + [{"doc_id": 419, "toxic": 0}],
+        ],
+        "labels": [
+            {"doc_id": number, "toxic": {True: 1, False: 0, None: draw.choice([2, None])}[decision]}
+            for number, decision in enumerate(_decision(draw, n in rude) for n in [*record_ids, -1])
+            if number != 70
+        ],
         "conversations": [
             {"conv_id": number // 3 % 40, "turn": draw.choice([0, 1, 2, None]), "text": row["body"]}
             for number, row in enumerate(comments)

@@ -156,3 +156,11 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
         with pytest.raises(OutputExists):
             csv_files.write_csv(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_job_does_not_replace_its_own_input(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text("body\nHello\n")
+    for source in (f"file://{tmp_path}/", f"{tmp_path}/*.csv"):
+        with pytest.raises(OutputExists, match="input"):
+            preprocess.preprocess(spark, source, str(tmp_path))
+    assert (tmp_path / "part-0.csv").exists()

@@ -138,9 +138,9 @@ def test_a_score_on_a_threshold_is_not_flagged(spark):
     assert rows_of(sweep.where(F.col("is_best")), "threshold_pct") == [(0,)]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_score_quantiles_are_within_their_rank_error(spark, data_root, scale):
-    data_dir = str(data_root / scale)
+@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
+def test_score_quantiles_are_within_their_rank_error(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     valid = "SELECT DISTINCT * FROM prediction_log WHERE score BETWEEN 0 AND 1 AND NOT isnan(score)"
     by_run = run_sql(valid, data_dir).to_pandas().groupby("run_name").score
     cutoffs = evaluation.approx_score_quantiles(spark, data_dir).collect()

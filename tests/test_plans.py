@@ -40,8 +40,8 @@ def test_counting_words_splits_each_text_once(spark, small_dir):
     assert plan_of(vocabulary.bucket_contents(labelled)).count("split(") == 1
 
 
-def test_the_sample_is_a_filter_on_the_scan(spark, data_root):
-    plan = plan_of(QUERIES["head_sample"](spark, str(data_root / "sf0.1")))
+def test_the_sample_is_a_filter_on_the_scan(spark, large_dir):
+    plan = plan_of(QUERIES["head_sample"](spark, large_dir))
     assert "LessThanOrEqual(record_id," in plan and "Exchange" not in plan and "Take" not in plan
 
 

@@ -1,5 +1,7 @@
 """Every query that has SQL gives the same table as that SQL does in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from barbwatch.queries.catalog import all_queries, sql_of
@@ -8,11 +10,29 @@ from tests.comparison import assert_same_table, run_sql
 WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
+def compare_with_sql(spark, name: str, data_dir: str) -> None:
+    query = WITH_SQL[name]
+    assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir))
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request) -> dict[tuple[str, str], Future]:
+    """Run the selected comparisons side by side, since each keeps only a core or two busy."""
+    selected = (item for item in request.session.items if item.obj is test_query_matches_sql)
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (tables, name): pool.submit(
+                compare_with_sql, spark, name, request.getfixturevalue(tables)
+            )
+            for tables, name in cases
+        }
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_sql(spark, request, tables, name):
-    data_dir, query = request.getfixturevalue(tables), WITH_SQL[name]
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir))
+def test_query_matches_sql(outcomes, tables, name):
+    outcomes[tables, name].result()
 
 
 @pytest.mark.parametrize(
@@ -28,5 +48,8 @@ def test_query_matches_sql(spark, request, tables, name):
 )
 def test_session_settings_change_nothing(spark, configure, awkward_dir, name):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"})
-    query = WITH_SQL[name]
-    assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(sql_of(query), awkward_dir))
+    compare_with_sql(spark, name, awkward_dir)
+
+
+def test_no_result_depends_on_blocks_left_on_executors(spark, outcomes):
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

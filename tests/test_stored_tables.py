@@ -191,6 +191,16 @@ def test_registry_round_trip(spark, tmp_path):
         registry.publish("007", model)
 
 
+def test_inventory_survives_broken_metadata(spark, awkward_dir):
+    inventory = ModelRegistry(spark, awkward_dir).inventory()
+    assert rows_of(inventory, "model_name", "n_weights", "max_iterations", "penalty") == [
+        ("hollow", 0, 10, 0.0),
+        ("lr_v2", 3_334, None, None),
+        ("lr_v3", 10_000, 10, 0.0),
+        ("wild", 5_000, None, None),
+    ]
+
+
 @pytest.mark.parametrize(("name", "why"), [("hollow", "no weights"), ("never saved", "no model")])
 def test_an_unavailable_model_leaves_earlier_scores_alone(spark, awkward_dir, tmp_path, name, why):
     paths = inputs.comments_path(awkward_dir), str(tmp_path)

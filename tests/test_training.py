@@ -63,8 +63,13 @@ def held_out_auc(scored, label: str) -> float:
 
 
 @pytest.fixture(scope="module")
-def feature_path(spark, medium_dir) -> str:
-    return inputs.stored_features(spark, medium_dir)
+def feature_path(spark, awkward_dir) -> str:
+    return inputs.stored_features(spark, awkward_dir)
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -78,14 +83,13 @@ def calm_dir(tmp_path_factory) -> str:
 
 
 def test_training_and_evaluation_agree_with_plain_mllib_scoring(
-    spark, medium_dir, feature_path, tmp_path
+    spark, awkward_dir, feature_path, tmp_path
 ):
     model_path = str(tmp_path / "model")
     run = jobs.train(spark, feature_path, model_path).first()
     report = jobs.evaluate(spark, feature_path, model_path).first()
-    assert tuple(jobs.evaluate(spark, feature_path).first()) == pytest.approx(tuple(report))
 
-    comments = with_split(inputs.comments(spark, medium_dir))
+    comments = with_split(inputs.comments(spark, awkward_dir))
     scored = PipelineModel.load(model_path).transform(comments)
     test = scored.where("split = 'test'").select("tokens", "rawPrediction", "prediction").collect()
     labels = np.array([bool(set(row.tokens) & set(DEFAULT_KEYWORDS)) for row in test])
@@ -98,6 +102,20 @@ def test_training_and_evaluation_agree_with_plain_mllib_scoring(
     assert auc > 0.9 and report.accuracy > 0.9
 
 
+def test_all_ways_to_the_standard_model_give_one_report(spark, data_dir):
+    run = training.training_job(spark, data_dir).first()
+    report = training.evaluation_job(spark, data_dir).first()
+    whole = training.dumps_to_report_job(spark, data_dir).first()
+    split = run_sql(TRAIN_TEST_SPLIT_SQL, data_dir).to_pandas()
+    raw = run_sql("SELECT body FROM raw_comments", data_dir)["body"]
+    sizes = (len(split), split.label.sum(), *split.split.value_counts()[["train", "test"]])
+    assert run[:4] == sizes and whole[:6] == (len(raw), len(raw) - raw.null_count, *sizes)
+    assert report.tn + report.fp + report.fn + report.tp == report.n_test == run.n_test
+    assert (run.auc, whole.auc) == pytest.approx((report.auc, report.auc))
+    assert (whole.accuracy, report.weighted_recall) == pytest.approx((report.accuracy,) * 2)
+    assert min(report.auc, report.accuracy) > 0.9
+
+
 def test_fresh_loaded_and_published_score_alike(spark, awkward_dir, feature_path, tmp_path):
     model_path, comments = str(tmp_path / "model"), inputs.comments(spark, awkward_dir)
     fresh = jobs.fit_and_save(spark, feature_path, model_path)
@@ -143,9 +161,9 @@ def test_every_fit_refuses_one_class(spark, calm_dir, query):
         query(spark, calm_dir)
 
 
-def test_saved_model_scoring_covers_every_labelled_record(spark, medium_dir):
-    scored = training.saved_model_scoring(spark, medium_dir).toArrow()
-    expected = run_sql(TRAIN_TEST_SPLIT_SQL, medium_dir)
+def test_saved_model_scoring_covers_every_labelled_record(spark, data_dir):
+    scored = training.saved_model_scoring(spark, data_dir).toArrow()
+    expected = run_sql(TRAIN_TEST_SPLIT_SQL, data_dir)
     assert_same_table(scored.select(expected.column_names), expected)
     scored = scored.to_pandas()
     sigmoid = np.exp(-np.logaddexp(0, -scored.margin))
@@ -153,12 +171,12 @@ def test_saved_model_scoring_covers_every_labelled_record(spark, medium_dir):
     assert held_out_auc(scored, "label") > 0.9
 
 
-def test_the_loss_falls_from_that_of_a_constant(spark, small_dir):
-    split = run_sql(TRAIN_TEST_SPLIT_SQL, small_dir).to_pandas()
-    iterations, losses = zip(*rows_of(training.logreg_train(spark, small_dir)))
+def test_the_loss_falls_from_that_of_a_constant(spark, awkward_dir):
+    split = run_sql(TRAIN_TEST_SPLIT_SQL, awkward_dir).to_pandas()
+    iterations, losses = zip(*rows_of(training.logreg_train(spark, awkward_dir)))
     assert iterations == tuple(range(11)) and list(losses) == sorted(losses, reverse=True)
     assert losses[0] == pytest.approx(constant_loss(split.label[split.split == "train"]))
-    predicted = training.logreg_predict(spark, small_dir).toPandas()
+    predicted = training.logreg_predict(spark, awkward_dir).toPandas()
     assert set(predicted.record_id) == set(split.record_id[split.split == "test"])
 
 
@@ -173,9 +191,7 @@ def test_exported_weights_reproduce_the_labels(spark, awkward_dir, query):
     assert not np.delete(coefficients, matrix.bucket).any()
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_ridge_fit_is_provably_at_its_minimum(spark, request, caplog, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_ridge_fit_is_provably_at_its_minimum(spark, data_dir, caplog):
     with caplog.at_level("INFO", "barbwatch"):
         table, matrix = training.ridge_logreg_converged(spark, data_dir), FeatureMatrix(data_dir)
     intercept, coefficients = weights_of(table)
@@ -196,9 +212,7 @@ def test_running_out_of_iterations_is_an_error(spark, awkward_dir):
         experiments.fit_on_all(inputs.labelled(spark, awkward_dir), hurried)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_keyword_odds_zero_the_gradient(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_keyword_odds_zero_the_gradient(spark, data_dir):
     records = inputs.reviewed(spark, data_dir).select("tokens", "label").collect()
     held = np.array([[word in r.tokens for word in DEFAULT_KEYWORDS] + [True] for r in records])
     fitted = {row.term: row for row in training.keyword_weight_fit(spark, data_dir).collect()}
@@ -209,8 +223,8 @@ def test_keyword_odds_zero_the_gradient(spark, request, tables):
     np.testing.assert_allclose(held.T @ residuals + [*weights[:-1], 0], 0, atol=1e-8)
 
 
-def test_training_on_verdicts_generalizes(spark, medium_dir):
-    assert held_out_auc(training.train_on_reviews(spark, medium_dir).toPandas(), "verdict") > 0.8
+def test_training_on_verdicts_generalizes(spark, data_dir):
+    assert held_out_auc(training.train_on_reviews(spark, data_dir).toPandas(), "verdict") > 0.8
 
 
 def test_test_rows_have_no_influence(spark, awkward_dir):
@@ -229,26 +243,29 @@ def test_test_rows_have_no_influence(spark, awkward_dir):
     assert after == [pytest.approx(row) for row in before]
 
 
-def test_class_weights_balance_the_mean_probabilities(spark, medium_dir):
-    scored = training.class_weighted_training(spark, medium_dir).toPandas()
+def test_class_weights_balance_the_mean_probabilities(spark, data_dir):
+    scored = training.class_weighted_training(spark, data_dir).toPandas()
     means = scored[scored.split == "train"].groupby("verdict").probability.mean()
     assert means.sum() == pytest.approx(1, abs=1e-3)
     assert held_out_auc(scored, "verdict") > 0.85
 
 
-def test_training_on_another_corpus(spark, data_root):
-    scored = training.train_on_document_labels(spark, str(data_root / "sf0.1")).toPandas()
-    assert held_out_auc(scored, "toxic") > 0.75
+def test_training_on_another_corpus(spark, large_dir, awkward_dir):
+    for data_dir in (large_dir, awkward_dir):
+        scored = training.train_on_document_labels(spark, data_dir).toPandas()
+        assert set(scored.toxic) == {0, 1} and held_out_auc(scored, "toxic") > 0.75
 
 
-def test_masking_hides_the_rule(spark, medium_dir):
-    scored = training.keyword_masked_training(spark, medium_dir).toPandas()
+def test_masking_hides_the_rule(spark, data_dir):
+    scored = training.keyword_masked_training(spark, data_dir).toPandas()
     assert 0.55 < held_out_auc(scored, "label") < 0.9
     left = {
-        row.record_id: sum(token not in DEFAULT_KEYWORDS for token in row.tokens)
-        for row in inputs.tokenized(spark, medium_dir).select("record_id", "tokens").collect()
+        row.record_id: tuple(token for token in row.tokens if token not in DEFAULT_KEYWORDS)
+        for row in inputs.tokenized(spark, data_dir).select("record_id", "tokens").collect()
     }
-    assert dict(zip(scored.record_id, scored.n_tokens_left)) == left
+    tokens = scored.record_id.map(left)
+    assert len(scored) == len(left) and (tokens.map(len) == scored.n_tokens_left).all()
+    assert scored.groupby(tokens).probability.nunique().max() == 1
 
 
 def test_backtest_tests_each_dump_on_the_earlier_ones(spark, tmp_path):
@@ -281,3 +298,8 @@ def test_tuning_prefers_a_penalty_and_refits_with_it(spark, medium_dir):
     assert best.mean_auc == max(row.mean_auc for row in rows) > 0.85
     assert winner.stages[-1].getRegParam() == best.penalty > 0
     assert not predict(winner, inputs.comments(spark, medium_dir)).isEmpty()
+
+
+def test_tuning_on_awkward_rows(spark, awkward_dir):
+    (best,) = training.cross_validated_tuning(spark, awkward_dir).where("is_best").collect()
+    assert best.n_records == inputs.reviewed(spark, awkward_dir).count() and best.mean_auc > 0.85

@@ -61,3 +61,15 @@ def test_expansion_finds_slang_first_and_stops_without_candidates(spark):
     assert added == [("blargh",), ("zorp",)]
     everything = rows_of(lexicons.expand_lexicon(corpus, per_step=100), "token", "round_no")
     assert {step for _, step in everything} == {1} and ("hermit", 1) not in everything
+
+
+def test_ignored_terms_come_with_a_reason(spark):
+    terms = ["Fine ", None, " ", "two words", "id10t", "id10t", "tür"]
+    entries = frame(spark, [("list", term) for term in terms], "lexicon string, term string")
+    assert rows_of(lexicons.ignored_terms(entries), "term", "reason") == [
+        (" ", "blank"),
+        ("id10t", "not_letters"),
+        ("two words", "phrase"),
+        ("tür", "not_letters"),
+        (None, "missing"),
+    ]
