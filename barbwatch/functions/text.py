@@ -16,8 +16,8 @@ ANY_WHITE_SPACE = r"\s"
 
 
 def lowercase(text: Column | str) -> Column:
-    """Lower-case by Unicode rules."""
-    return F.lower(text)
+    """Lower-case by Unicode rules. The collation keeps the JVM's own locale out of it."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
 def strip_urls(text: Column | str) -> Column:
@@ -47,7 +47,8 @@ def normalize(text: Column | str) -> Column:
 
 def normalize_sql(column: str) -> str:
     """`normalize` as SQL text, the form in which it can be saved inside a model."""
-    without_links = f"regexp_replace(lower(`{column}`), r'{LINK_PATTERN}', '')"
+    lowered = f"string(lower(`{column}` COLLATE UNICODE))"
+    without_links = f"regexp_replace({lowered}, r'{LINK_PATTERN}', '')"
     letters_only = f"regexp_replace({without_links}, r'{NON_LETTER_PATTERN}', '')"
     return f"btrim({letters_only}, '{WHITE_SPACE}')"
 

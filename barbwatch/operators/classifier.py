@@ -8,9 +8,8 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barbwatch.errors import MissingClass, NotConverged
+from barbwatch.errors import MissingClass
 from barbwatch.model import LinearModel
 from barbwatch.operators.labelling import class_balance
 from barbwatch.operators.scoring import score_vectors
@@ -18,7 +17,6 @@ from barbwatch.operators.tfidf import Featurizer, fit_idf
 
 log = logging.getLogger(__name__)
 
-# Every solver step runs one task per partition, so partitions smaller than this are merged.
 _ROWS_PER_TASK = 25_000
 
 
@@ -33,25 +31,12 @@ class FitSettings:
     max_iterations: int = 10
     penalty: float = 0.0
     standardize: bool = True
-    balance_classes: bool = False
-    must_converge: bool = False
 
     @classmethod
-    def ridge(cls, penalty: float) -> "FitSettings":
+    def penalized(cls, penalty: float) -> "FitSettings":
         """The standard number of iterations, with a penalty on the unscaled coefficients."""
         return cls(penalty=penalty, standardize=False)
 
-    @classmethod
-    def converged(cls, penalty: float, balance_classes: bool = False) -> "FitSettings":
-        """A `ridge` fit that runs until it has reached its unique optimum."""
-        return cls(
-            max_iterations=1_000,
-            penalty=penalty,
-            standardize=False,
-            balance_classes=balance_classes,
-            must_converge=True,
-        )
-
 
 STANDARD_FIT = FitSettings()
 
@@ -65,6 +50,11 @@ def require_both_classes(toxic: int, non_toxic: int, data: str = "the training d
         )
 
 
+def sized_for_solver(train: DataFrame, n_records: int) -> DataFrame:
+    """Merge small partitions, since every step of a solver runs one task for each."""
+    return train.coalesce(math.ceil(n_records / _ROWS_PER_TASK))
+
+
 def fit_classifier(
     train: DataFrame, settings: FitSettings = STANDARD_FIT
 ) -> LogisticRegressionModel:
@@ -77,18 +67,9 @@ def fit_classifier(
         regParam=settings.penalty,
         standardization=settings.standardize,
     )
-    rows = train.select("label", "features")
-    if settings.balance_classes:
-        class_size = F.when(F.col("label") == 1, balance.toxic).otherwise(balance.non_toxic)
-        rows = rows.withColumn("weight", (balance.total / 2) / class_size)
-        estimator.setWeightCol("weight")
-
-    model = estimator.fit(rows.coalesce(math.ceil(balance.total / _ROWS_PER_TASK)))
-    history = model.summary.objectiveHistory
-    for iteration, objective in enumerate(history):
+    model = estimator.fit(sized_for_solver(train.select("label", "features"), balance.total))
+    for iteration, objective in enumerate(model.summary.objectiveHistory):
         log.info("iteration %d: objective %.9f", iteration, objective)
-    if settings.must_converge and len(history) > settings.max_iterations:
-        raise NotConverged(f"the objective still fell after {settings.max_iterations} iterations")
     return model
 
 
@@ -98,6 +79,11 @@ def fit_text_classifier(train: DataFrame, settings: FitSettings = STANDARD_FIT)
     return featurizer.as_mllib(fit_classifier(featurizer.weigh(train), settings))
 
 
+def fit_standard(train: DataFrame) -> LinearModel:
+    """The numbers of a standard `fit_text_classifier`."""
+    return LinearModel.from_mllib(fit_text_classifier(train))
+
+
 def _doc_freq(idf: np.ndarray, n_records: int) -> np.ndarray:
     """The records per bucket from which these IDF weights came."""
     return np.rint((n_records + 1) / np.exp(idf) - 1).clip(min=0)

@@ -4,7 +4,7 @@ Each takes records with ``tokens`` and a ``label``, hashes them once, and fits b
 weights and the classifier on training rows only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from barbwatch.model import LinearModel
 from barbwatch.operators import roc
 from barbwatch.operators.classifier import (
-    STANDARD_FIT,
     FitSettings,
     fit_classifier,
+    fit_standard,
     fit_text_classifier,
     require_both_classes,
 )
@@ -30,36 +30,32 @@ from barbwatch.scratch import materialize, stash
 
 CANDIDATE_PENALTIES = (0.0, 0.01, 0.1, 1.0)
 
+# A way to get a model from the ``term_counts`` and ``label`` of training rows.
+Fit = Callable[[DataFrame], LinearModel]
+
 
 def _hash_once(labelled: DataFrame, *keep: str) -> DataFrame:
     """Store the hashed records, so that the several passes of a fit don't clean the text again."""
     return stash(with_term_counts(labelled).select(*keep, "label", "term_counts"))
 
 
-def _fit_and_score(train: DataFrame, scored: DataFrame, settings: FitSettings) -> DataFrame:
-    model = LinearModel.from_mllib(fit_text_classifier(train, settings))
-    return score_counts(scored, model).drop("term_counts")
-
-
-def fit_on_all(labelled: DataFrame, settings: FitSettings = STANDARD_FIT) -> PipelineModel:
+def fit_on_all(labelled: DataFrame, fit: Fit = fit_standard) -> LinearModel:
     """Fit on every record, holding nothing out."""
-    return fit_text_classifier(_hash_once(labelled), settings)
+    return fit(_hash_once(labelled))
 
 
 def holdout_predictions(
     labelled: DataFrame,
-    settings: FitSettings = STANDARD_FIT,
+    fit: Fit = fit_standard,
     id_col: str = "record_id",
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Fit on the train split, and score the records of both splits."""
     examples = _hash_once(with_split(labelled, id_col), id_col, "split", *keep)
-    return _fit_and_score(train_rows(examples), examples, settings)
+    return score_counts(examples, fit(train_rows(examples))).drop("term_counts")
 
 
-def backtest(
-    labelled: DataFrame, period_col: str, settings: FitSettings = STANDARD_FIT
-) -> DataFrame:
+def backtest(labelled: DataFrame, period_col: str, fit: Fit = fit_standard) -> DataFrame:
     """For each period but the first, train on all earlier periods and test on that one.
 
     ``auc`` and ``accuracy`` are null where the earlier periods lack a label.
@@ -82,7 +78,7 @@ def backtest(
 
     def test_on(current) -> DataFrame:
         train, test = examples.where(period < current), examples.where(period == current)
-        return _fit_and_score(train, test, settings)
+        return score_counts(test, fit(train))
 
     tested = reduce(DataFrame.union, run_concurrently(labelled.sparkSession, test_on, trainable))
     quality = roc.evaluate(tested, [period_col], "margin").withColumn("accuracy", accuracy())
@@ -112,7 +108,7 @@ def tune_penalty(
         featurizer = Featurizer(fit_idf(others))
 
         def fit(penalty: float) -> LinearModel:
-            fitted = fit_classifier(featurizer.weigh(others), FitSettings.ridge(penalty))
+            fitted = fit_classifier(featurizer.weigh(others), FitSettings.penalized(penalty))
             return LinearModel(fitted.intercept, featurizer.idf, fitted.coefficients.toArray())
 
         scored = score_with_several(held_out, run_concurrently(spark, fit, penalties, at_once=2))
@@ -132,4 +128,4 @@ def tune_penalty(
     )
     best = summary.orderBy(F.desc("mean_auc"), F.desc("penalty")).first()
     report = summary.withColumn("is_best", F.col("candidate") == best.candidate)
-    return report, fit_text_classifier(examples, FitSettings.ridge(best.penalty))
+    return report, fit_text_classifier(examples, FitSettings.penalized(best.penalty))

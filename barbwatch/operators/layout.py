@@ -8,6 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MERGE_LANES = 256
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -32,6 +34,11 @@ def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def merge_lane() -> Column:
+    """The task's ``lane``. Merging bulky partial results by lane spares one task doing it all."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)).alias("lane")
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     """Mark a materialized frame for broadcast if it is small enough; else its join shuffles."""
     return F.broadcast(frame) if frame.count() <= max_rows else frame

@@ -6,28 +6,22 @@ costs one row per task. A record's words are made distinct inside its own row, n
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barbwatch.functions import text
 from barbwatch.functions.keywords import DEFAULT_KEYWORDS
 from barbwatch.functions.numeric import comparable, inverse_document_frequency, total
 from barbwatch.operators.cleaning import stop_words, with_content_words
+from barbwatch.operators.layout import merge_lane
 from barbwatch.operators.ranking import top_per_group
 from barbwatch.operators.tfidf import with_bucket
 from barbwatch.scratch import materialize
 
-# Per-task sketches are merged in this many lanes first, so no task merges all of them.
-_MERGE_LANES = 256
-
 # No word is empty, so the empty string can stand for the record itself in a count of words.
 _EVERY_RECORD = ""
 
 
-def _merge_lane() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES)).alias("lane")
-
-
 def word_counts(labelled: DataFrame) -> DataFrame:
     """Per word: its occurrences, its records and its toxic records, and a stop-word mark."""
     words = labelled.select("label", text.letter_runs("clean_text").alias("words"))
@@ -101,7 +95,7 @@ def vocabulary_growth(tokenized: DataFrame, period_col: str, precision: int = 14
     # The sketch skips empty strings, so it is given each token's hash instead.
     sketch = F.hll_sketch_agg(F.xxhash64("token"), precision)
     periods = (
-        tokenized.select(period_col, _merge_lane(), "tokens")
+        tokenized.select(period_col, merge_lane(), "tokens")
         .select(period_col, "lane", text.each_token("tokens"))
         .groupBy(period_col, "lane")
         .agg(F.count("*").alias("n_tokens"), sketch.alias("sketch"))
@@ -132,7 +126,7 @@ def frequent_words(labelled: DataFrame, min_share: float = 0.002) -> DataFrame:
     class_label = F.col("label").cast("int").alias("class_label")
     return (
         with_content_words(labelled)
-        .select(class_label, _merge_lane(), "content_words")
+        .select(class_label, merge_lane(), "content_words")
         .withColumn("word", F.explode("content_words"))
         .groupBy("class_label", "lane")
         .agg(F.count("*").alias("total_words"), sketch.alias("sketch"))

@@ -1,15 +1,18 @@
 """Training runs: the standard classifier, and variations on its labels, features and fit."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barbwatch.functions.keywords import without_keywords
 from barbwatch.model import LinearModel
 from barbwatch.operators import experiments
-from barbwatch.operators.classifier import FitSettings, fit_classifier, predict
+from barbwatch.operators.classifier import fit_classifier, predict
 from barbwatch.operators.keyword_weights import keyword_odds
 from barbwatch.operators.labelling import with_label
 from barbwatch.operators.layout import spread
+from barbwatch.operators.ridge import fit_ridge
 from barbwatch.operators.sampling import held_out_rows, train_rows, with_split
 from barbwatch.plans import end_to_end, training
 from barbwatch.queries import inputs
@@ -70,18 +73,17 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier on the whole corpus, publish it for release, and list its weights."""
-    model = LinearModel.from_mllib(experiments.fit_on_all(inputs.labelled(spark, data_dir)))
+    model = experiments.fit_on_all(inputs.labelled(spark, data_dir))
     ModelRegistry(spark, scratch_path(spark, "registry")).publish("release", model)
     return model.weight_table(spark)
 
 
 def ridge_logreg_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit with an L2 penalty until convergence, so the model doesn't depend on where it stops."""
-    settings = FitSettings.converged(penalty=0.01)
-    model = experiments.fit_on_all(inputs.labelled(spark, data_dir), settings)
-    objective = F.lit(model.stages[-1].summary.objectiveHistory[-1]).alias("objective")
-    weights = LinearModel.from_mllib(model).weight_table(spark)
-    return weights.select("bucket", "coefficient", objective)
+    fit = partial(fit_ridge, penalty=0.01)
+    model = experiments.fit_on_all(inputs.labelled(spark, data_dir), fit)
+    objective = F.lit(model.metadata["objective"]).alias("objective")
+    return model.weight_table(spark).select("bucket", "coefficient", objective)
 
 
 def train_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +94,9 @@ def train_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weighted_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on verdicts with both classes weighted equally, so the rarer one isn't neglected."""
-    settings = FitSettings.converged(penalty=0.1, balance_classes=True)
+    fit = partial(fit_ridge, penalty=0.1, balance_classes=True)
     reviewed = inputs.reviewed(spark, data_dir)
-    scored = experiments.holdout_predictions(reviewed, settings, keep=["verdict"])
+    scored = experiments.holdout_predictions(reviewed, fit, keep=["verdict"])
     return scored.select("record_id", "verdict", *_SCORES)
 
 

@@ -34,7 +34,7 @@ class RefreshSettings:
 
     name_prefix: str = "live_"
     min_per_class: int = 25
-    fit: FitSettings = FitSettings.ridge(0.01)
+    fit: FitSettings = FitSettings.penalized(0.01)
 
 
 @dataclass(frozen=True)

@@ -62,6 +62,18 @@ def test_column_and_saved_sql_forms_agree_with_plain_python(spark, texts):
     assert rows_of(both) == [(i, by_hand(raw), by_hand(raw)) for i, raw in enumerate(texts)]
 
 
+def test_a_turkish_locale_changes_nothing(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        comments = spark.range(1).select(F.explode(F.lit(["IDIOT é"])).alias("body"))
+        both = comments.select(text.normalize("body"), F.expr(text.normalize_sql("body")))
+        assert rows_of(both) == [("idiot", "idiot")]
+    finally:
+        locale.setDefault(usual)
+
+
 def test_a_keyword_at_the_end_of_a_huge_comment_is_found(spark):
     labelled = labelling.label_comments(bodies(spark, ["Fine, " * 500_000 + "idiot"]))
     assert tuple(labelled.select("label", F.size("tokens")).first()) == (1.0, 500_001)

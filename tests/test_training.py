@@ -1,6 +1,7 @@
 """Training runs, checked by held-out quality, optimality conditions and exact round trips."""
 
-from dataclasses import replace
+import random
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barbwatch.errors import MissingClass, NotConverged, OutputExists
 from barbwatch.functions.keywords import DEFAULT_KEYWORDS
-from barbwatch.operators import experiments
+from barbwatch.operators import experiments, ridge
 from barbwatch.operators.classifier import FitSettings, predict
 from barbwatch.operators.sampling import with_split
 from barbwatch.operators.scoring import score
@@ -41,6 +42,10 @@ class FeatureMatrix:
         return np.bincount(self.bucket, self.weight * residuals[self.row], 10_000) / len(residuals)
 
 
+def sigmoid(margins):
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def log_loss(labels, margins) -> float:
     return float(np.mean(np.logaddexp(0, margins) - labels * margins))
 
@@ -166,8 +171,7 @@ def test_saved_model_scoring_covers_every_labelled_record(spark, data_dir):
     expected = run_sql(TRAIN_TEST_SPLIT_SQL, data_dir)
     assert_same_table(scored.select(expected.column_names), expected)
     scored = scored.to_pandas()
-    sigmoid = np.exp(-np.logaddexp(0, -scored.margin))
-    np.testing.assert_allclose(scored.probability, sigmoid, atol=1e-12)
+    np.testing.assert_allclose(scored.probability, sigmoid(scored.margin), atol=1e-12)
     assert held_out_auc(scored, "label") > 0.9
 
 
@@ -191,23 +195,45 @@ def test_exported_weights_reproduce_the_labels(spark, awkward_dir, query):
     assert not np.delete(coefficients, matrix.bucket).any()
 
 
-def test_ridge_fit_is_provably_at_its_minimum(spark, data_dir, caplog):
-    with caplog.at_level("INFO", "barbwatch"):
-        table, matrix = training.ridge_logreg_converged(spark, data_dir), FeatureMatrix(data_dir)
+def assert_ridge_optimum(spark, data_dir: str) -> None:
+    table, matrix = training.ridge_logreg_converged(spark, data_dir), FeatureMatrix(data_dir)
     intercept, coefficients = weights_of(table)
     margins = matrix.margins(intercept, coefficients)
     objective = log_loss(matrix.labels, margins) + 0.005 * coefficients @ coefficients
     assert table.first().objective == pytest.approx(objective, rel=1e-8)
     assert not np.delete(coefficients, matrix.bucket).any()
-    assert "iteration 3: objective" in caplog.text
     # A penalty of 0.01 bounds the distance to the minimum by the squared gradient over 0.02.
-    residuals = 1 / (1 + np.exp(-margins)) - matrix.labels
+    residuals = sigmoid(margins) - matrix.labels
     gradient = matrix.gradient(residuals) + 0.01 * coefficients
     assert gradient @ gradient / 0.02 < 1e-5 * objective and abs(residuals.mean()) < 1e-4
 
 
+def test_ridge_fit_is_provably_at_its_minimum(spark, data_dir, caplog):
+    with caplog.at_level("INFO", "barbwatch"):
+        assert_ridge_optimum(spark, data_dir)
+    assert "iteration 3: objective" in caplog.text
+
+
+@pytest.mark.parametrize("ending", ["idiot", "fine"])
+def test_one_huge_comment_does_not_stall_the_ridge_fit(spark, tmp_path, ending):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("bcdfg", k=5)) for _ in range(400)]
+    bodies = [draw.choices(words[n % 2 * 100 :], k=9) + ["idiot"] * (n % 2) for n in range(600)]
+    bodies.append([*draw.choices(words, [1 / (n + 1) for n in range(400)], k=500_000), ending])
+    rows = [comment(number, " ".join(body)) for number, body in enumerate(bodies)]
+    assert_ridge_optimum(spark, write_tables(tmp_path, raw_comments=rows))
+
+
+def test_gradients_merged_in_lanes_give_the_same_fit(spark, awkward_dir, monkeypatch):
+    records, fit = inputs.labelled(spark, awkward_dir), partial(ridge.fit_ridge, penalty=1.0)
+    direct = experiments.fit_on_all(records, fit)
+    monkeypatch.setattr(ridge, "MERGE_LANES", 2)
+    monkeypatch.setattr(ridge, "sized_for_solver", lambda train, _: train.repartition(3))
+    np.testing.assert_allclose(experiments.fit_on_all(records, fit).effects, direct.effects)
+
+
 def test_running_out_of_iterations_is_an_error(spark, awkward_dir):
-    hurried = replace(FitSettings.converged(0.01), max_iterations=2)
+    hurried = partial(ridge.fit_ridge, penalty=0.01, max_iterations=2)
     with pytest.raises(NotConverged):
         experiments.fit_on_all(inputs.labelled(spark, awkward_dir), hurried)
 
@@ -219,7 +245,7 @@ def test_keyword_odds_zero_the_gradient(spark, data_dir):
     rows = [fitted[term] for term in (*DEFAULT_KEYWORDS, "(intercept)")]
     assert [row.n_records for row in rows] == list(held.sum(axis=0))
     weights = np.log([row.odds_ratio for row in rows])
-    residuals = 1 / (1 + np.exp(-(held @ weights))) - [record.label for record in records]
+    residuals = sigmoid(held @ weights) - [record.label for record in records]
     np.testing.assert_allclose(held.T @ residuals + [*weights[:-1], 0], 0, atol=1e-8)
 
 
@@ -237,7 +263,7 @@ def test_test_rows_have_no_influence(spark, awkward_dir):
         }
     )
     before, after = (
-        rows_of(experiments.holdout_predictions(rows, FitSettings.ridge(0.1)).where(~is_test))
+        rows_of(experiments.holdout_predictions(rows).where(~is_test))
         for rows in (records, tampered)
     )
     assert after == [pytest.approx(row) for row in before]
