@@ -14,14 +14,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan that would keep half of the cores or fewer busy. Large scans stay as is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Share out a scan that would keep half of the cores or fewer busy. Large scans stay as is.
+
+    The splits of a stream cannot be counted, so it needs a batch ``scan`` of its files.
+    """
+    scan = frame if scan is None else scan
+    cores = frame.sparkSession.sparkContext.defaultParallelism
     busy = scan.rdd.getNumPartitions()
     if cores / 2 < busy <= 2 * cores and len(scan.inputFiles()) <= cores / 2:
         # A few files were cut into many splits, but only a split with a row group yields rows.
         busy = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if busy <= cores / 2 else scan
+    return frame.repartition(cores) if busy <= cores / 2 else frame
 
 
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:

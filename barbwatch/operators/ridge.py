@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,10 @@ class _Point(NamedTuple):
 def _sum_losses(
     examples: DataFrame, effects: np.ndarray, intercept: float, in_lanes: bool
 ) -> np.ndarray:
-    """One pass: the weighted log loss's gradient by effects and intercept, then the loss itself."""
+    """One pass: the weighted log loss's gradient by effects and intercept, then the loss itself.
+
+    One vector per task is collected or, if there are more tasks than lanes, one per lane.
+    """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(effects) + 2)
@@ -61,25 +64,28 @@ def _sum_losses(
         yield pa.record_batch({"sums": [sums]})
 
     partial = examples.mapInArrow(sum_partition, "sums array<double>")
-    sums = array_to_vector("sums")
     if in_lanes:
-        few = partial.select(merge_lane(), "sums").groupBy("lane").agg(Summarizer.sum(sums))
-    else:
-        few = partial.select(sums)
-    return np.sum([row[-1].toArray() for row in few.collect()], axis=0)
+        merged = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+        partial = partial.select(merge_lane(), "sums").groupBy("lane").agg(merged)
+    return np.sum([row.sums for row in partial.collect()], axis=0)
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """For vectors this short, waking BLAS threads would take far longer than the product."""
+    return float((left * right).sum())
 
 
 def _direction(gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The L-BFGS direction, from the last steps and the changes of the gradient over them."""
     direction, shares = -gradient, []
     for step, change in reversed(steps):
-        shares.append(step @ direction / (step @ change))
+        shares.append(_dot(step, direction) / _dot(step, change))
         direction = direction - shares[-1] * change
     if steps:
         step, change = steps[-1]
-        direction = direction * (step @ change) / (change @ change)
+        direction = direction * _dot(step, change) / _dot(change, change)
     for (step, change), share in zip(steps, reversed(shares)):
-        direction = direction + step * (share - change @ direction / (step @ change))
+        direction = direction + step * (share - _dot(change, direction) / _dot(step, change))
     return direction
 
 
@@ -87,13 +93,13 @@ def _advance(
     measure: Callable[[np.ndarray], _Point], start: _Point, direction: np.ndarray
 ) -> _Point:
     """A point along the direction at which both the objective and its slope have eased."""
-    slope = start.gradient @ direction
+    slope = _dot(start.gradient, direction)
     too_short, length, too_long = 0.0, 1.0, np.inf
     for _ in range(_MAX_STEP_TRIALS):
         point = measure(start.position + length * direction)
         if point.objective > start.objective + 1e-4 * length * slope:
             too_long = length
-        elif point.gradient @ direction < 0.9 * slope:
+        elif _dot(point.gradient, direction) < 0.9 * slope:
             too_short = length
         else:
             return point
@@ -113,7 +119,7 @@ def _minimize(
         # The penalty curves the objective by at least ``penalty``, which limits what coefficients
         # can still gain; the intercept gains at most its slope for each unit that it is off.
         by_coefficients, by_intercept = point.gradient[:-1], point.gradient[-1]
-        left = by_coefficients @ by_coefficients / (2 * penalty) + abs(by_intercept)
+        left = _dot(by_coefficients, by_coefficients) / (2 * penalty) + abs(by_intercept)
         log.info("iteration %d: objective %.9f, up to %.1e to go", iteration, point.objective, left)
         if left <= tolerance * point.objective:
             return point
@@ -156,7 +162,7 @@ def fit_ridge(
     def measure(position: np.ndarray) -> _Point:
         coefficients = position[:-1]
         sums = _sum_losses(examples, idf * coefficients, position[-1], in_lanes)
-        objective = sums[-1] + penalty / 2 * coefficients @ coefficients
+        objective = sums[-1] + penalty / 2 * _dot(coefficients, coefficients)
         gradient = np.append(idf * sums[:-2] + penalty * coefficients, sums[-2])
         return _Point(position, float(objective), gradient)
 

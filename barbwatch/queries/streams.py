@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barbwatch.operators.layout import spread
 from barbwatch.operators.sampling import held_out_rows, with_split
 from barbwatch.plans.scoring import evaluate_registry
 from barbwatch.queries import inputs
@@ -35,8 +36,9 @@ def stream_score_comments(
     spark: SparkSession, data_dir: str, *, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Score arriving comments, and append the flagged ones to a moderation table."""
-    comments, folder = stream_table(spark, data_dir, "raw_comments"), scratch_path(spark, "flags")
-    registry = ModelRegistry(spark, data_dir)
+    arriving = stream_table(spark, data_dir, "raw_comments")
+    comments = spread(arriving, scan=inputs.comments(spark, data_dir))
+    registry, folder = ModelRegistry(spark, data_dir), scratch_path(spark, "flags")
     scoring.start_scoring(comments, registry, model_name, folder).awaitTermination()
     return scoring.read_flagged(spark, folder).drop("model_name")
 

@@ -101,21 +101,25 @@ class ModelRegistry:
     def load(self, name: str) -> LinearModel:
         """Fetch one model. Buckets that it doesn't list weigh nothing."""
         both = self.models().drop("saved_at").unionByName(self.weights(), allowMissingColumns=True)
-        rows = both.where(F.col("model_name") == name).collect()
-        header = next((row for row in rows if row.bucket is None), None)
-        if header is None:
+        rows = both.where(F.col("model_name") == name).toArrow()
+        headers = rows.filter(rows["bucket"].is_null()).to_pylist()
+        weights = rows.filter(rows["bucket"].is_valid())
+        if not headers:
             raise ModelUnavailable(f"no model named {name!r} has been saved")
-        if len(rows) == 1:
+        if not weights.num_rows:
             raise ModelUnavailable(f"the model {name!r} has no weights")
-        idf, coefficients = np.zeros(NUM_BUCKETS), np.zeros(NUM_BUCKETS)
-        for row in rows:
-            if row is not header:
-                idf[row.bucket], coefficients[row.bucket] = row.idf, row.coefficient
+
+        def per_bucket(column: str) -> np.ndarray:
+            values = np.zeros(NUM_BUCKETS)
+            values[weights["bucket"].to_numpy()] = weights[column].to_numpy()
+            return values
+
         try:
-            metadata = json.loads(header.metadata_json or "{}")
+            metadata = json.loads(headers[0]["metadata_json"] or "{}")
         except json.JSONDecodeError:
             metadata = {}
-        return LinearModel(header.intercept, idf, coefficients, metadata)
+        intercept = headers[0]["intercept"]
+        return LinearModel(intercept, per_bucket("idf"), per_bucket("coefficient"), metadata)
 
     def publish(self, name: str, model: LinearModel) -> None:
         """Add a model under a new name.
