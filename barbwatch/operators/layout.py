@@ -22,9 +22,10 @@ def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     scan = frame if scan is None else scan
     cores = frame.sparkSession.sparkContext.defaultParallelism
     busy = scan.rdd.getNumPartitions()
-    if cores / 2 < busy <= 2 * cores and len(scan.inputFiles()) <= cores / 2:
-        # A few files were cut into many splits, but only a split with a row group yields rows.
-        busy = scan.select(F.spark_partition_id()).distinct().count()
+    if cores / 2 < busy <= 2 * cores and any(f.endswith(".parquet") for f in scan.inputFiles()):
+        # Only a split with a row group yields rows. Counting them reads footers and no text.
+        rows = [count for _, count in scan.groupBy(F.spark_partition_id()).count().collect()]
+        busy = sum(rows) / max(rows, default=1)
     return frame.repartition(cores) if busy <= cores / 2 else frame
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barbwatch.functions import text
 from barbwatch.functions.keywords import DEFAULT_KEYWORDS, has_keyword
-from barbwatch.operators.layout import with_computed
+from barbwatch.operators.layout import spread, with_computed
 from barbwatch.operators.ranking import latest_per_key
 from barbwatch.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, declare
 from barbwatch.sources.versioned import VersionedTable, id_shard
@@ -31,7 +31,7 @@ def merge_dump(
     dumps nor a repeated merge matters. A comment left without a letter keeps its row, with null
     text and label.
     """
-    cleaned = with_computed(dump, "clean_text", text.normalize("body"))
+    cleaned = with_computed(spread(dump), "clean_text", text.normalize("body"))
     cleaned = cleaned.withColumn("clean_text", F.nullif("clean_text", F.lit("")))
     label = has_keyword(text.split_tokens("clean_text"), keywords).cast("double")
     fetches = cleaned.withColumn("label", label).select(*SCHEMA.names)

@@ -12,6 +12,9 @@ from barbwatch.sources.schemas import STANDARD_TABLES
 # The most files that one micro-batch takes, so that a backlog is worked off in bounded steps.
 FILES_PER_BATCH = 1_000
 
+# Text is costly to process and a row group goes to one task, so tables of text get small ones.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a standard table, as one file or as a folder of parts."""

@@ -9,13 +9,15 @@ from pyspark.sql.types import StructType
 
 from barbwatch.sources import filesystem
 from barbwatch.sources.journal import Journal
-from barbwatch.sources.tables import empty_table
+from barbwatch.sources.tables import SMALL_ROW_GROUPS, empty_table
 
 MAX_SHARDS = 1_024
 
 # A shard that has been appended to this often is compacted by the next append.
 _MAX_PIECES = 32
 
+_WRITERS_PER_SHARD = 16
+
 
 def id_shard(id_col: str, ids_per_range: int = 1 << 30) -> Column:
     """Shard by ranges of an id. Ids grow with time, so new rows touch few shards.
@@ -129,9 +131,12 @@ class VersionedTable:
         folder = f"data/{uuid.uuid4().hex}"
         sharded = rows.select(*self._schema.names, self._shard.alias("shard"))
         if regroup:
-            # Rebalancing gives a small shard one file, and splits a large one over many tasks.
-            sharded = sharded.hint("rebalance", "shard")
-        sharded.write.parquet(f"{self.root}/{folder}", partitionBy="shard")
+            # Each shard is salted over a few tasks; rebalancing merges or splits them by size.
+            salt = F.pmod(F.xxhash64(*self._schema.names), F.lit(_WRITERS_PER_SHARD))
+            salted = sharded.withColumn("salt", salt)
+            sharded = salted.hint("rebalance", "shard", "salt").drop("salt")
+        writer = sharded.write.options(**SMALL_ROW_GROUPS)
+        writer.parquet(f"{self.root}/{folder}", partitionBy="shard")
         shards = {k: v for k, v in before.get("shards", {}).items() if k not in replaced}
         for shard, piece in self._written(folder).items():
             shards.setdefault(shard, []).append(piece)
