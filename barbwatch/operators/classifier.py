@@ -22,10 +22,10 @@ _ROWS_PER_TASK = 25_000
 
 @dataclass(frozen=True)
 class FitSettings:
-    """How to fit. The objective is the mean log loss plus ``penalty / 2`` times the sum of the
-    squared coefficients, which are those of standardized features if ``standardize`` is set.
+    """How to fit. The defaults give the standard model: ten iterations without a penalty.
 
-    The defaults are the standard model: ten iterations without a penalty.
+    The objective is the mean log loss plus ``penalty / 2`` times the sum of the squared
+    coefficients, which are those of standardized features if ``standardize`` is set.
     """
 
     max_iterations: int = 10

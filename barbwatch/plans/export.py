@@ -20,7 +20,9 @@ def export_sample(
     require_apart(spark, raw_path, output_path)
     comments = read_checked(spark, raw_path, schemas.KEYED_RAW_TEXT)
     sample = drop_null_text(comments) if limit is None else head_sample(comments, limit)
-    write_csv(sample.select(*schemas.RAW_TEXT.names), output_path)
+    # Sorting gathers a sample that lies scattered over the corpus's splits into a few files.
+    gathered = sample if limit is None else sample.orderBy("record_id")
+    write_csv(gathered.select(*schemas.RAW_TEXT.names), output_path)
     return sample
 
 

@@ -8,8 +8,9 @@ from barbwatch.operators.layout import spread
 from barbwatch.scratch import materialize
 from barbwatch.sources import schemas
 from barbwatch.sources.csv_archive import inspect_raw_files, unpack_raw_files
-from barbwatch.sources.csv_files import read_csv, read_raw_files, write_csv
+from barbwatch.sources.csv_files import read_csv, write_csv
 from barbwatch.sources.csv_format import OK
+from barbwatch.sources.csv_intake import read_raw_files
 from barbwatch.sources.filesystem import require_apart
 from barbwatch.sources.tables import read_checked, replace_table
 

@@ -1,5 +1,6 @@
 """Intermediate results, kept where they outlive the executors that computed them."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barbwatch.errors import BarbwatchError
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/barbwatch/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/barbwatch/{purpose}-{uuid.uuid4().hex}"
+    log.info("working in %s", path)
+    return path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -41,10 +46,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stash(frame: DataFrame) -> DataFrame:
-    """`materialize` as Parquet, for corpus-sized frames whose readers need only part of them."""
-    path = scratch_path(frame.sparkSession, "stash")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """`materialize` as Parquet, for corpus-sized frames whose readers need only part of them.
+
+    The new folder that is made for it, and nothing else, is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "stash")
+    frame.write.parquet(path, mode="errorifexists")
+    made_here = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made_here.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made_here)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barbwatch.functions.text import is_multiline
 from barbwatch.operators.layout import with_computed
-from barbwatch.sources.csv_format import OK, RAW_HEADER, RECORD, Intake, file_status
+from barbwatch.sources.csv_format import OK, RAW_HEADER, RECORD, Intake, file_status, unquote
 
 
 def _raw_status() -> Column:
@@ -21,15 +21,10 @@ def _raw_status() -> Column:
     )
 
 
-def _unquote(record: Column) -> Column:
-    inner = F.replace(record.substr(F.lit(2), F.length(record) - 2), F.lit('""'), F.lit('"'))
-    return F.when(record.startswith('"'), inner).otherwise(record)
-
-
 def _values() -> Column:
     """The non-empty values of a sound file. Every record but the header follows an LF."""
     records = F.regexp_extract_all("content", F.lit(rf"\n({RECORD})"), 1)
-    return F.array_remove(F.transform(records, _unquote), "")
+    return F.array_remove(F.transform(records, unquote), "")
 
 
 def _is_data_file() -> Column:

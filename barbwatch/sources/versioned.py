@@ -119,7 +119,7 @@ class VersionedTable:
 
     def _read(self, shards: Iterable[str]) -> DataFrame:
         pieces = self._pieces()
-        paths = [f"{self.root}/{piece}" for shard in shards for piece in pieces[shard]]
+        paths = [f"{self.root}/{piece}" for shard in shards for piece in pieces.get(shard, [])]
         if not paths:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)

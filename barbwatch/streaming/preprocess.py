@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from barbwatch.operators.labelling import label_comments
 from barbwatch.sources import filesystem, schemas
 from barbwatch.sources.csv_archive import unpack_raw_files
-from barbwatch.sources.csv_files import read_raw_files
 from barbwatch.sources.csv_format import Intake
+from barbwatch.sources.csv_intake import read_raw_files
 from barbwatch.sources.schemas import BIGINT, DOUBLE, STRING, declare
 from barbwatch.sources.tables import file_stream_reader, read_if_present
 from barbwatch.streaming.runtime import start_per_batch, write_batch

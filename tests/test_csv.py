@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barbwatch.errors import OutputExists, SchemaMismatch
 from barbwatch.plans import cleaned_folders, export, preprocess
-from barbwatch.sources import csv_archive, csv_files, schemas
+from barbwatch.sources import csv_archive, csv_files, csv_intake, schemas
 from tests.comparison import rows_of
 from tests.made_up import AWKWARD_TEXTS, comment, csv_text, frame, write_rows
 
@@ -66,14 +66,14 @@ def test_archive_reader_agrees_with_a_reader_by_hand(spark):
     assert rows_of(intake.rejected, "file_id", "status") == rejected
 
 
-@pytest.mark.parametrize(("count", "split_bytes"), [(150, 1 << 20), (25, 24)])
+@pytest.mark.parametrize(("count", "split_bytes"), [(150, 1 << 20), (25, 24), (20, 5)])
 def test_folder_reader_agrees_with_a_reader_by_hand(spark, configure, tmp_path, count, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     contents = random_files(count)
     for number, content in enumerate(contents):
         (tmp_path / f"odd [name] 100% +{number}").write_bytes(content.encode())
     values, rejected = expected_intake(contents)
-    intake = csv_files.read_raw_files(spark, str(tmp_path))
+    intake = csv_intake.read_raw_files(spark, str(tmp_path))
     assert rows_of(intake.values, "body") == values
     named = rows_of(intake.rejected, "file_name", "status")
     assert sorted((int(name.rpartition("+")[2]), status) for name, status in named) == rejected
@@ -98,7 +98,7 @@ def test_a_huge_value_is_read_whole(spark, tmp_path):
     value = 'a "quote",\n' * 200_000
     (tmp_path / "big.csv").write_text(csv_text("body", [value]))
     packed = frame(spark, [(1, "big.csv", csv_text("body", [value]))], schemas.SAMPLE_FILES)
-    assert rows_of(csv_files.read_raw_files(spark, str(tmp_path)).values, "body") == [(value,)]
+    assert rows_of(csv_intake.read_raw_files(spark, str(tmp_path)).values, "body") == [(value,)]
     assert rows_of(csv_archive.unpack_raw_files(packed).values, "body") == [(value,)]
 
 
