@@ -75,13 +75,21 @@ def with_split(
 ) -> DataFrame:
     """Add ``split``, 'train' or 'test', drawn from the key alone.
 
-    Separate runs, and tasks retried after a lost executor, therefore agree on it. A table
-    without ids can be split by its text column, which also keeps copies on one side.
+    Separate runs, and tasks retried after a lost executor, therefore agree on it. With the text as
+    the key, copies of a text stay on one side.
     """
     in_train = F.pmod(_draw(key_col, seed), F.lit(_LOTS)) < round((1 - test_share) * _LOTS)
     return frame.withColumn("split", F.when(in_train, TRAIN).otherwise(TEST))
 
 
+def with_random_split(
+    frame: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """`with_split` for a stored table without ids. It repeats only under the same file splits."""
+    train, test = frame.randomSplit([1 - test_share, test_share], seed)
+    return train.withColumn("split", F.lit(TRAIN)).union(test.withColumn("split", F.lit(TEST)))
+
+
 def train_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == TRAIN)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barbwatch.functions.keywords import has_keyword
-from barbwatch.functions.text import is_multiline, split_tokens
+from barbwatch.functions.text import is_multiline, split_tokens, trim
 from barbwatch.sources import csv_archive, csv_files, schemas
 from barbwatch.sources.tables import read_checked
 
@@ -28,8 +28,10 @@ def label_folders(spark: SparkSession, path: str, archived: bool = False) -> Dat
         texts = csv_archive.unpack_cleaned_files(read_checked(spark, path, schemas.CLEANED_FILES))
     else:
         texts = csv_files.with_origin(csv_files.read_csv(spark, path, schemas.CLEANED_TEXT))
+    # As in the feature job, outer white space is trimmed and blank values don't count.
+    trimmed = texts.withColumn("clean_text", F.nullif(trim("clean_text"), F.lit("")))
     return (
-        texts.withColumn("is_toxic", has_keyword(split_tokens("clean_text")))
+        trimmed.withColumn("is_toxic", has_keyword(split_tokens("clean_text")))
         .groupBy("folder")
         .agg(
             F.count("clean_text").alias("total"),

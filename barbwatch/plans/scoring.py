@@ -24,6 +24,8 @@ def publish_saved_model(
 ) -> None:
     """Add a model that training saved to a registry, where the scoring jobs find it by name."""
     saved = load_model(spark, model_path)
+    if len(saved.stages) == 1:
+        raise BarbwatchError(f"{model_path} holds no IDF weights, so it cannot score text")
     model = LinearModel.from_mllib(saved)
     if saved.stages[0].getStatement() != Featurizer(model.idf).tokenizer_sql():
         raise BarbwatchError(f"{model_path} doesn't use the default tokens, as registry models do")

@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 from barbwatch.operators import roc
 from barbwatch.operators.classifier import STANDARD_FIT, FitSettings, fit_classifier, predict
 from barbwatch.operators.metrics import CELLS, REPORT_METRICS, with_report_metrics
-from barbwatch.operators.sampling import held_out_rows, split_sizes, train_rows, with_split
+from barbwatch.operators.sampling import (
+    held_out_rows,
+    split_sizes,
+    train_rows,
+    with_random_split,
+    with_split,
+)
 from barbwatch.sources.feature_store import read_features, read_featurizer
 from barbwatch.sources.model_store import load_model, require_free, save_model
 
 log = logging.getLogger(__name__)
 
 
+def _read_split(spark: SparkSession, feature_path: str) -> DataFrame:
+    features = read_features(spark, feature_path)
+    return with_split(features) if "record_id" in features.columns else with_random_split(features)
+
+
 def _held_out_quality(classifier: Transformer, split: DataFrame) -> DataFrame:
     return roc.evaluate(predict(classifier, held_out_rows(split)), score_col="margin")
 
@@ -30,12 +41,13 @@ def fit_and_save(
     """Fit on the train split and save a model that goes all the way from raw text to a score.
 
     Nothing is saved if the train split lacks a label, or if the path is taken and ``replace``
-    is off.
+    is off. A table from another tool, without ids or IDF weights, gives the classifier alone.
     """
     require_free(spark, model_path, replace)
-    split = with_split(read_features(spark, feature_path))
-    featurizer = read_featurizer(spark, feature_path)
-    model = featurizer.as_mllib(fit_classifier(train_rows(split), settings))
+    split = _read_split(spark, feature_path)
+    is_ours = "record_id" in split.columns
+    preparation = read_featurizer(spark, feature_path).as_mllib().stages if is_ours else []
+    model = PipelineModel([*preparation, fit_classifier(train_rows(split), settings)])
     save_model(spark, model, model_path, replace)
     return model
 
@@ -49,7 +61,7 @@ def train(
 ) -> DataFrame:
     """`fit_and_save`, returning one row with the split sizes, iterations and held-out AUC."""
     classifier = fit_and_save(spark, feature_path, model_path, replace, settings).stages[-1]
-    split = with_split(read_features(spark, feature_path))
+    split = _read_split(spark, feature_path)
     sizes = split_sizes(split).first().asDict()
     log.info("saved a model at %s: %s", model_path, sizes)
     return _held_out_quality(classifier, split).select(
@@ -65,7 +77,7 @@ def evaluate(spark: SparkSession, feature_path: str, model_path: str | None = No
     The split follows from the record ids, so it is the one that training held out. The model at
     ``model_path`` must come from this feature table; without one, a standard model is fitted.
     """
-    split = with_split(read_features(spark, feature_path))
+    split = _read_split(spark, feature_path)
     if model_path is None:
         classifier = fit_classifier(train_rows(split))
     else:

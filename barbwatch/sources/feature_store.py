@@ -4,10 +4,12 @@ from dataclasses import asdict
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from barbwatch.errors import SchemaMismatch
 from barbwatch.operators.tfidf import Featurizer
 from barbwatch.sources import filesystem, schemas
-from barbwatch.sources.tables import read_checked, replace_table
+from barbwatch.sources.tables import replace_table, require_schema
 
 
 def _featurizer_path(table_path: str) -> str:
@@ -23,11 +25,18 @@ def write_features(features: DataFrame, featurizer: Featurizer, path: str) -> No
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The feature table, vectors included, checked against its schema."""
-    return read_checked(spark, path, schemas.FEATURES)
+    """The feature table, vectors included, checked against its schema.
+
+    A table that another tool wrote may lack ``record_id``.
+    """
+    table = spark.read.parquet(path)
+    fields = [f for f in schemas.FEATURES if f.name != "record_id" or f.name in table.columns]
+    return require_schema(table, StructType(fields), path)
 
 
 def read_featurizer(spark: SparkSession, path: str) -> Featurizer:
-    """What turns new raw text into features like those of the table."""
+    """What turns new raw text into features like those of a table from `write_features`."""
+    if not filesystem.exists(spark, _featurizer_path(path)):
+        raise SchemaMismatch(f"{path} lacks its IDF weights; did the feature job finish?")
     content = filesystem.read_json(spark, _featurizer_path(path))
     return Featurizer(**{**content, "idf": np.array(content["idf"])})

@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,11 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, replace: bo
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load what `save_model` wrote."""
+    """Load what `save_model` wrote, or a lone MLlib classifier as a model of one stage."""
     if not filesystem.exists(spark, path):
         raise ModelUnavailable(f"there is no saved model at {path}")
+    if not filesystem.exists(spark, f"{path}/stages"):
+        return PipelineModel([LogisticRegressionModel.read().session(spark).load(path)])
     return PipelineModel.read().session(spark).load(path)
 
 

@@ -1,5 +1,7 @@
 """The command line, from dumps to scores."""
 
+import re
+
 import pytest
 
 from barbwatch.cli import main
@@ -19,11 +21,13 @@ def test_stage_by_stage(spark, run, small_dir, tmp_path):
     assert "n_null_bodies" in run("ingest", raw, f"{small_dir}/raw_comments.parquet")
     run("sample", raw, sample, "--limit", 900)
     run("preprocess", sample, cleaned)
-    assert "non_toxic=" in run("features", cleaned, features)
+    balance = re.findall(r"=(\d+)", run("features", cleaned, features))[:3]
+    assert re.findall(r" *(\d+)\|", run("label-folders", cleaned))[-4:-1] == balance
     assert "n_train" in run("train", features, model)
     assert "exists" in run("train", features, model, status=1)
     assert "weighted_f1" in run("evaluate", features, "--model", model)
     run("publish", model, registry, "first")
+    assert "first" in run("models", registry)
     assert "no model named" in run("score", registry, "second", raw, scores, status=1)
     run("score", registry, "first", raw, scores)
     total = spark.read.parquet(str(scores)).count()

@@ -7,9 +7,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from barbwatch.errors import MissingClass, NotConverged, OutputExists
+from barbwatch.errors import BarbwatchError, MissingClass, NotConverged, OutputExists
 from barbwatch.functions.keywords import DEFAULT_KEYWORDS
 from barbwatch.operators import experiments, ridge
 from barbwatch.operators.classifier import FitSettings, predict
@@ -140,6 +142,24 @@ def test_fresh_loaded_and_published_score_alike(spark, awkward_dir, feature_path
     assert PipelineModel.load(model_path).stages[-1].getMaxIter() == 2
 
 
+def test_tables_and_models_of_plain_mllib_jobs_give_mllib_results(spark, feature_path, tmp_path):
+    table, lone = str(tmp_path / "table"), str(tmp_path / "lone")
+    noisy = (F.col("label") + (F.col("record_id") % 5 == 0).cast("double")) % 2
+    without_ids = spark.read.parquet(feature_path).withColumn("label", noisy).drop("record_id")
+    without_ids.write.parquet(table)
+    train, test = spark.read.parquet(table).randomSplit([0.8, 0.2], 42)
+    classifier = LogisticRegression(maxIter=10).fit(train)
+    classifier.save(lone)
+    auc = BinaryClassificationEvaluator(numBins=0).evaluate(classifier.transform(test))
+
+    run = jobs.train(spark, table, str(tmp_path / "model")).first()
+    report = jobs.evaluate(spark, table, lone).first()
+    assert (run.n_train, run.n_test, report.n_test) == (train.count(), test.count(), test.count())
+    assert (run.auc, report.auc) == pytest.approx((auc, auc)) and auc < 1
+    with pytest.raises(BarbwatchError, match="no IDF weights"):
+        publish_saved_model(spark, lone, str(tmp_path), "lone")
+
+
 def test_one_class_saves_nothing(spark, calm_dir, tmp_path):
     featurize_comments(inputs.comments(spark, calm_dir), f"{tmp_path}/features")
     with pytest.raises(MissingClass, match="0 toxic"):
