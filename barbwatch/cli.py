@@ -27,6 +27,7 @@ from barbwatch.plans import (
     latest_comments,
     preprocess,
     relabel,
+    release,
     scoring,
     training,
 )
@@ -103,6 +104,12 @@ def _export(spark: SparkSession, args: Args):
     export.export_corpus(spark, args.raw, args.output)
 
 
+@_command("validate", "archive", "rejected")
+def _validate(spark: SparkSession, args: Args):
+    """Check a Parquet table of raw CSV files, and set the bad ones aside."""
+    return preprocess.validate_archive(spark, args.archive, args.rejected).groupBy("status").count()
+
+
 @_command("preprocess", "input", "output", "--row-cap", "--archived")
 def _preprocess(spark: SparkSession, args: Args):
     """Turn raw CSV files into cleaned text, and name the files that were set aside."""
@@ -142,6 +149,18 @@ def _evaluate(spark: SparkSession, args: Args):
     return training.evaluate(spark, args.features, args.model)
 
 
+@_command("tune", "raw", "reviews", "model", "--replace")
+def _tune(spark: SparkSession, args: Args):
+    """Choose the penalty of a model of moderators' verdicts, and save the best model."""
+    return release.tune_verdict_model(spark, args.raw, args.reviews, args.model, args.replace)
+
+
+@_command("release", "raw", "registry", "name")
+def _release(spark: SparkSession, args: Args):
+    """Fit the standard model on the whole raw table and add it to a registry."""
+    release.release_keyword_model(spark, args.raw, args.registry, args.name)
+
+
 @_command("publish", "model", "registry", "name")
 def _publish(spark: SparkSession, args: Args):
     """Add a saved model to a registry under a name."""

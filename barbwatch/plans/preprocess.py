@@ -33,8 +33,8 @@ def validate_archive(spark: SparkSession, archive_path: str, rejected_output: st
     require_apart(spark, archive_path, rejected_output)
     report = materialize(inspect_raw_files(read_checked(spark, archive_path, schemas.SAMPLE_FILES)))
     rejected = report.where(F.col("status") != OK).select(*schemas.REJECTED_FILES.names)
-    replace_table(rejected, rejected_output)
-    return report
+    replace_table(rejected.hint("rebalance"), rejected_output)
+    return report.drop("content")
 
 
 def preprocess(

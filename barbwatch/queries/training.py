@@ -14,11 +14,12 @@ from barbwatch.operators.labelling import with_label
 from barbwatch.operators.layout import spread
 from barbwatch.operators.ridge import fit_ridge
 from barbwatch.operators.sampling import held_out_rows, train_rows, with_split
-from barbwatch.plans import end_to_end, training
+from barbwatch.plans import end_to_end, release, training
 from barbwatch.queries import inputs
 from barbwatch.scratch import scratch_path
 from barbwatch.sources.feature_store import read_features
-from barbwatch.sources.model_store import ModelRegistry, load_model, save_model
+from barbwatch.sources.model_store import load_model
+from barbwatch.sources.tables import table_path
 
 _SCORES = ("split", "probability", "prediction")
 
@@ -73,9 +74,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier on the whole corpus, publish it for release, and list its weights."""
-    model = experiments.fit_on_all(inputs.labelled(spark, data_dir))
-    ModelRegistry(spark, scratch_path(spark, "registry")).publish("release", model)
-    return model.weight_table(spark)
+    registry = scratch_path(spark, "registry")
+    return release.release_keyword_model(spark, inputs.comments_path(data_dir), registry, "release")
 
 
 def ridge_logreg_converged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +126,8 @@ def next_dump_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the L2 penalty by three-fold cross-validation on verdicts, and save the winner."""
-    report, winner = experiments.tune_penalty(inputs.reviewed(spark, data_dir))
-    save_model(spark, winner, scratch_path(spark, "model"))
-    return report
+    tables = inputs.comments_path(data_dir), table_path(data_dir, "reviews")
+    return release.tune_verdict_model(spark, *tables, scratch_path(spark, "model"))
 
 
 def keyword_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:

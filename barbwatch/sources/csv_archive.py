@@ -33,7 +33,7 @@ def _is_data_file() -> Column:
 
 
 def inspect_raw_files(files: DataFrame) -> DataFrame:
-    """Per raw file its ``status`` and, if that is 'ok', counts of its values and characters."""
+    """Each raw file's ``status``, with counts if that is 'ok', and else with its ``content``."""
     checked = with_computed(files, "status", _raw_status())
     parsed = with_computed(checked, "values", F.when(F.col("status") == OK, _values()))
     return parsed.select(
@@ -43,15 +43,16 @@ def inspect_raw_files(files: DataFrame) -> DataFrame:
         F.array_size("values").cast("long").alias("n_values"),
         F.array_size(F.filter("values", is_multiline)).cast("long").alias("n_multiline"),
         F.length(F.array_join("values", "")).cast("long").alias("n_chars"),
+        F.when(F.col("status") != OK, F.col("content")).alias("content"),
     )
 
 
 def unpack_raw_files(files: DataFrame) -> Intake:
-    """The values of the sound raw files, and the names of the others."""
+    """The values of the sound raw files, and the other files."""
     checked, sound = with_computed(files, "status", _raw_status()), F.col("status") == OK
     return Intake(
         values=checked.where(sound).select("file_id", F.explode(_values()).alias("body")),
-        rejected=checked.where(~sound).select("file_id", "file_name", "status"),
+        rejected=checked.where(~sound).select("file_id", "file_name", "status", "content"),
     )
 
 

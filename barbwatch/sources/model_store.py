@@ -124,6 +124,11 @@ class ModelRegistry:
         intercept = headers[0]["intercept"]
         return LinearModel(intercept, per_bucket("idf"), per_bucket("coefficient"), metadata)
 
+    def require_unused(self, name: str) -> None:
+        """Fail if the name is taken: a published model never changes."""
+        if not self.models().where(F.col("model_name") == name).isEmpty():
+            raise OutputExists(f"a model named {name!r} has been published already")
+
     def publish(self, name: str, model: LinearModel) -> None:
         """Add a model under a new name.
 
@@ -132,8 +137,11 @@ class ModelRegistry:
         """
         if model.num_buckets != NUM_BUCKETS:
             raise BarbwatchError(f"the registry holds models of {NUM_BUCKETS} buckets only")
-        if not self.models().where(F.col("model_name") == name).isEmpty():
-            raise OutputExists(f"a model named {name!r} has been published already")
+        for path in (self._weights_path, self._models_path):
+            entries = filesystem.list_names(self._spark, path)
+            if not all(entry.startswith(("model_name=", "_", ".")) for entry in entries):
+                raise OutputExists(f"{path} is not partitioned by model, so it can only be read")
+        self.require_unused(name)
         weights = model.weight_table(self._spark).where(F.col("bucket") != RECORD_BUCKET)
         header = self._spark.range(1).select(
             F.current_timestamp().alias("saved_at"),

@@ -70,7 +70,7 @@ RAW_TEXT = declare(body=STRING)
 KEYED_RAW_TEXT = declare(record_id=BIGINT, body=STRING)
 CLEANED_TEXT = declare(clean_text=STRING)
 KEYED_CLEANED_TEXT = declare(record_id=BIGINT, clean_text=STRING)
-REJECTED_FILES = declare(file_id=BIGINT, file_name=STRING, status=STRING)
+REJECTED_FILES = declare(file_id=BIGINT, file_name=STRING, status=STRING, content=STRING)
 LABELLED_TEXT = declare(record_id=BIGINT, clean_text=STRING, label=DOUBLE)
 FEATURES = declare(record_id=BIGINT, clean_text=STRING, label=DOUBLE, features=VectorUDT())
 SCORES = declare(record_id=BIGINT, margin=DOUBLE, probability=DOUBLE, prediction=DOUBLE)

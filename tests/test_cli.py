@@ -34,6 +34,15 @@ def test_stage_by_stage(spark, run, small_dir, tmp_path):
     assert f" {total}|" in run("query", "label_counts", small_dir)
 
 
+def test_a_released_model_scores_a_stream(spark, run, small_dir, tmp_path):
+    comments, registry = f"{small_dir}/raw_comments.parquet", tmp_path / "registry"
+    run("release", comments, registry, "v1")
+    assert "published already" in run("release", comments, registry, "v1", status=1)
+    run("stream-score", registry, "v", comments, tmp_path / "live", "--newest")
+    assert spark.read.parquet(str(tmp_path / "live" / "flagged")).first().model_name == "v1"
+    assert "exists" in run("tune", comments, f"{small_dir}/reviews.parquet", registry, status=1)
+
+
 def test_maintenance_commands(run, small_dir, tmp_path):
     comments, lexicons = f"{small_dir}/raw_comments.parquet", f"{small_dir}/lexicons.parquet"
     run("merge", tmp_path / "latest", comments)
@@ -50,6 +59,7 @@ def test_maintenance_commands(run, small_dir, tmp_path):
         ("stream-flareups", ["raw_comments"], "flareups"),
         ("stream-reviews", ["raw_comments", "reviews"], "pairs"),
         ("stream-metrics", ["prediction_log"], "daily"),
+        ("validate", ["sample_files"], "_SUCCESS"),
         ("export", ["raw_comments"], "_SUCCESS"),
         ("clean", ["raw_comments"], "_SUCCESS"),
     ],

@@ -127,6 +127,7 @@ def test_validation_sets_bad_files_aside(spark, awkward_dir, tmp_path):
     aside = rows_of(spark.read.parquet(str(tmp_path)), "file_id", "status")
     assert aside == rows_of(report.where("status <> 'ok'"), "file_id", "status")
     assert {status for _, status in aside} == {"unreadable", "bad_header", "malformed"}
+    assert ("<html>Busy</html>\n",) in rows_of(spark.read.parquet(str(tmp_path)), "content")
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])

@@ -191,6 +191,13 @@ def test_registry_round_trip(spark, tmp_path):
         registry.publish("007", model)
 
 
+def test_a_registry_of_plain_tables_is_not_written_to(spark, awkward_dir):
+    files = files_under(awkward_dir)
+    with pytest.raises(OutputExists, match="only be read"):
+        ModelRegistry(spark, awkward_dir).publish("new", LinearModel.untrained())
+    assert files_under(awkward_dir) == files
+
+
 def test_inventory_survives_broken_metadata(spark, awkward_dir):
     inventory = ModelRegistry(spark, awkward_dir).inventory()
     assert rows_of(inventory, "model_name", "n_weights", "max_iterations", "penalty") == [
