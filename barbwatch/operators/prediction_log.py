@@ -37,7 +37,10 @@ def valid_predictions(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def error_rates_by(predictions: DataFrame, comments: DataFrame, column: str) -> DataFrame:
-    """Error rates and AUC per run and value of a comment column; null for unknown records."""
+    """Error rates and AUC per run and value of a comment column; null for unknown records.
+
+    Each record is on the right side once, so adaptive execution can split a hot or null id.
+    """
     located = predictions.join(comments.select("record_id", column), "record_id", "left")
     return roc.evaluate(located, ["run_name", column]).select(
         "run_name",

@@ -11,7 +11,7 @@ from barbwatch.plans.features import build_features
 from barbwatch.plans.preprocess import clean_raw_table
 from barbwatch.queries import inputs
 from barbwatch.queries import sql_parts as sql
-from barbwatch.scratch import scratch_path
+from barbwatch.scratch import scratch_path, stash
 from barbwatch.sources.feature_store import read_features, read_featurizer
 
 
@@ -154,4 +154,5 @@ def stopword_free_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build hashed TF-IDF features from the words that are not stop words."""
     words = with_content_words(inputs.tokenized(spark, data_dir))
     counted = tfidf.with_term_counts(words, "content_words")
+    counted = stash(counted.select("record_id", "term_counts"))
     return tfidf.tfidf_rows(counted, fitted_on=counted)

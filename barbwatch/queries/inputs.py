@@ -14,7 +14,7 @@ from barbwatch.operators.layout import spread
 from barbwatch.plans.features import featurize_comments
 from barbwatch.plans.ingest import land_dumps
 from barbwatch.scratch import scratch_path
-from barbwatch.sources.tables import empty_table, read_table, table_path
+from barbwatch.sources.tables import empty_table, read_table, stream_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,11 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
+def spread_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream, shared out over the cores if its files have too few splits."""
+    return spread(stream_table(spark, data_dir, name), scan=read_table(spark, data_dir, name))
+
+
 def tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that have a letter, with cleaned text and tokens."""
     return cleaning.tokenize(spread(comments(spark, data_dir)))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barbwatch.operators.layout import spread
 from barbwatch.operators.sampling import held_out_rows, with_split
 from barbwatch.plans.scoring import evaluate_registry
 from barbwatch.queries import inputs
@@ -20,7 +19,8 @@ SELECT file_id, clean_text, label FROM labelled"""
 
 def stream_preprocess_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and label raw CSV files as they arrive, setting the bad ones aside."""
-    files, folder = stream_table(spark, data_dir, "sample_files"), scratch_path(spark, "intake")
+    files = inputs.spread_stream(spark, data_dir, "sample_files")
+    folder = scratch_path(spark, "intake")
     preprocess.start_from_archive(files, folder).awaitTermination()
     return preprocess.read_labelled(spark, folder)
 
@@ -36,8 +36,7 @@ def stream_score_comments(
     spark: SparkSession, data_dir: str, *, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Score arriving comments, and append the flagged ones to a moderation table."""
-    arriving = stream_table(spark, data_dir, "raw_comments")
-    comments = spread(arriving, scan=inputs.comments(spark, data_dir))
+    comments = inputs.spread_stream(spark, data_dir, "raw_comments")
     registry, folder = ModelRegistry(spark, data_dir), scratch_path(spark, "flags")
     scoring.start_scoring(comments, registry, model_name, folder).awaitTermination()
     return scoring.read_flagged(spark, folder).drop("model_name")

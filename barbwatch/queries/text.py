@@ -25,6 +25,10 @@ def _token_listing(frame: DataFrame, tokens_col: str) -> DataFrame:
     return frame.select("record_id", F.size(tokens_col).alias("n_tokens"), joined.alias("tokens"))
 
 
+def _words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.with_words(cleaning.clean_comments(spread(inputs.comments(spark, data_dir))))
+
+
 PROJECT_COLUMNS_SQL = "SELECT record_id, body, length(body)::INT AS n_chars FROM raw_comments"
 
 
@@ -129,7 +133,7 @@ TOKENIZE_WHITESPACE_SQL = _token_listing_sql(sql.white_space_words("clean_text")
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split cleaned text at every white-space character, dropping only trailing empty words."""
-    return _token_listing(cleaning.with_words(clean_comments(spark, data_dir)), "words")
+    return _token_listing(_words(spark, data_dir), "words")
 
 
 REMOVE_STOPWORDS_SQL = _token_listing_sql(
@@ -139,5 +143,5 @@ REMOVE_STOPWORDS_SQL = _token_listing_sql(
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the English stop words from each record's words."""
-    words = cleaning.with_words(clean_comments(spark, data_dir))
+    words = _words(spark, data_dir)
     return _token_listing(cleaning.remove_stop_words(words, "words", "filtered"), "filtered")
