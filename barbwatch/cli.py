@@ -58,6 +58,7 @@ _ARGUMENTS = {
     "--model": {"help": "a saved model; without one, a model is fitted"},
     "--output": {"help": "write the result there as Parquet"},
     "--newest": {"action": "store_true", "help": "follow the newest model with that name prefix"},
+    "--forget-after": {"help": "bound the state by ignoring rows this late, such as '90 days'"},
     "--interval": {"help": "keep running, with this trigger interval, such as '1 minute'"},
 }
 
@@ -225,10 +226,11 @@ def _stream_score(spark: SparkSession, args: Args):
     return start(_comment_stream(spark, args), registry, args.name, args.folder, args.interval)
 
 
-@_command("stream-hourly", "comments", "folder", "--interval")
+@_command("stream-hourly", "comments", "folder", "--interval", "--forget-after")
 def _stream_hourly(spark: SparkSession, args: Args):
     """Keep hourly counts of comments and toxic comments per community."""
-    return counters.start_hourly_toxicity(_comment_stream(spark, args), args.folder, args.interval)
+    comments = _comment_stream(spark, args)
+    return counters.start_hourly_toxicity(comments, args.folder, args.interval, args.forget_after)
 
 
 @_command("stream-flareups", "comments", "folder", "--interval")
@@ -244,11 +246,11 @@ def _stream_reviews(spark: SparkSession, args: Args):
     return review_join.start_review_join(*streams, args.folder, args.interval)
 
 
-@_command("stream-metrics", "log", "folder", "--interval")
+@_command("stream-metrics", "log", "folder", "--interval", "--forget-after")
 def _stream_metrics(spark: SparkSession, args: Args):
     """Keep daily metrics of each classifier in a prediction log."""
     log = stream_parquet(spark, args.log, schemas.PREDICTION_LOG)
-    return counters.start_daily_metrics(log, args.folder, args.interval)
+    return counters.start_daily_metrics(log, args.folder, args.interval, args.forget_after)
 
 
 @_command("stream-refresh", "registry", "comments", "reviews", "folder", "--interval")

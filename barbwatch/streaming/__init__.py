@@ -4,6 +4,6 @@ Each ``start_*`` function takes streams and one folder, which receives the job's
 tables. With an ``interval`` the job keeps running; without one it works off what has arrived and
 stops. Started again on the same folder, it resumes with nothing lost or counted twice.
 
-Dumps deliver records weeks late and every one must count, so no job sets a watermark. What they
-have to remember is narrow, and is kept in RocksDB or in Parquet rather than on the heap.
+Dumps deliver records weeks late and every one must count, so no job sets a watermark unless it is
+asked to. What they have to remember is kept in RocksDB or in Parquet rather than on the heap.
 """

@@ -2,6 +2,9 @@
 
 Spark's state store remembers what has been seen and the running counts. Each micro-batch emits
 only the counts that changed, and these are upserted into a table that is sharded by date.
+
+A job that is given ``forget_after``, such as '90 days', ignores rows that come later than that, and
+in exchange its state stops growing.
 """
 
 from collections.abc import Sequence
@@ -13,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from barbwatch.functions.numeric import ratio
 from barbwatch.functions.utc import utc_date, utc_hour
 from barbwatch.operators.labelling import label_comments
-from barbwatch.operators.metrics import CELLS, ClassCounts, accuracy, confusion_matrix
+from barbwatch.operators.metrics import CELLS, ClassCounts, accuracy, confusion_cells
 from barbwatch.operators.prediction_log import valid_deliveries
+from barbwatch.scratch import materialize
 from barbwatch.sources.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, declare
 from barbwatch.sources.versioned import VersionedTable, date_shard
-from barbwatch.streaming.runtime import drop_repeats, start_per_batch
+from barbwatch.streaming.runtime import drop_repeats, start
 
 HOURLY_SCHEMA = declare(
     community=STRING, hour_start=TIMESTAMP, n_comments=BIGINT, n_toxic=BIGINT, toxic_rate=DOUBLE
@@ -34,9 +38,13 @@ DAILY_SCHEMA = declare(
 def _start_upserts(
     counts: DataFrame, table: VersionedTable, keys: Sequence[str], folder: str, interval: str | None
 ) -> StreamingQuery:
-    # A replayed batch is written again rather than skipped: it holds the same totals, and the
-    # state store only commits a batch that has been read.
-    return start_per_batch(counts, lambda changed, _: table.upsert(changed, keys), folder, interval)
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        # Reading the batch commits the state, so it is read exactly once, also in a replay. A cache
+        # would not do: Spark misses it where an aggregated batch occurs twice in one plan.
+        table.upsert(materialize(changed), keys, batch_id)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
+    return start(counts.sparkSession, writer, folder, interval)
 
 
 def hourly_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -46,7 +54,7 @@ def hourly_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def start_hourly_toxicity(
-    comments: DataFrame, folder: str, interval: str | None = None
+    comments: DataFrame, folder: str, interval: str | None = None, forget_after: str | None = None
 ) -> StreamingQuery:
     """Keep `hourly_table` up to date from a stream of raw comments."""
     # Every record shows that its comment exists; a toxic one also shows that it was toxic.
@@ -59,7 +67,7 @@ def start_hourly_toxicity(
     )
     keys = ["community", "hour_start"]
     counts = (
-        drop_repeats(facts)
+        drop_repeats(facts, "hour_start", forget_after)
         .groupBy(*keys)
         .agg(
             F.count_if(~F.col("was_toxic")).alias("n_comments"),
@@ -76,17 +84,24 @@ def daily_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/daily", DAILY_SCHEMA, date_shard(F.col("scored_date")))
 
 
-def start_daily_metrics(log: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_daily_metrics(
+    log: DataFrame, folder: str, interval: str | None = None, forget_after: str | None = None
+) -> StreamingQuery:
     """Keep `daily_table` up to date from a stream of logged predictions."""
     outcomes = valid_deliveries(log).select(
         "prediction_id",
         "run_name",
-        utc_date("scored_at").alias("scored_date"),
+        "scored_at",
         F.col("label").cast("boolean"),
         F.col("prediction").cast("boolean"),
     )
-    keys = ["run_name", "scored_date"]
-    metrics = confusion_matrix(drop_repeats(outcomes), keys).withColumns(
-        {"accuracy": accuracy(), "toxic_f1": ClassCounts.of(1).f1()}
+    metrics = (
+        drop_repeats(outcomes, "scored_at", forget_after)
+        .groupBy("run_name", F.window("scored_at", "1 day"))
+        .agg(*confusion_cells())
+        .withColumn("scored_date", utc_date("window.start"))
+        .withColumns({"accuracy": accuracy(), "toxic_f1": ClassCounts.of(1).f1()})
+        .drop("window")
     )
+    keys = ["run_name", "scored_date"]
     return _start_upserts(metrics, daily_table(log.sparkSession, folder), keys, folder, interval)

@@ -42,13 +42,13 @@ def start_per_batch(
     folder: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Start a job that hands each micro-batch of new or changed rows, cached, to ``handle``."""
+    """Start a job that hands each micro-batch of a stateless stream, cached, to ``handle``."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             handle(batch, batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_cached)
+    writer = stream.writeStream.foreachBatch(handle_cached)
     return start(stream.sparkSession, writer, folder, interval)
 
 
@@ -57,9 +57,12 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
 
 
-def drop_repeats(stream: DataFrame) -> DataFrame:
+def drop_repeats(stream: DataFrame, time_col: str, forget_after: str | None = None) -> DataFrame:
     """Pass each distinct row once, however far apart its copies arrive.
 
+    With ``forget_after``, rows whose time lies that far behind the newest are ignored instead,
+    and their state is released.
+
     Spark sends all copies of a row to the task that holds its state, without combining them
     first. They are therefore thinned within each Arrow batch before that shuffle.
     """
@@ -70,4 +73,7 @@ def drop_repeats(stream: DataFrame) -> DataFrame:
             distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
             yield from distinct.cast(rows.schema).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if forget_after:
+        thinned = thinned.withWatermark(time_col, forget_after)
+    return thinned.dropDuplicates()

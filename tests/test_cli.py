@@ -5,6 +5,9 @@ import re
 import pytest
 
 from barbwatch.cli import main
+from barbwatch.queries.streams import STREAM_DAILY_METRICS_SQL
+from barbwatch.streaming.counters import daily_table
+from tests.comparison import assert_same_table, run_sql
 
 
 @pytest.fixture
@@ -52,13 +55,19 @@ def test_maintenance_commands(run, small_dir, tmp_path):
     assert "new_label" in run("relabel", tmp_path / "corpus", lexicons, "insults_only")
 
 
+def test_metrics_with_bounded_state(spark, run, small_dir, tmp_path):
+    log = f"{small_dir}/prediction_log.parquet"
+    run("stream-metrics", log, tmp_path, "--forget-after", "7 days")
+    stored = daily_table(spark, str(tmp_path)).read().toArrow()
+    assert_same_table(stored, run_sql(STREAM_DAILY_METRICS_SQL, small_dir))
+
+
 @pytest.mark.parametrize(
     ("command", "tables", "output"),
     [
         ("stream-hourly", ["raw_comments"], "hourly"),
         ("stream-flareups", ["raw_comments"], "flareups"),
         ("stream-reviews", ["raw_comments", "reviews"], "pairs"),
-        ("stream-metrics", ["prediction_log"], "daily"),
         ("validate", ["sample_files"], "_SUCCESS"),
         ("export", ["raw_comments"], "_SUCCESS"),
         ("clean", ["raw_comments"], "_SUCCESS"),

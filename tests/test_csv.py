@@ -94,6 +94,11 @@ def test_unreadable_files_are_named_and_do_not_stop_the_job(spark, tmp_path):
     assert rows_of(csv_files.read_cleaned_text(spark, output), "clean_text") == [("two\nlines",)]
 
 
+def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
+    (tmp_path / "marked.csv").write_text("body\nHello\n", encoding="utf-8-sig")
+    assert rows_of(csv_intake.read_raw_files(spark, str(tmp_path)).values, "body") == [("Hello",)]
+
+
 def test_a_huge_value_is_read_whole(spark, tmp_path):
     value = 'a "quote",\n' * 200_000
     (tmp_path / "big.csv").write_text(csv_text("body", [value]))

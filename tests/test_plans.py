@@ -1,10 +1,12 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from barbwatch.errors import BarbwatchError
 from barbwatch.operators import cleaning, labelling, layout, scoring, vocabulary
 from barbwatch.operators.trends import find_flareups
 from barbwatch.queries import inputs
@@ -109,3 +111,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_path(spark, "a").startswith(folder)
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
+
+
+def session_without_a_checkpoint_folder(master: str) -> Mock:
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    with pytest.raises(BarbwatchError, match="spark.checkpoint.dir"):
+        shared_folder(session_without_a_checkpoint_folder(master))
+
+
+def test_a_local_session_gets_a_temporary_folder():
+    session = session_without_a_checkpoint_folder("local[2]")
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
