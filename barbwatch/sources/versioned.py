@@ -13,6 +13,9 @@ from barbwatch.sources.tables import SMALL_ROW_GROUPS, empty_table
 
 MAX_SHARDS = 1_024
 
+# A table stays in one shard until a write is expected to be this large; shards would be tiny.
+MIN_BYTES_TO_SHARD = 1 << 30
+
 # A shard that has been appended to this often is compacted by the next append.
 _MAX_PIECES = 32
 
@@ -32,6 +35,10 @@ def date_shard(date: Column, days_per_range: int = 32) -> Column:
     return F.floor(F.unix_date(date) / days_per_range)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 class VersionedTable:
     """A sharded Parquet table whose journal names the folders that hold each shard now.
 
@@ -112,7 +119,7 @@ class VersionedTable:
 
     def _stored_shards_of(self, rows: DataFrame | None) -> list[str]:
         stored = self._pieces()
-        if rows is None or not stored:
+        if rows is None or not stored or not self._journal.latest()["is_sharded"]:
             return sorted(stored)
         numbers = rows.select(self._shard).distinct().collect()
         return sorted(stored.keys() & {f"shard={number}" for (number,) in numbers})
@@ -128,8 +135,15 @@ class VersionedTable:
         self, rows: DataFrame, replaced: Sequence[str], batch_id: int | None, regroup: bool = True
     ) -> None:
         before = self._journal.latest()
+        kept = {k: v for k, v in before.get("shards", {}).items() if k not in replaced}
+        rows, is_sharded = rows.select(*self._schema.names), before.get("is_sharded", False)
+        if not is_sharded and _estimated_bytes(rows) >= MIN_BYTES_TO_SHARD:
+            # The table outgrows its one shard, so what is stored is shared out with the new rows.
+            rows = rows.union(self._read(kept))
+            kept, is_sharded, regroup = {}, True, True
+
         folder = f"data/{uuid.uuid4().hex}"
-        sharded = rows.select(*self._schema.names, self._shard.alias("shard"))
+        sharded = rows.withColumn("shard", self._shard if is_sharded else F.lit(0))
         if regroup:
             # Each shard is salted over a few tasks; rebalancing merges or splits them by size.
             salt = F.pmod(F.xxhash64(*self._schema.names), F.lit(_WRITERS_PER_SHARD))
@@ -137,8 +151,8 @@ class VersionedTable:
             sharded = salted.hint("rebalance", "shard", "salt").drop("salt")
         writer = sharded.write.options(**SMALL_ROW_GROUPS)
         writer.parquet(f"{self.root}/{folder}", partitionBy="shard")
-        shards = {k: v for k, v in before.get("shards", {}).items() if k not in replaced}
+
         for shard, piece in self._written(folder).items():
-            shards.setdefault(shard, []).append(piece)
+            kept.setdefault(shard, []).append(piece)
         last_batch = before.get("batch_id") if batch_id is None else batch_id
-        self._journal.add({"shards": shards, "batch_id": last_batch})
+        self._journal.add({"shards": kept, "is_sharded": is_sharded, "batch_id": last_batch})

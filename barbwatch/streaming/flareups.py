@@ -33,7 +33,8 @@ def start_flareups(comments: DataFrame, folder: str, interval: str | None = None
     def absorb(arrived: DataFrame, batch_id: int) -> None:
         posts.append(arrived.distinct(), batch_id)
         threads = arrived.select("thread_id").distinct()
-        current = find_flareups(posts.read(near=arrived).join(threads, "thread_id", "semi"))
+        history = posts.read(near=arrived).join(threads, "thread_id", "semi")
+        current = find_flareups(history)
 
         def replace_threads(stored: DataFrame) -> DataFrame:
             return stored.join(threads, "thread_id", "anti").unionByName(current)

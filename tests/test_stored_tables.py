@@ -13,7 +13,7 @@ from barbwatch.model import NUM_BUCKETS, LinearModel
 from barbwatch.plans import end_to_end, idf_history, ingest, latest_comments, relabel
 from barbwatch.plans.scoring import score_corpus
 from barbwatch.queries import inputs, maintenance, scoring, streams
-from barbwatch.sources import schemas
+from barbwatch.sources import schemas, versioned
 from barbwatch.sources.journal import Journal
 from barbwatch.sources.model_store import ModelRegistry
 from barbwatch.sources.tables import read_table
@@ -21,6 +21,8 @@ from barbwatch.sources.versioned import VersionedTable, id_shard
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.made_up import comment, frame, write_rows
 
+pytestmark = pytest.mark.usefixtures("sharded_tables")
+
 DUMP = StructType([field for field in schemas.RAW_COMMENTS if field.name != "dump_file"])
 PAIRS = schemas.declare(key=schemas.BIGINT, value=schemas.STRING)
 
@@ -116,6 +118,22 @@ def test_an_update_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
     assert [Path(folder).name for folder in table.superseded()] == ["shard=0"]
 
 
+@pytest.mark.parametrize("update", ["append", "upsert"])
+def test_a_table_is_sharded_once_it_has_grown(spark, tmp_path, monkeypatch, update):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, id_shard("key", 10))
+    early, late = frame(spark, [(1, "a"), (15, "b")], PAIRS), frame(spark, [(25, "c")], PAIRS)
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "MIN_BYTES_TO_SHARD", 1 << 20)
+        table.append(early)
+    assert rows_of(table.read(near=late)) == [(1, "a"), (15, "b")]
+    if update == "append":
+        table.append(late)
+    else:
+        table.upsert(late, ["key"])
+    assert rows_of(table.read(near=late)) == [(25, "c")]
+    assert rows_of(table.read()) == [(1, "a"), (15, "b"), (25, "c")]
+
+
 def test_appends_are_compacted_and_replays_are_skipped(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS)
     for batch_id in [*range(35), 34, 3]:
