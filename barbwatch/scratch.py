@@ -1,25 +1,31 @@
 """Intermediate results, kept where they outlive the executors that computed them."""
 
+import itertools
 import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barbwatch.errors import BarbwatchError
+from barbwatch.sources import filesystem
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Writes a frame to the shared folder, and returns it as read from there.
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which goes with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -27,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise BarbwatchError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="barbwatch-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -45,17 +52,43 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _remove_at_exit(spark: SparkSession, made_here: str) -> None:
+    store, location = filesystem.resolve(spark, made_here)
+    store.deleteOnExit(location)
+
+
+def _write_and_reopen(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path, mode="errorifexists")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def stash(frame: DataFrame) -> DataFrame:
     """`materialize` as Parquet, for corpus-sized frames whose readers need only part of them.
 
     The new folder that is made for it, and nothing else, is removed when the application ends.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "stash")
-    frame.write.parquet(path, mode="errorifexists")
-    made_here = spark._jvm.org.apache.hadoop.fs.Path(path)
-    made_here.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made_here)
-    return spark.read.schema(frame.schema).parquet(path)
+    path = scratch_path(frame.sparkSession, "stash")
+    table = _write_and_reopen(frame, path)
+    _remove_at_exit(frame.sparkSession, path)
+    return table
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A `stash` for the steps of one long job, whose disk space is given back as soon as it can be.
+
+    The shuffle files of a step go when its table is written. The tables lie in a new folder, which
+    goes when the block ends; `stash` what has to outlive it.
+    """
+    folder, numbers = scratch_path(spark, "steps"), itertools.count()
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda frame: _write_and_reopen(frame, f"{folder}/{next(numbers)}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        store, made_here = filesystem.resolve(spark, folder)
+        store.delete(made_here, True)
 
 
 @contextmanager

@@ -12,29 +12,36 @@ from barbwatch.errors import OutputExists
 _OUTPUT_ENTRY = re.compile(r"part-.*|_.*|\..*\.crc|metadata|stages")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def in_full(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, and from the root."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.isFile(location)
 
 
 def file_size(spark: SparkSession, path: str) -> int:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.getFileStatus(location).getLen()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
@@ -42,7 +49,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A string that changes when the file or folder at ``path`` is delivered anew."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     size = filesystem.getContentSummary(location).getLength()
     return f"{path}:{size}:{filesystem.getFileStatus(location).getModificationTime()}"
 
@@ -53,7 +60,7 @@ def escape_glob(path: str) -> str:
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     stream = filesystem.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -63,8 +70,8 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    filesystem, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    filesystem, location = resolve(spark, path)
+    _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = filesystem.create(draft, False)
     try:
         stream.write(json.dumps(content).encode())
@@ -83,10 +90,5 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output path that is or holds the input, which replacing it would destroy."""
-
-    def in_full(path: str) -> str:
-        filesystem, location = _resolve(spark, path)
-        return f"{filesystem.makeQualified(location).toString()}/"
-
-    if in_full(input_path).startswith(in_full(output_path)):
+    if f"{in_full(spark, input_path)}/".startswith(f"{in_full(spark, output_path)}/"):
         raise OutputExists(f"writing to {output_path} would replace the input {input_path}")
