@@ -12,8 +12,8 @@ from barbwatch.llm.licenses import scan_licenses
 from barbwatch.llm.unigram import encode_pieces, load_model
 from barbwatch.llm.vocabularies import tokenizer_file
 from barbwatch.llm.wordpiece import count_tokens, load_word_pieces
-from barbwatch.operators.layout import spread
-from barbwatch.scratch import scratch_path
+from barbwatch.operators.layout import broadcast_if_small, spread
+from barbwatch.scratch import scratch_path, stash
 from barbwatch.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -21,6 +21,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 N_SHARDS = 16
 
+# Up to this many ids go to the texts. Beyond it, the texts are shuffled to meet them.
+_MAX_BROADCAST_IDS = 10_000_000
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
@@ -72,7 +75,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def likeness_to_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much each document reads like those labelled good; lower is more alike."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    good = labels.groupBy("doc_id").agg(F.every(F.col("quality") == 1).alias("good"))
+    verdicts = labels.groupBy("doc_id").agg(F.every(F.col("quality") == 1).alias("good"))
+    good = broadcast_if_small(stash(verdicts.where("good")), _MAX_BROADCAST_IDS)
     docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
     return cross_entropy_difference(docs.join(good, "doc_id", "left"), F.col("good"))
 
