@@ -102,7 +102,8 @@ def _distinct_texts(rows: DataFrame, rule: Similarity) -> DataFrame:
 def _shingle_sets(docs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     once = docs.groupBy(_digest().alias("digest")).agg(F.first("text").alias("text"))
     chosen = once.join(texts.where("may_link"), "digest").select("node", "text")
-    return with_shingles(chosen, rule.width).selectExpr("node", "size(shingles) AS size", "shingles")
+    sets = with_shingles(chosen, rule.width)
+    return sets.select("node", F.size("shingles").alias("size"), "shingles")
 
 
 def _token(frequency_class: Column, hashed: Column) -> Column:
