@@ -14,7 +14,7 @@ SCHEMA = declare(dump_file=STRING, bucket=INT, n_records=BIGINT, doc_freq=BIGINT
 
 def idf_table(spark: SparkSession, table_path: str) -> VersionedTable:
     """Per dump and bucket, the counts and the IDF over that dump and all named before it."""
-    return VersionedTable(spark, table_path, SCHEMA)
+    return VersionedTable(spark, table_path, SCHEMA, "bucket")
 
 
 def add_dump(name: str, dump: DataFrame, table_path: str) -> bool:

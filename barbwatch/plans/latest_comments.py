@@ -9,8 +9,9 @@ from barbwatch.functions import text
 from barbwatch.functions.keywords import DEFAULT_KEYWORDS, has_keyword
 from barbwatch.operators.layout import spread, with_computed
 from barbwatch.operators.ranking import latest_per_key
+from barbwatch.scratch import stash
 from barbwatch.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, declare
-from barbwatch.sources.versioned import VersionedTable, id_shard
+from barbwatch.sources.versioned import VersionedTable
 
 SCHEMA = declare(
     comment_id=BIGINT, record_id=BIGINT, retrieved_at=TIMESTAMP, clean_text=STRING, label=DOUBLE
@@ -19,7 +20,7 @@ SCHEMA = declare(
 
 def comment_table(spark: SparkSession, table_path: str) -> VersionedTable:
     """The stored table, with one row per comment."""
-    return VersionedTable(spark, table_path, SCHEMA, id_shard("comment_id"))
+    return VersionedTable(spark, table_path, SCHEMA, "comment_id")
 
 
 def merge_dump(
@@ -29,14 +30,18 @@ def merge_dump(
 
     The latest fetch wins, ties going to the greatest record id, so neither the order of the
     dumps nor a repeated merge matters. A comment left without a letter keeps its row, with null
-    text and label.
+    text and label. Stored text is read only from the files in which a comment changes.
     """
     cleaned = with_computed(spread(dump), "clean_text", text.normalize("body"))
     cleaned = cleaned.withColumn("clean_text", F.nullif("clean_text", F.lit("")))
     label = has_keyword(text.split_tokens("clean_text"), keywords).cast("double")
     fetches = cleaned.withColumn("label", label).select(*SCHEMA.names)
 
-    def keep_latest(stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored.union(fetches), ["comment_id"], ["retrieved_at", "record_id"])
-
-    comment_table(dump.sparkSession, table_path).rewrite(dump, keep_latest)
+    table, order = comment_table(dump.sparkSession, table_path), ["retrieved_at", "record_id"]
+    stored = table.read(near=dump).select("comment_id", F.struct(*order).alias("stored"))
+    winners = (
+        latest_per_key(fetches, ["comment_id"], order)
+        .join(stored, "comment_id", "left")
+        .where(F.isnull("stored") | (F.struct(*order) > F.col("stored")))
+    )
+    table.upsert(stash(winners.drop("stored")), ["comment_id"])

@@ -4,21 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barbwatch.functions.text import split_tokens
-from barbwatch.operators.lexicons import (
-    MAX_INLINE_TERMS,
-    label_with_terms,
-    report_ignored_terms,
-    usable_terms,
-)
+from barbwatch.operators.lexicons import label_with_terms, report_ignored_terms, usable_terms
 from barbwatch.scratch import materialize
 from barbwatch.sources import schemas
 from barbwatch.sources.tables import replace_table
-from barbwatch.sources.versioned import VersionedTable, id_shard
+from barbwatch.sources.versioned import VersionedTable
 
 
 def corpus_table(spark: SparkSession, table_path: str) -> VersionedTable:
     """The stored corpus: id, cleaned text and label per record."""
-    return VersionedTable(spark, table_path, schemas.LABELLED_TEXT, id_shard("record_id"))
+    return VersionedTable(spark, table_path, schemas.LABELLED_TEXT, "record_id")
 
 
 def changes_path(table_path: str, version: int) -> str:
@@ -34,7 +29,7 @@ def store_corpus(labelled: DataFrame, table_path: str) -> None:
 def relabel(spark: SparkSession, table_path: str, entries: DataFrame) -> DataFrame:
     """Label the stored corpus by the terms of these lexicon entries, and return the flips.
 
-    The text isn't cleaned again, and only shards with a flip are rewritten. The flips are also
+    The text isn't cleaned again, and only files with a flip are rewritten. The flips are also
     stored at `changes_path`. Without any, as when a list is applied twice, nothing is written.
     """
     table, terms = corpus_table(spark, table_path), usable_terms(entries)
@@ -52,5 +47,5 @@ def relabel(spark: SparkSession, table_path: str, entries: DataFrame) -> DataFra
     if not flips.isEmpty():
         # The flips go first: once the corpus has changed, a rerun could no longer find them.
         replace_table(flips, changes_path(table_path, table.version() + 1))
-        table.rewrite(flips, with_new_label, regroup=terms.count() > MAX_INLINE_TERMS)
+        table.rewrite(flips, with_new_label)
     return flips

@@ -1,62 +1,61 @@
 """Parquet tables that jobs update in place, safely, without a lakehouse format."""
 
+import json
+import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barbwatch.errors import SchemaMismatch
+from barbwatch.functions.numeric import count_below
 from barbwatch.sources import filesystem
 from barbwatch.sources.journal import Journal
 from barbwatch.sources.tables import SMALL_ROW_GROUPS, empty_table
 
-MAX_SHARDS = 1_024
+ROWS_PER_FILE = 2_000_000
 
-# A table stays in one shard until a write is expected to be this large; shards would be tiny.
-MIN_BYTES_TO_SHARD = 1 << 30
+# Small files are merged once there are this many of like size, so a row is copied only a few times.
+_MERGE_WIDTH = 16
 
-# A shard that has been appended to this often is compacted by the next append.
-_MAX_PIECES = 32
 
-_WRITERS_PER_SHARD = 16
+class _File(NamedTuple):
+    folder: str
+    name: str
+    n_rows: int
+    low: int
+    high: int
 
 
-def id_shard(id_col: str, ids_per_range: int = 1 << 30) -> Column:
-    """Shard by ranges of an id. Ids grow with time, so new rows touch few shards.
-
-    With the default, ranges begin to share a shard only after a trillion ids.
-    """
-    return F.floor(F.col(id_col) / ids_per_range)
-
-
-def date_shard(date: Column, days_per_range: int = 32) -> Column:
-    """Shard by ranges of dates."""
-    return F.floor(F.unix_date(date) / days_per_range)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _due_for_merging(files: Sequence[_File]) -> list[_File]:
+    by_size = defaultdict(list)
+    for file in files:
+        if file.n_rows * _MERGE_WIDTH < ROWS_PER_FILE:
+            by_size[int(math.log(file.n_rows, _MERGE_WIDTH))].append(file)
+    return [file for alike in by_size.values() if len(alike) >= _MERGE_WIDTH for file in alike]
 
 
 class VersionedTable:
-    """A sharded Parquet table whose journal names the folders that hold each shard now.
+    """Parquet files of bounded size, each sorted by an integer ``key``, and a journal of them.
 
-    An update writes the shards that it touches to a new folder, and then adds a journal entry.
-    Until then readers see the earlier table, so a stop at any point does no harm, and the cost
-    of an update follows the touched shards rather than the table. Nothing is ever deleted; see
-    `superseded`. One job at a time may write.
+    The journal knows each file's range of keys, so an update reads and replaces only the files
+    that its own keys fall into. Ids grow with time, which keeps those few. New files are written
+    first and then entered in the journal; until then readers see the earlier table, so a stop at
+    any point does no harm. Nothing is deleted; see `superseded`. One job at a time may write.
 
     An update may carry the rising ``batch_id`` of a stream, and is skipped if that is replayed.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, shard: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Column | str):
         self.root = root
         self._spark = spark
         self._schema = schema
-        self._shard = F.pmod(F.lit(0) if shard is None else shard, F.lit(MAX_SHARDS))
+        self._key = F.coalesce(key, F.lit(0)).cast("long")
         self._journal = Journal(spark, f"{root}/_journal")
 
     def version(self) -> int:
@@ -69,90 +68,90 @@ class VersionedTable:
         return batch_id is not None and last is not None and batch_id <= last
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table, or only those shards of it into which the rows of ``near`` would fall."""
-        return self._read(self._stored_shards_of(near))
+        """The table, or only those files of it whose range holds a key of ``near``."""
+        return self._read(self._files_near(near))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
         if not self.has_batch(batch_id):
-            pieces = self._pieces()
-            crowded = [shard for shard in pieces if len(pieces[shard]) >= _MAX_PIECES]
-            added = rows.select(*self._schema.names)
-            self._commit(added.union(self._read(crowded)), crowded, batch_id)
-
-    def rewrite(
-        self,
-        near: DataFrame | None,
-        change: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-        regroup: bool = True,
-    ) -> None:
-        """Replace what `read` gives for ``near`` by ``change`` of it.
-
-        A change that leaves rows where they were read needs no ``regroup``, which saves a shuffle.
-        """
-        if not self.has_batch(batch_id):
-            touched = self._stored_shards_of(near)
-            self._commit(change(self._read(touched)), touched, batch_id, regroup)
+            self._commit(rows, [], batch_id)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with the same non-null keys."""
+    def rewrite(self, near: DataFrame | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace what `read` gives for ``near`` by ``change`` of it."""
+        touched = self._files_near(near)
+        self._commit(change(self._read(touched)), touched, None)
 
-        def replace(stored: DataFrame) -> DataFrame:
-            return stored.join(rows, list(keys), "anti").unionByName(rows)
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
+        """Put materialized ``rows`` in place of the stored rows with the same non-null ``keys``.
 
-        self.rewrite(rows, replace, batch_id)
+        Only the files that hold such a row are rewritten; they are found by those columns alone.
+        """
+        if self.has_batch(batch_id):
+            return
+        touched = self._files_near(rows)
+        if touched:
+            stored = self._read(touched).select(*keys, "_metadata.file_name")
+            outdated = stored.join(rows, list(keys), "semi").select("file_name").distinct()
+            names = {row.file_name for row in outdated.collect()}
+            touched = [file for file in touched if file.name in names]
+        staying = self._read(touched).join(rows, list(keys), "anti")
+        self._commit(staying.unionByName(rows.select(*self._schema.names)), touched, batch_id)
 
     def superseded(self) -> list[str]:
-        """The folders that the table doesn't use, for a retention job to expire between updates."""
-        in_use = {piece for pieces in self._pieces().values() for piece in pieces}
-        updates = filesystem.list_names(self._spark, f"{self.root}/data")
-        written = (piece for name in updates for piece in self._written(f"data/{name}").values())
-        return [f"{self.root}/{piece}" for piece in written if piece not in in_use]
-
-    def _pieces(self) -> dict[str, list[str]]:
-        return self._journal.latest().get("shards", {})
-
-    def _written(self, folder: str) -> dict[str, str]:
-        names = filesystem.list_names(self._spark, f"{self.root}/{folder}")
-        return {name: f"{folder}/{name}" for name in names if name.startswith("shard=")}
-
-    def _stored_shards_of(self, rows: DataFrame | None) -> list[str]:
-        stored = self._pieces()
-        if rows is None or not stored or not self._journal.latest()["is_sharded"]:
-            return sorted(stored)
-        numbers = rows.select(self._shard).distinct().collect()
-        return sorted(stored.keys() & {f"shard={number}" for (number,) in numbers})
-
-    def _read(self, shards: Iterable[str]) -> DataFrame:
-        pieces = self._pieces()
-        paths = [f"{self.root}/{piece}" for shard in shards for piece in pieces.get(shard, [])]
-        if not paths:
+        """The files that the table doesn't use, for a retention job to expire between updates."""
+        in_use = {(file.folder, file.name) for file in self._files()}
+        return [
+            f"{self.root}/data/{folder}/{name}"
+            for folder in filesystem.list_names(self._spark, f"{self.root}/data")
+            for name in filesystem.list_names(self._spark, f"{self.root}/data/{folder}")
+            if name.endswith(".parquet") and (folder, name) not in in_use
+        ]
+
+    def _files(self) -> list[_File]:
+        entry = self._journal.latest()
+        if entry and "files" not in entry:
+            raise SchemaMismatch(f"the journal of {self.root} lists no files; build the table anew")
+        return [_File(*fields) for fields in entry.get("files", [])]
+
+    def _files_near(self, rows: DataFrame | None) -> list[_File]:
+        files = self._files()
+        if rows is None or not files:
+            return files
+        # The ends of the ranges cut the keys into cells, of which only the numbers are collected.
+        edges = sorted({end for file in files for end in (max(file.low - 1, -(2**63)), file.high)})
+        literal = F.from_json(F.lit(json.dumps(edges)), "array<bigint>")
+        cells = rows.select(count_below(literal, self._key, len(edges))).distinct()
+        occupied = sorted(cell for (cell,) in cells.collect())
+        return [
+            file
+            for file in files
+            if bisect_left(occupied, bisect_left(edges, file.low))
+            < bisect_right(occupied, bisect_left(edges, file.high))
+        ]
+
+    def _read(self, files: Sequence[_File]) -> DataFrame:
+        if not files:
             return empty_table(self._spark, self._schema)
+        paths = [f"{self.root}/data/{file.folder}/{file.name}" for file in files]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit(
-        self, rows: DataFrame, replaced: Sequence[str], batch_id: int | None, regroup: bool = True
-    ) -> None:
-        before = self._journal.latest()
-        kept = {k: v for k, v in before.get("shards", {}).items() if k not in replaced}
-        rows, is_sharded = rows.select(*self._schema.names), before.get("is_sharded", False)
-        if not is_sharded and _estimated_bytes(rows) >= MIN_BYTES_TO_SHARD:
-            # The table outgrows its one shard, so what is stored is shared out with the new rows.
-            rows = rows.union(self._read(kept))
-            kept, is_sharded, regroup = {}, True, True
-
-        folder = f"data/{uuid.uuid4().hex}"
-        sharded = rows.withColumn("shard", self._shard if is_sharded else F.lit(0))
-        if regroup:
-            # Each shard is salted over a few tasks; rebalancing merges or splits them by size.
-            salt = F.pmod(F.xxhash64(*self._schema.names), F.lit(_WRITERS_PER_SHARD))
-            salted = sharded.withColumn("salt", salt)
-            sharded = salted.hint("rebalance", "shard", "salt").drop("salt")
-        writer = sharded.write.options(**SMALL_ROW_GROUPS)
-        writer.parquet(f"{self.root}/{folder}", partitionBy="shard")
-
-        for shard, piece in self._written(folder).items():
-            kept.setdefault(shard, []).append(piece)
-        last_batch = before.get("batch_id") if batch_id is None else batch_id
-        self._journal.add({"shards": kept, "is_sharded": is_sharded, "batch_id": last_batch})
+    def _write(self, rows: DataFrame) -> list[_File]:
+        folder = uuid.uuid4().hex
+        path = f"{self.root}/data/{folder}"
+        # The hash shares out the rows of a hot key.
+        ranged = rows.repartitionByRange(self._key, F.xxhash64(*rows.columns))
+        writer = ranged.sortWithinPartitions(self._key).write
+        writer.options(**SMALL_ROW_GROUPS, maxRecordsPerFile=ROWS_PER_FILE).parquet(path)
+        written = self._spark.read.schema(self._schema).parquet(path)
+        ranges = written.groupBy("_metadata.file_name").agg(
+            F.count("*"), F.min(self._key), F.max(self._key)
+        )
+        return [_File(folder, *row) for row in ranges.collect()]
+
+    def _commit(self, rows: DataFrame, replaced: Sequence[_File], batch_id: int | None) -> None:
+        last_batch = self._journal.latest().get("batch_id") if batch_id is None else batch_id
+        others = sorted(set(self._files()) - set(replaced))
+        merged = _due_for_merging(others)
+        written = self._write(rows.select(*self._schema.names).union(self._read(merged)))
+        files = sorted(set(others) - set(merged)) + written
+        self._journal.add({"files": files, "batch_id": last_batch})

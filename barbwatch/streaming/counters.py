@@ -1,10 +1,7 @@
 """Live counts in which a row counts once, in its own hour or day, however late or often it comes.
 
 Spark's state store remembers what has been seen and the running counts. Each micro-batch emits
-only the counts that changed, and these are upserted into a table that is sharded by date.
-
-A job that is given ``forget_after``, such as '90 days', ignores rows that come later than that, and
-in exchange its state stops growing.
+only the counts that changed, and these are upserted into a table that is sorted by date.
 """
 
 from collections.abc import Sequence
@@ -20,7 +17,7 @@ from barbwatch.operators.metrics import CELLS, ClassCounts, accuracy, confusion_
 from barbwatch.operators.prediction_log import valid_deliveries
 from barbwatch.scratch import materialize
 from barbwatch.sources.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, declare
-from barbwatch.sources.versioned import VersionedTable, date_shard
+from barbwatch.sources.versioned import VersionedTable
 from barbwatch.streaming.runtime import drop_repeats, start
 
 HOURLY_SCHEMA = declare(
@@ -49,12 +46,11 @@ def _start_upserts(
 
 def hourly_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Per community and UTC hour, the distinct comments and those of them that were ever toxic."""
-    shard = date_shard(utc_date("hour_start"))
-    return VersionedTable(spark, f"{folder}/hourly", HOURLY_SCHEMA, shard)
+    return VersionedTable(spark, f"{folder}/hourly", HOURLY_SCHEMA, F.unix_seconds("hour_start"))
 
 
 def start_hourly_toxicity(
-    comments: DataFrame, folder: str, interval: str | None = None, forget_after: str | None = None
+    comments: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `hourly_table` up to date from a stream of raw comments."""
     # Every record shows that its comment exists; a toxic one also shows that it was toxic.
@@ -67,7 +63,7 @@ def start_hourly_toxicity(
     )
     keys = ["community", "hour_start"]
     counts = (
-        drop_repeats(facts, "hour_start", forget_after)
+        drop_repeats(facts)
         .groupBy(*keys)
         .agg(
             F.count_if(~F.col("was_toxic")).alias("n_comments"),
@@ -81,11 +77,11 @@ def start_hourly_toxicity(
 
 def daily_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Per classifier and UTC date, the confusion matrix, accuracy and toxic-class F1."""
-    return VersionedTable(spark, f"{folder}/daily", DAILY_SCHEMA, date_shard(F.col("scored_date")))
+    return VersionedTable(spark, f"{folder}/daily", DAILY_SCHEMA, F.unix_date("scored_date"))
 
 
 def start_daily_metrics(
-    log: DataFrame, folder: str, interval: str | None = None, forget_after: str | None = None
+    log: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_table` up to date from a stream of logged predictions."""
     outcomes = valid_deliveries(log).select(
@@ -96,7 +92,7 @@ def start_daily_metrics(
         F.col("prediction").cast("boolean"),
     )
     metrics = (
-        drop_repeats(outcomes, "scored_at", forget_after)
+        drop_repeats(outcomes)
         .groupBy("run_name", F.window("scored_at", "1 day"))
         .agg(*confusion_cells())
         .withColumn("scored_date", utc_date("window.start"))

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barbwatch.operators.labelling import label_comments
 from barbwatch.operators.trends import find_flareups, toxic_posts
+from barbwatch.scratch import materialize
 from barbwatch.sources.schemas import BIGINT, TIMESTAMP, declare
-from barbwatch.sources.versioned import VersionedTable, id_shard
+from barbwatch.sources.versioned import VersionedTable
 from barbwatch.streaming.runtime import start_per_batch
 
 SCHEMA = declare(thread_id=BIGINT, first_at=TIMESTAMP, last_at=TIMESTAMP, n_comments=BIGINT)
@@ -21,24 +22,20 @@ _POSTS = declare(thread_id=BIGINT, created_at=TIMESTAMP, comment_id=BIGINT)
 
 def flareup_table(spark: SparkSession, folder: str) -> VersionedTable:
     """One row per flare-up so far."""
-    return VersionedTable(spark, f"{folder}/flareups", SCHEMA, id_shard("thread_id"))
+    return VersionedTable(spark, f"{folder}/flareups", SCHEMA, "thread_id")
 
 
 def start_flareups(comments: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep `flareup_table` up to date from a stream of raw comments."""
     spark = comments.sparkSession
-    posts = VersionedTable(spark, f"{folder}/posts", _POSTS, id_shard("thread_id"))
+    posts = VersionedTable(spark, f"{folder}/posts", _POSTS, "thread_id")
     flareups = flareup_table(spark, folder)
 
     def absorb(arrived: DataFrame, batch_id: int) -> None:
         posts.append(arrived.distinct(), batch_id)
         threads = arrived.select("thread_id").distinct()
         history = posts.read(near=arrived).join(threads, "thread_id", "semi")
-        current = find_flareups(history)
-
-        def replace_threads(stored: DataFrame) -> DataFrame:
-            return stored.join(threads, "thread_id", "anti").unionByName(current)
-
-        flareups.rewrite(arrived, replace_threads, batch_id)
+        # Runs only ever grow or join, so a thread that had a flare-up still has one.
+        flareups.upsert(materialize(find_flareups(history)), ["thread_id"], batch_id)
 
     return start_per_batch(toxic_posts(label_comments(comments)), absorb, folder, interval)

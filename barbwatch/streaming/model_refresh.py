@@ -1,36 +1,52 @@
 """Keeping the classifier current by training it further on arriving comments and verdicts.
 
-Verdicts collect until there are enough of both kinds for a lesson. Each lesson adapts the last
-version, reading only its own verdicts, and is published to a registry as the next version, where
+A table holds each reviewed record of the train split with its current verdict. A review that is
+older than that verdict is ignored, and a newer one replaces it. Whenever a verdict is new or has
+changed, the classifier is fitted on the table again, so that it also unlearns what was taken back.
+Each fit is published to a registry as the next version, where
 `barbwatch.streaming.scoring.start_scoring_with_newest` takes it up. Records of the test split are
 never learnt from, so that all versions can be compared on them.
 """
 
+import logging
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barbwatch.model import LinearModel
-from barbwatch.operators.classifier import FitSettings, train_further
-from barbwatch.operators.cleaning import drop_null_text, tokenize
+from barbwatch.operators.classifier import FitSettings, fit_text_classifier
+from barbwatch.operators.cleaning import drop_null_text, tokenize, tokenize_cleaned
 from barbwatch.operators.labelling import class_balance
 from barbwatch.operators.ranking import latest_per_key
 from barbwatch.operators.sampling import train_rows, with_split
 from barbwatch.operators.tfidf import with_term_counts
-from barbwatch.scratch import cached
+from barbwatch.scratch import cached, materialize
 from barbwatch.sources.model_store import ModelRegistry
-from barbwatch.sources.schemas import BIGINT, STRING, declare
+from barbwatch.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, declare
+from barbwatch.sources.versioned import VersionedTable
 from barbwatch.streaming.review_join import ReviewPairing
 from barbwatch.streaming.runtime import start_per_batch
 
+log = logging.getLogger(__name__)
+
 _RECORDS = declare(record_id=BIGINT, dump_file=STRING, body=STRING)
+_VERDICTS = declare(
+    record_id=BIGINT,
+    dump_file=STRING,
+    clean_text=STRING,
+    label=DOUBLE,
+    reviewed_at=TIMESTAMP,
+    review_id=BIGINT,
+    since_batch=BIGINT,
+)
+_REVIEW_ORDER = ("reviewed_at", "review_id")
 
 
 @dataclass(frozen=True)
 class RefreshSettings:
-    """What versions are called, how many verdicts make a lesson, and how one is fitted."""
+    """What versions are called, how many verdicts of each kind one needs, and how it is fitted."""
 
     name_prefix: str = "live_"
     min_per_class: int = 25
@@ -41,8 +57,8 @@ class RefreshSettings:
 class Progress:
     """How far training has come. It is published with each version, and so is never out of step.
 
-    The verdicts paired from ``first_open_batch`` on are still open. If a stop came between two
-    lessons on them, ``lessons_done`` says how many of those to skip.
+    The verdicts from ``first_open_batch`` on are still open. If a stop came between two lessons on
+    them, ``lessons_done`` says how many of those to skip.
     """
 
     version: int = 0
@@ -52,55 +68,66 @@ class Progress:
     lessons_done: int = 0
 
 
-@dataclass
-class _Lesson:
-    dumps: list[str]
-    toxic: int = 0
-    non_toxic: int = 0
-
-    def add(self, other: "_Lesson") -> None:
-        self.dumps += other.dumps
-        self.toxic += other.toxic
-        self.non_toxic += other.non_toxic
-
-
-def _plan_lessons(examples: DataFrame, min_per_class: int) -> list[_Lesson]:
-    """Cut a backlog into lessons by dump, oldest first, so that new comments have the last word."""
-    lessons, pending = [], _Lesson([])
-    for dump in sorted(class_balance(examples, ["dump_file"]).collect()):
-        pending.add(_Lesson([dump.dump_file], dump.toxic, dump.non_toxic))
-        if min(pending.toxic, pending.non_toxic) >= min_per_class:
-            lessons.append(pending)
-            pending = _Lesson([])
-    if lessons:
-        lessons[-1].add(pending)
+def verdict_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """Each reviewed train record with its current ``label``, and the batch that brought that."""
+    return VersionedTable(spark, f"{folder}/verdicts", _VERDICTS, "record_id")
+
+
+def _store_verdicts(pairs: DataFrame, table: VersionedTable, batch_id: int) -> None:
+    latest = latest_per_key(train_rows(with_split(pairs)), ["record_id"], _REVIEW_ORDER)
+    arrived = tokenize(latest).withColumn("label", F.col("toxic").cast("double"))
+    stored = table.read(near=pairs).select(
+        "record_id",
+        F.struct(*_REVIEW_ORDER).alias("old_review"),
+        F.col("label").alias("old_label"),
+        "since_batch",
+    )
+    upheld = F.col("label") == F.col("old_label")
+    newer = (
+        arrived.join(stored, "record_id", "left")
+        .where(F.isnull("old_review") | (F.struct(*_REVIEW_ORDER) > F.col("old_review")))
+        .withColumn("since_batch", F.when(upheld, F.col("since_batch")).otherwise(batch_id))
+    )
+    table.upsert(materialize(newer.select(*_VERDICTS.names)), ["record_id"], batch_id)
+
+
+def _plan_lessons(verdicts: DataFrame, min_per_class: int) -> list[tuple[str, int]]:
+    """Open verdicts join the others dump by dump; give each step's dump and number of records."""
+    lessons, toxic, non_toxic, waiting = [], 0, 0, 0
+    for part in class_balance(verdicts, ["open_dump"]).orderBy("open_dump").collect():
+        toxic, non_toxic = toxic + part.toxic, non_toxic + part.non_toxic
+        if part.open_dump is not None:
+            waiting += part.total
+            if min(toxic, non_toxic) >= max(min_per_class, 1):
+                lessons.append((part.open_dump, toxic + non_toxic))
+                waiting = 0
+    if waiting:
+        log.warning(
+            "%d verdicts are waiting: a version needs %d of each kind, and there are %d toxic "
+            "and %d non-toxic",
+            *(waiting, min_per_class, toxic, non_toxic),
+        )
     return lessons
 
 
-def _examples(pairs: DataFrame) -> DataFrame:
-    """The hashed text and the latest verdict of each paired record of the train split."""
-    decided = train_rows(with_split(pairs))
-    latest = latest_per_key(decided, ["record_id"], ["reviewed_at", "review_id"])
-    label = F.col("toxic").cast("double").alias("label")
-    return with_term_counts(tokenize(latest)).select("dump_file", label, "term_counts")
-
-
 def _learn(
-    pairs: DataFrame, batch_id: int, registry: ModelRegistry, settings: RefreshSettings
+    verdicts: DataFrame, batch_id: int, registry: ModelRegistry, settings: RefreshSettings
 ) -> None:
     name = registry.newest_name(settings.name_prefix)
-    model = registry.load(name) if name else LinearModel.untrained()
-    progress = Progress(**model.metadata.get("progress", {}))
-    with cached(_examples(pairs.where(F.col("batch") >= progress.first_open_batch))) as examples:
-        lessons = _plan_lessons(examples, settings.min_per_class)
-        for lesson in lessons[progress.lessons_done :]:
-            rows = examples.where(F.col("dump_file").isin(lesson.dumps))
-            model = train_further(model, progress.n_trained, rows, settings.fit)
-            is_last = lesson is lessons[-1]
+    progress = Progress(**registry.load(name).metadata.get("progress", {})) if name else Progress()
+    is_open = F.col("since_batch") >= progress.first_open_batch
+    verdicts = verdicts.withColumn("open_dump", F.when(is_open, F.col("dump_file")))
+    lessons = _plan_lessons(verdicts, settings.min_per_class)
+    hashed = with_term_counts(tokenize_cleaned(verdicts))
+    with cached(hashed.select("open_dump", "label", "term_counts")) as examples:
+        for dump, n_records in lessons[progress.lessons_done :]:
+            rows = examples.where(F.isnull("open_dump") | (F.col("open_dump") <= dump))
+            model = LinearModel.from_mllib(fit_text_classifier(rows, settings.fit))
+            is_last = dump == lessons[-1][0]
             progress = Progress(
                 version=progress.version + 1,
-                n_trained=progress.n_trained + lesson.toxic + lesson.non_toxic,
-                newest_dump=lesson.dumps[-1],
+                n_trained=n_records,
+                newest_dump=max(dump, progress.newest_dump or ""),
                 first_open_batch=batch_id + 1 if is_last else progress.first_open_batch,
                 lessons_done=0 if is_last else progress.lessons_done + 1,
             )
@@ -118,14 +145,17 @@ def start_model_refresh(
 ) -> StreamingQuery:
     """Train on arriving verdicts and publish each new version to ``registry``.
 
-    Training goes on from the newest model of the series, or starts afresh if there is none. A
-    series belongs to one ``folder``: give a job with a new folder a new name prefix too.
+    A fit reads all verdicts so far, so choose the ``interval`` by how often that is worth it. While
+    one kind of verdict is too rare, nothing is published and a warning says how many are waiting.
+    A series belongs to one ``folder``: give a job with a new folder a new name prefix too.
     """
     pairing = ReviewPairing(comments.sparkSession, folder, _RECORDS)
+    verdicts = verdict_table(comments.sparkSession, folder)
 
     def absorb(arrived: DataFrame, batch_id: int) -> None:
         pairing.absorb(arrived, batch_id)
-        _learn(pairing.pairs(), batch_id, registry, settings)
+        _store_verdicts(pairing.pairs(batch_id), verdicts, batch_id)
+        _learn(verdicts.read(), batch_id, registry, settings)
 
     arrivals = pairing.arrivals(drop_null_text(comments), reviews)
     return start_per_batch(arrivals, absorb, folder, interval)

@@ -1,8 +1,8 @@
 """Pairing arriving comments with moderators' arriving decisions, whichever comes first.
 
 Spark's stream-to-stream join would hold every comment ever seen in executor state, and all the
-reviews of a much-reviewed record in one task. Here both sides are kept in tables that are sharded
-by record id, and each micro-batch runs batch joins against the shards that it touches, in which
+reviews of a much-reviewed record in one task. Here both sides are kept in tables that are sorted
+by record id, and each micro-batch runs batch joins against the files that it touches, in which
 adaptive execution splits a hot record.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from barbwatch.operators.labelling import decisions, label_comments
 from barbwatch.sources.schemas import BIGINT, BOOLEAN, DOUBLE, TIMESTAMP, declare
 from barbwatch.sources.tables import read_if_present
-from barbwatch.sources.versioned import VersionedTable, id_shard
+from barbwatch.sources.versioned import VersionedTable
 from barbwatch.streaming.runtime import start_per_batch, write_batch
 
 _DECISIONS = declare(review_id=BIGINT, record_id=BIGINT, reviewed_at=TIMESTAMP, toxic=BOOLEAN)
@@ -25,11 +25,10 @@ class ReviewPairing:
     """The stored state of the join of decisions with records that have ``record_schema``."""
 
     def __init__(self, spark: SparkSession, folder: str, record_schema: StructType):
-        shard = id_shard("record_id")
         self._spark = spark
         self._record_schema = record_schema
-        self._records = VersionedTable(spark, f"{folder}/records", record_schema, shard)
-        self._decisions = VersionedTable(spark, f"{folder}/decisions", _DECISIONS, shard)
+        self._records = VersionedTable(spark, f"{folder}/records", record_schema, "record_id")
+        self._decisions = VersionedTable(spark, f"{folder}/decisions", _DECISIONS, "record_id")
         self._pairs_path = f"{folder}/pairs"
 
     def arrivals(self, records: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -56,10 +55,11 @@ class ReviewPairing:
         # This goes last, and marks the batch as done: up to here a replay finds the same pairs.
         self._decisions.append(new_decisions, batch_id)
 
-    def pairs(self) -> DataFrame:
-        """Each decision so far with its record's columns, and the ``batch`` that paired them."""
+    def pairs(self, batch_id: int | None = None) -> DataFrame:
+        """Each decision with its record's columns: all so far, or those that one batch paired."""
         fields = {field.name: field.dataType for field in (*_DECISIONS, *self._record_schema)}
-        return read_if_present(self._spark, self._pairs_path, declare(**fields, batch=BIGINT))
+        path = self._pairs_path if batch_id is None else f"{self._pairs_path}/batch={batch_id}"
+        return read_if_present(self._spark, path, declare(**fields))
 
 
 def start_review_join(

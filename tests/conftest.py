@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from barbwatch.session import session_builder
-from barbwatch.sources import versioned
 from tests import made_up
 
 
@@ -77,9 +76,3 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
-
-
-@pytest.fixture
-def sharded_tables(monkeypatch):
-    """Shard versioned tables however small they are, as large ones would be."""
-    monkeypatch.setattr(versioned, "MIN_BYTES_TO_SHARD", 0)
