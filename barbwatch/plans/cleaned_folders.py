@@ -4,12 +4,13 @@
 table into which their files have been packed. Marker and hidden files are ignored either way.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barbwatch.functions.keywords import has_keyword
 from barbwatch.functions.text import is_multiline, split_tokens, trim
-from barbwatch.sources import csv_archive, csv_files, schemas
+from barbwatch.sources import csv_archive, csv_files, filesystem, schemas
 from barbwatch.sources.tables import read_checked
 
 
@@ -28,6 +29,9 @@ def label_folders(spark: SparkSession, path: str, archived: bool = False) -> Dat
         texts = csv_archive.unpack_cleaned_files(read_checked(spark, path, schemas.CLEANED_FILES))
     else:
         texts = csv_files.with_origin(csv_files.read_csv(spark, path, schemas.CLEANED_TEXT))
+        # A row without text for each folder gives zeros to those that have no values.
+        folders = pa.table({"folder": pa.array(filesystem.matching_folders(spark, path), "string")})
+        texts = texts.unionByName(spark.createDataFrame(folders), allowMissingColumns=True)
     # As in the feature job, outer white space is trimmed and blank values don't count.
     trimmed = texts.withColumn("clean_text", F.nullif(trim("clean_text"), F.lit("")))
     return (

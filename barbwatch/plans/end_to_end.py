@@ -1,5 +1,6 @@
 """Every stage from monthly dumps to saved model and report, resuming after a stop."""
 
+import functools
 import logging
 from collections.abc import Callable, Sequence
 
@@ -50,17 +51,24 @@ def run_all(spark: SparkSession, dump_paths: Sequence[str], work_dir: str) -> Da
 
     ``work_dir`` receives the folders ``raw``, ``cleaned``, ``features``, ``model`` and
     ``report``. Each stage reads the stored output of earlier ones and checks its schema. A
-    second run skips what is finished, unless a dump has been added or delivered anew.
+    second run skips what is finished, unless a dump has been added, withdrawn or delivered anew.
+    A withdrawn dump stays in ``raw``, but is not read.
     """
     raw, cleaned, table, model, report = (
         f"{work_dir}/{name}" for name in ("raw", "cleaned", "features", "model", "report")
     )
 
+    @functools.cache
+    def given_dumps() -> list[str]:
+        dumps = (ingest.read_dump(spark, path) for path in dump_paths)
+        return [name for dump in dumps for name in ingest.dump_names(dump)]
+
     def land() -> dict[str, int]:
-        return {"n_raw": ingest.land_dumps(spark, dump_paths, raw).count()}
+        ingest.land_dumps(spark, dump_paths, raw)
+        return {"n_raw": ingest.read_raw(spark, raw, given_dumps()).count()}
 
     def clean() -> dict[str, int]:
-        return {"n_cleaned": preprocess.clean_raw_table(spark, raw, cleaned).count()}
+        return {"n_cleaned": preprocess.clean_raw_table(spark, raw, cleaned, given_dumps()).count()}
 
     def featurize() -> dict[str, int]:
         labels = features.build_features(spark, cleaned, table)

@@ -1,18 +1,23 @@
 """From raw comments, as CSV files or as a raw table, to a folder of cleaned text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barbwatch.operators.cleaning import clean_comments, remove_stop_words, with_words
+from barbwatch.operators.identity import with_content_id
 from barbwatch.operators.layout import spread
-from barbwatch.scratch import materialize
+from barbwatch.operators.sampling import lowest_ids
+from barbwatch.plans.ingest import read_raw
+from barbwatch.scratch import materialize, stash
 from barbwatch.sources import schemas
 from barbwatch.sources.csv_archive import inspect_raw_files, unpack_raw_files
 from barbwatch.sources.csv_files import read_csv, write_csv
 from barbwatch.sources.csv_format import OK
-from barbwatch.sources.csv_intake import read_raw_files
+from barbwatch.sources.csv_intake import Columns, check_raw_files, read_raw_files, rejected_files
 from barbwatch.sources.filesystem import require_apart
-from barbwatch.sources.tables import read_checked, replace_table
+from barbwatch.sources.tables import read_checked, replace_table, require_schema
 
 
 def _rejected_path(output_path: str) -> str:
@@ -37,19 +42,29 @@ def validate_archive(spark: SparkSession, archive_path: str, rejected_output: st
     return report.drop("content")
 
 
+def validate_folder(spark: SparkSession, input_path: str, rejected_output: str) -> DataFrame:
+    """`validate_archive` for real files. Returns the ``uri`` and ``status`` of every file."""
+    require_apart(spark, input_path, rejected_output)
+    checked = check_raw_files(spark, input_path)
+    replace_table(rejected_files(checked).hint("rebalance"), rejected_output)
+    return checked.select("uri", "status")
+
+
 def preprocess(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     row_cap: int | None = None,
     archived: bool = False,
+    columns: Columns | None = None,
 ) -> DataFrame:
     """Clean the comments of raw CSV files and write them as CSV, replacing earlier output.
 
     ``input_path`` is a file or folder of CSV or, if ``archived``, a Parquet table of such files.
     Files that are unreadable, wrongly headed or malformed give no comment, and are named by
     `read_rejected`. A multi-line comment stays one record. ``row_cap`` keeps that many comments,
-    in no particular order.
+    the same ones in every run. With ``columns``, real files may hold the text among other columns,
+    and their ids are written along as ``record_id``.
 
     Returns the comments with ``clean_text``, ``words``, and stop-word-free ``filtered`` words.
     """
@@ -57,20 +72,27 @@ def preprocess(
     if archived:
         intake = unpack_raw_files(spread(read_checked(spark, input_path, schemas.SAMPLE_FILES)))
     else:
-        intake = read_raw_files(spark, input_path)
+        intake = read_raw_files(spark, input_path, columns)
     comments = intake.values
     if row_cap is not None:
-        # A limit may pick other rows each time that it runs, so its choice is pinned.
-        comments = spread(materialize(comments.limit(row_cap)))
+        drawn = stash(with_content_id(comments, "draw"))
+        comments = spread(lowest_ids(drawn, row_cap, "draw").drop("draw"))
     cleaned = clean_comments(comments)
-    write_csv(cleaned.select(*schemas.CLEANED_TEXT.names), output_path)
+    schema = schemas.KEYED_CLEANED_TEXT if "record_id" in cleaned.columns else schemas.CLEANED_TEXT
+    write_csv(cleaned.select(*schema.names), output_path)
     intake.rejected.hint("rebalance").write.parquet(_rejected_path(output_path))
     return remove_stop_words(with_words(cleaned), "words", "filtered")
 
 
-def clean_raw_table(spark: SparkSession, raw_path: str, output_path: str) -> DataFrame:
-    """Write id and cleaned text of every raw record with text as CSV, and return that output."""
+def clean_raw_table(
+    spark: SparkSession, raw_path: str, output_path: str, dumps: Sequence[str] | None = None
+) -> DataFrame:
+    """Write id and cleaned text of every raw record with text as CSV, and return that output.
+
+    With ``dumps``, only the records of the dumps of these names are read.
+    """
     require_apart(spark, raw_path, output_path)
-    comments = spread(read_checked(spark, raw_path, schemas.KEYED_RAW_TEXT))
+    raw = spark.read.parquet(raw_path) if dumps is None else read_raw(spark, raw_path, dumps)
+    comments = spread(require_schema(raw, schemas.KEYED_RAW_TEXT, raw_path))
     write_csv(clean_comments(comments).select(*schemas.KEYED_CLEANED_TEXT.names), output_path)
     return read_csv(spark, output_path, schemas.KEYED_CLEANED_TEXT)

@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -34,9 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    filesystem, location = resolve(spark, path)
-    return filesystem.getFileStatus(location).getLen()
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The addresses of the folders that a pattern names, but for hidden ones."""
+    filesystem, location = resolve(spark, pattern)
+    found = (one.getPath() for one in filesystem.globStatus(location) or [] if one.isDirectory())
+    uris = (folder.toUri() for folder in found if not folder.getName().startswith(("_", ".")))
+    return [f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}" for uri in uris]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -59,6 +63,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def exact_path(uri: str) -> str:
+    """The path by which Spark's readers find just the file that they listed under this address."""
+    return escape_glob(unquote(uri))
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     filesystem, location = resolve(spark, path)
     stream = filesystem.open(location)

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from barbwatch.errors import OutputExists, SchemaMismatch
-from barbwatch.plans import cleaned_folders, export, preprocess
+from barbwatch.operators import identity
+from barbwatch.plans import cleaned_folders, export, intake, preprocess
 from barbwatch.sources import csv_archive, csv_files, csv_intake, schemas
+from barbwatch.streaming import preprocess as live_preprocess
 from tests.comparison import rows_of
 from tests.made_up import AWKWARD_TEXTS, comment, csv_text, frame, write_rows
 
@@ -85,14 +87,53 @@ def test_unreadable_files_are_named_and_do_not_stop_the_job(spark, tmp_path):
     (inbox / "good.csv.gz").write_bytes(gzip.compress(b'body\n"Two\nlines!"\n'))
     (inbox / "latin.csv").write_bytes("body\nTür\n".encode("latin-1"))
     (inbox / "noise.csv.gz").write_bytes(b"this is not gzip")
+    whole = gzip.compress(csv_text("body", [f"comment {n}" for n in range(100_000)]).encode())
+    (inbox / "cut.csv.gz").write_bytes(whole[: len(whole) // 2])
+    (inbox / "void.csv").write_bytes(b"")
     preprocess.preprocess(spark, str(inbox), output)
     rejected = rows_of(preprocess.read_rejected(spark, output), "file_name", "status")
     assert [(Path(name).name, status) for name, status in rejected] == [
+        ("cut.csv.gz", "unreadable"),
         ("latin.csv", "unreadable"),
         ("noise.csv.gz", "unreadable"),
+        ("void.csv", "bad_header"),
     ]
     assert rows_of(csv_files.read_cleaned_text(spark, output), "clean_text") == [("two\nlines",)]
 
+    live = str(tmp_path / "live")
+    live_preprocess.start_from_folder(spark, str(inbox), live).awaitTermination()
+    assert rows_of(live_preprocess.read_labelled(spark, live), "clean_text") == [("two\nlines",)]
+    assert live_preprocess.read_rejected(spark, live).where("status = 'unreadable'").count() == 3
+
+
+def test_the_export_is_read_on_request_with_its_ids(spark, tmp_path):
+    rows = [comment(number, body) for number, body in enumerate(VALUES)]
+    raw, exported = write_rows(tmp_path / "raw", rows, schemas.RAW_COMMENTS), str(tmp_path / "csv")
+    export.export_corpus(spark, raw, exported)
+    report = preprocess.validate_folder(spark, exported, str(tmp_path / "rejected"))
+    assert rows_of(report, "status") == [("bad_header",)]
+    output, columns = str(tmp_path / "out"), csv_intake.Columns("body", "record_id")
+    cleaned = preprocess.preprocess(spark, exported, output, columns=columns)
+    assert rows_of(cleaned, "record_id", "body") == list(enumerate(VALUES))
+    written = csv_files.read_cleaned_text(spark, output)
+    assert rows_of(written, "record_id") == rows_of(cleaned, "record_id")
+
+
+def test_ids_of_cleaned_text_do_not_depend_on_the_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(identity, "_COPIES_PER_BLOCK", 30)
+    texts = ["[deleted]" if n % 3 == 0 else "word " * n for n in range(300)]
+
+    def records(n_files: int) -> list[tuple]:
+        inbox, output = tmp_path / f"in{n_files}", str(tmp_path / f"out{n_files}")
+        inbox.mkdir()
+        for number in range(n_files):
+            (inbox / f"{number}.csv").write_text(csv_text("body", texts[number::n_files]))
+        preprocess.preprocess(spark, str(inbox), output)
+        return rows_of(csv_files.read_cleaned_text(spark, output))
+
+    in_one_file = records(1)
+    assert len(dict(in_one_file)) == 300 and in_one_file == records(4) == records(7)
+
 
 def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
     (tmp_path / "marked.csv").write_text("body\nHello\n", encoding="utf-8-sig")
@@ -124,6 +165,9 @@ def test_row_cap_writes_the_same_rows_that_it_returns(spark, small_dir, tmp_path
     written = csv_files.read_cleaned_text(spark, output).fillna("")
     assert written.select("record_id").distinct().count() == 20
     assert rows_of(written, "clean_text") == rows_of(returned, "clean_text")
+    spark.read.parquet(archive).repartition(5).write.parquet(scattered := str(tmp_path / "other"))
+    again = preprocess.preprocess(spark, scattered, output, row_cap=20, archived=True)
+    assert rows_of(again, "file_id", "body") == rows_of(returned, "file_id", "body")
 
 
 def test_validation_sets_bad_files_aside(spark, awkward_dir, tmp_path):
@@ -147,7 +191,7 @@ def test_packed_cleaned_files_read_like_real_folders(spark, request, tmp_path, t
     assert rows_of(lines.drop("file_id")) == rows_of(packed_lines.drop("file_id"))
     counts = cleaned_folders.label_folders(spark, folders).withColumn("folder", name)
     packed_counts = cleaned_folders.label_folders(spark, archive, archived=True)
-    assert rows_of(counts) == rows_of(packed_counts.where("total > 0"))
+    assert rows_of(counts) == rows_of(packed_counts)
 
 
 def test_a_folder_of_other_csv_is_not_taken_for_cleaned_text(spark, tmp_path):
@@ -170,3 +214,45 @@ def test_a_job_does_not_replace_its_own_input(spark, tmp_path):
         with pytest.raises(OutputExists, match="input"):
             preprocess.preprocess(spark, source, str(tmp_path))
     assert (tmp_path / "part-0.csv").exists()
+
+
+def test_unlike_sources_are_gathered_and_bad_files_set_aside(spark, tmp_path):
+    renamed = schemas.declare(id=schemas.BIGINT, text=schemas.STRING)
+    rows = [{"id": 1, "text": "you idiot"}, {"id": 2, "text": ""}, {"id": 3, "text": "?!"}]
+    write_rows(tmp_path / "a" / "good.parquet", rows, renamed)
+    write_rows(tmp_path / "a" / "other.parquet", [{"body": "x"}], schemas.RAW_TEXT)
+    contents = {
+        "a/cut.parquet": "PAR1 and no more",
+        "b/wide.csv": 'note,"body",n\n"a,\nb"," two ""quoted""\r\nlines",7\n,same,\n,same,\n',
+        "b/turned.csv": "n,body\r\n8,fine\r\n",
+        "b/open.csv": 'body,n\nlost,1\n"never closed,2\n',
+        "b/unnumbered.csv": "body\nlost\n",
+        "c/sample.csv": "body\nsame\n",
+        "c/void.csv": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+    sources = [
+        intake.Source("a", str(tmp_path / "a"), "parquet", csv_intake.Columns("text", "id")),
+        intake.Source("b", str(tmp_path / "b"), "csv", csv_intake.Columns("body", "n")),
+        intake.Source("c", str(tmp_path / "c"), "samples"),
+    ]
+    gathered = intake.gather_sources(spark, sources, str(tmp_path / "out"))
+    assert rows_of(gathered.drop("intake_id")) == [
+        ("a", 1, "you idiot", 1.0),
+        ("a", 3, "?!", None),
+        ("b", 7, ' two "quoted"\r\nlines', 0.0),
+        ("b", 8, "fine", 0.0),
+        *[("b", None, "same", 0.0)] * 2,
+        ("c", None, "same", 0.0),
+    ]
+    assert len(set(rows_of(gathered, "intake_id"))) == 7
+    bad = intake.read_file_statuses(spark, str(tmp_path / "out")).where("status <> 'ok'")
+    assert {Path(file.uri).stem: file.status for file in bad.collect()} == {
+        "cut": "unreadable",
+        "other": "no_text",
+        "open": "malformed",
+        "unnumbered": "bad_header",
+        "void": "bad_header",
+    }

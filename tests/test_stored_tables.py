@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barbwatch.errors import ModelUnavailable, OutputExists, SchemaMismatch
+from barbwatch.errors import BarbwatchError, ModelUnavailable, OutputExists, SchemaMismatch
 from barbwatch.model import NUM_BUCKETS, LinearModel
 from barbwatch.plans import end_to_end, idf_history, ingest, latest_comments, relabel
 from barbwatch.plans.scoring import score_corpus
@@ -17,12 +17,10 @@ from barbwatch.sources import schemas, versioned
 from barbwatch.sources.journal import Journal
 from barbwatch.sources.model_store import ModelRegistry
 from barbwatch.sources.tables import read_table
-from barbwatch.sources.versioned import VersionedTable, id_shard
+from barbwatch.sources.versioned import VersionedTable
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.made_up import comment, frame, write_rows
 
-pytestmark = pytest.mark.usefixtures("sharded_tables")
-
 DUMP = StructType([field for field in schemas.RAW_COMMENTS if field.name != "dump_file"])
 PAIRS = schemas.declare(key=schemas.BIGINT, value=schemas.STRING)
 
@@ -52,6 +50,26 @@ def test_landing_a_dump_again_replaces_that_dump_only(spark, tmp_path):
     ]
 
 
+def test_a_dump_in_parts_lands_whole_and_rival_copies_are_refused(spark, tmp_path):
+    def part(folder: str, ids: range) -> str:
+        return write_rows(tmp_path / folder / "jan.parquet", [comment(n, "a") for n in ids], DUMP)
+
+    raw, first, second = str(tmp_path / "raw"), part("a", range(10)), part("b", range(10, 15))
+    for paths in ([first, second], [second, f"file://{first}", first]):
+        landed = ingest.land_dumps(spark, paths, raw)
+        assert rows_of(landed, "record_id") == [(n,) for n in range(15)]
+    with pytest.raises(BarbwatchError, match="record 14 of 'jan.parquet'"):
+        ingest.land_dumps(spark, [second, part("c", range(14, 20))], raw)
+
+
+def test_a_dump_with_only_text_lands_on_request(spark, tmp_path):
+    rows = [{"text": text} for text in ("same", "same", None)]
+    dump = write_rows(tmp_path / "bare.parquet", rows, schemas.declare(text=schemas.STRING))
+    landed = ingest.land_dumps(spark, [dump], str(tmp_path / "raw"), {"body": "text"})
+    assert rows_of(landed, "body", "author") == [("same", None), ("same", None), (None, None)]
+    assert len(set(rows_of(landed, "record_id"))) == 3
+
+
 def test_a_bundle_lands_unchanged_whatever_its_dumps_are_called(spark, tmp_path):
     names = ["", "007", "a/b=c %20", "1e3"]
     rows = [comment(number, "x", dump_file=name, votes=-1) for number, name in enumerate(names)]
@@ -105,37 +123,41 @@ def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(
     extra = write_rows(tmp_path / "may.parquet", [comment(1, "idiot"), comment(2, None)], DUMP)
     grown = end_to_end.run_all(spark, [*dumps, extra], str(work)).first()
     assert list(np.subtract(grown[:4], unbroken[:4])) == [2, 1, 1, 1]
+    assert tuple(end_to_end.run_all(spark, dumps, str(work)).first()) == pytest.approx(unbroken)
 
 
-def test_an_update_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), PAIRS, id_shard("key", 10))
+def test_an_update_touches_only_overlapping_files_as_the_history_grows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, "key")
     assert table.read().isEmpty()
-    table.append(frame(spark, [(-1, "a"), (1, "b"), (2, "c"), (25, "d")], PAIRS))
-    untouched = table.read(near=frame(spark, [(-5, ""), (20, "")], PAIRS)).inputFiles()
-    table.upsert(frame(spark, [(2, "C"), (3, "new")], PAIRS), ["key"])
-    assert rows_of(table.read()) == [(-1, "a"), (1, "b"), (2, "C"), (3, "new"), (25, "d")]
-    assert len(untouched) == 2 and set(untouched) < set(table.read().inputFiles())
-    assert [Path(folder).name for folder in table.superseded()] == ["shard=0"]
-
-
-@pytest.mark.parametrize("update", ["append", "upsert"])
-def test_a_table_is_sharded_once_it_has_grown(spark, tmp_path, monkeypatch, update):
-    table = VersionedTable(spark, str(tmp_path), PAIRS, id_shard("key", 10))
-    early, late = frame(spark, [(1, "a"), (15, "b")], PAIRS), frame(spark, [(25, "c")], PAIRS)
-    with monkeypatch.context() as patch:
-        patch.setattr(versioned, "MIN_BYTES_TO_SHARD", 1 << 20)
-        table.append(early)
-    assert rows_of(table.read(near=late)) == [(1, "a"), (15, "b")]
-    if update == "append":
-        table.append(late)
-    else:
-        table.upsert(late, ["key"])
-    assert rows_of(table.read(near=late)) == [(25, "c")]
-    assert rows_of(table.read()) == [(1, "a"), (15, "b"), (25, "c")]
+    replaced = set()
+    for step in range(10):
+        keys = spark.range(100 * step, 100 * step + 100, 2)
+        table.append(keys.selectExpr("id AS key", "'old' AS value"))
+        if step in (0, 9):
+            batch, before = frame(spark, [(4, f"new {step}")], PAIRS), table.read().inputFiles()
+            assert table.read(near=batch).count() == 50
+            table.upsert(batch, ["key"])
+            replaced |= set(before) - set(table.read().inputFiles())
+    table.upsert(frame(spark, [(-(2**63), "least"), (301, "between")], PAIRS), ["key"])
+    assert len(replaced) == 2 and {f"file://{path}" for path in table.superseded()} == replaced
+    for path in table.superseded():
+        Path(path).unlink()
+    changed = rows_of(table.read().where("value <> 'old'"))
+    assert changed == [(-(2**63), "least"), (4, "new 9"), (301, "between")]
+    assert table.read().count() == 502
+    assert table.read(near=frame(spark, [(-(2**63), "")], PAIRS)).count() == 2
+
+
+def test_files_are_bounded_even_for_one_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 100)
+    table = VersionedTable(spark, str(tmp_path), PAIRS, "key")
+    table.append(spark.range(1_000).selectExpr("least(id, 500) AS key", "string(id) AS value"))
+    assert len(table.read().inputFiles()) == 10
+    assert table.read(near=frame(spark, [(500, ""), (9_999, "")], PAIRS)).count() == 500
 
 
 def test_appends_are_compacted_and_replays_are_skipped(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), PAIRS)
+    table = VersionedTable(spark, str(tmp_path), PAIRS, "key")
     for batch_id in [*range(35), 34, 3]:
         table.append(frame(spark, [(batch_id, "x")], PAIRS), batch_id)
     assert rows_of(table.read()) == [(key, "x") for key in range(35)]
