@@ -18,12 +18,14 @@ from barbwatch.operators.classifier import STANDARD_FIT, FitSettings
 from barbwatch.operators.labelling import label_comments
 from barbwatch.operators.sampling import SAMPLE_SIZE
 from barbwatch.plans import (
+    calibration,
     cleaned_folders,
     end_to_end,
     export,
     features,
     idf_history,
     ingest,
+    intake,
     latest_comments,
     preprocess,
     relabel,
@@ -34,6 +36,7 @@ from barbwatch.plans import (
 from barbwatch.queries.catalog import all_queries
 from barbwatch.session import session_builder
 from barbwatch.sources import schemas
+from barbwatch.sources.csv_intake import Columns
 from barbwatch.sources.model_store import ModelRegistry
 from barbwatch.sources.tables import read_checked, replace_table, stream_parquet
 from barbwatch.streaming import counters, flareups, model_refresh, review_join
@@ -58,7 +61,21 @@ _ARGUMENTS = {
     "--model": {"help": "a saved model; without one, a model is fitted"},
     "--output": {"help": "write the result there as Parquet"},
     "--newest": {"action": "store_true", "help": "follow the newest model with that name prefix"},
-    "--forget-after": {"help": "bound the state by ignoring rows this late, such as '90 days'"},
+    "--column": {"action": "append", "default": [], "help": "for other dumps, such as body=text"},
+    "--text-column": {"help": "read CSV with any columns, taking the text from this one"},
+    "--id-column": {"help": "with --text-column, carry this integer column along as record_id"},
+    "--source": {
+        "action": "append",
+        "nargs": 4,
+        "required": True,
+        "metavar": ("NAME", "PATH", "parquet|csv|samples", "TEXT_COLUMN[,ID_COLUMN]"),
+    },
+    "--keep-maps": {"action": "store_true", "help": "apply the stored maps without fitting again"},
+    "--min-per-class": {
+        "type": int,
+        "default": model_refresh.RefreshSettings.min_per_class,
+        "help": "publish nothing until there are this many verdicts of each kind",
+    },
     "--interval": {"help": "keep running, with this trigger interval, such as '1 minute'"},
 }
 
@@ -87,10 +104,11 @@ def _run_all(spark: SparkSession, args: Args):
     return end_to_end.run_all(spark, args.dumps, args.work_dir)
 
 
-@_command("ingest", "raw", "dumps")
+@_command("ingest", "raw", "dumps", "--column")
 def _ingest(spark: SparkSession, args: Args):
     """Land monthly dumps in the raw table."""
-    return ingest.describe_dumps(ingest.land_dumps(spark, args.dumps, args.raw))
+    columns = {pair.split("=")[0]: pair.split("=")[-1] for pair in args.column}
+    return ingest.describe_dumps(ingest.land_dumps(spark, args.dumps, args.raw, columns))
 
 
 @_command("sample", "raw", "output", "--limit")
@@ -105,16 +123,28 @@ def _export(spark: SparkSession, args: Args):
     export.export_corpus(spark, args.raw, args.output)
 
 
-@_command("validate", "archive", "rejected")
+@_command("gather", "output", "--source")
+def _gather(spark: SparkSession, args: Args):
+    """Gather comments from unlike files into one labelled table."""
+    sources = [intake.Source(*where, Columns(*cols.split(",", 1))) for *where, cols in args.source]
+    intake.gather_sources(spark, sources, args.output)
+    return intake.read_file_statuses(spark, args.output).groupBy("source", "status").count()
+
+
+@_command("validate", "input", "rejected", "--archived")
 def _validate(spark: SparkSession, args: Args):
-    """Check a Parquet table of raw CSV files, and set the bad ones aside."""
-    return preprocess.validate_archive(spark, args.archive, args.rejected).groupBy("status").count()
+    """Check raw CSV files, and set the bad ones aside."""
+    validate = preprocess.validate_archive if args.archived else preprocess.validate_folder
+    return validate(spark, args.input, args.rejected).groupBy("status").count()
 
 
-@_command("preprocess", "input", "output", "--row-cap", "--archived")
+@_command(
+    "preprocess", "input", "output", "--row-cap", "--archived", "--text-column", "--id-column"
+)
 def _preprocess(spark: SparkSession, args: Args):
     """Turn raw CSV files into cleaned text, and name the files that were set aside."""
-    preprocess.preprocess(spark, args.input, args.output, args.row_cap, args.archived)
+    columns = Columns(args.text_column, args.id_column) if args.text_column else None
+    preprocess.preprocess(spark, args.input, args.output, args.row_cap, args.archived, columns)
     return preprocess.read_rejected(spark, args.output)
 
 
@@ -150,6 +180,21 @@ def _evaluate(spark: SparkSession, args: Args):
     return training.evaluate(spark, args.features, args.model)
 
 
+@_command("compare", "features", "report")
+def _compare(spark: SparkSession, args: Args):
+    """Compare logistic regression with naive Bayes and a linear SVM on the held-out records."""
+    training.compare_classifiers(spark, args.features, args.report)
+    return spark.read.parquet(args.report)
+
+
+@_command("calibrate", "log", "maps", "output", "--keep-maps")
+def _calibrate(spark: SparkSession, args: Args):
+    """Learn how each logged classifier's scores map to toxic rates, and correct the scores."""
+    if not args.keep_maps:
+        calibration.learn_score_maps(spark, args.log, args.maps)
+    calibration.correct_scores(spark, args.log, args.maps, args.output)
+
+
 @_command("tune", "raw", "reviews", "model", "--replace")
 def _tune(spark: SparkSession, args: Args):
     """Choose the penalty of a model of moderators' verdicts, and save the best model."""
@@ -226,11 +271,11 @@ def _stream_score(spark: SparkSession, args: Args):
     return start(_comment_stream(spark, args), registry, args.name, args.folder, args.interval)
 
 
-@_command("stream-hourly", "comments", "folder", "--interval", "--forget-after")
+@_command("stream-hourly", "comments", "folder", "--interval")
 def _stream_hourly(spark: SparkSession, args: Args):
     """Keep hourly counts of comments and toxic comments per community."""
     comments = _comment_stream(spark, args)
-    return counters.start_hourly_toxicity(comments, args.folder, args.interval, args.forget_after)
+    return counters.start_hourly_toxicity(comments, args.folder, args.interval)
 
 
 @_command("stream-flareups", "comments", "folder", "--interval")
@@ -246,19 +291,24 @@ def _stream_reviews(spark: SparkSession, args: Args):
     return review_join.start_review_join(*streams, args.folder, args.interval)
 
 
-@_command("stream-metrics", "log", "folder", "--interval", "--forget-after")
+@_command("stream-metrics", "log", "folder", "--interval")
 def _stream_metrics(spark: SparkSession, args: Args):
     """Keep daily metrics of each classifier in a prediction log."""
     log = stream_parquet(spark, args.log, schemas.PREDICTION_LOG)
-    return counters.start_daily_metrics(log, args.folder, args.interval, args.forget_after)
+    return counters.start_daily_metrics(log, args.folder, args.interval)
 
 
-@_command("stream-refresh", "registry", "comments", "reviews", "folder", "--interval")
+@_command(
+    "stream-refresh", "registry", "comments", "reviews", "folder", "--interval", "--min-per-class"
+)
 def _stream_refresh(spark: SparkSession, args: Args):
     """Train further on arriving verdicts, and publish each new version."""
     streams = _comment_stream(spark, args), _review_stream(spark, args)
     registry = ModelRegistry(spark, args.registry)
-    return model_refresh.start_model_refresh(*streams, registry, args.folder, args.interval)
+    settings = model_refresh.RefreshSettings(min_per_class=args.min_per_class)
+    return model_refresh.start_model_refresh(
+        *streams, registry, args.folder, args.interval, settings
+    )
 
 
 @_command("query", "query", "data_dir", "--output")

@@ -1,10 +1,8 @@
 """Fitting the toxicity classifier, a logistic regression on hashed TF-IDF, and applying it."""
 
 import logging
-import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
@@ -17,8 +15,6 @@ from barbwatch.operators.tfidf import Featurizer, fit_idf
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_TASK = 25_000
-
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -50,24 +46,20 @@ def require_both_classes(toxic: int, non_toxic: int, data: str = "the training d
         )
 
 
-def sized_for_solver(train: DataFrame, n_records: int) -> DataFrame:
-    """Merge small partitions, since every step of a solver runs one task for each."""
-    return train.coalesce(math.ceil(n_records / _ROWS_PER_TASK))
-
-
 def fit_classifier(
-    train: DataFrame, settings: FitSettings = STANDARD_FIT
+    train: DataFrame, settings: FitSettings = STANDARD_FIT, classes_checked: bool = False
 ) -> LogisticRegressionModel:
     """Fit ``label`` on ``features``, logging the objective after each iteration."""
-    balance = class_balance(train).first()
-    require_both_classes(balance.toxic, balance.non_toxic)
+    if not classes_checked:
+        balance = class_balance(train).first()
+        require_both_classes(balance.toxic, balance.non_toxic)
     estimator = LogisticRegression(
         family="binomial",
         maxIter=settings.max_iterations,
         regParam=settings.penalty,
         standardization=settings.standardize,
     )
-    model = estimator.fit(sized_for_solver(train.select("label", "features"), balance.total))
+    model = estimator.fit(train.select("label", "features"))
     for iteration, objective in enumerate(model.summary.objectiveHistory):
         log.info("iteration %d: objective %.9f", iteration, objective)
     return model
@@ -84,36 +76,6 @@ def fit_standard(train: DataFrame) -> LinearModel:
     return LinearModel.from_mllib(fit_text_classifier(train))
 
 
-def _doc_freq(idf: np.ndarray, n_records: int) -> np.ndarray:
-    """The records per bucket from which these IDF weights came."""
-    return np.rint((n_records + 1) / np.exp(idf) - 1).clip(min=0)
-
-
-def train_further(
-    previous: LinearModel, n_previous: int, train: DataFrame, settings: FitSettings
-) -> LinearModel:
-    """Add new ``term_counts`` and labels to a model of ``n_previous`` records, without those.
-
-    The IDF weights are brought up to date exactly. A classifier is fitted on the new records, and
-    each bucket's effect becomes the mean of the old and the new one, weighted by the records that
-    reached the bucket. So new slang is learnt at full strength, well-known words barely move, and
-    a word that has gone out of use is not forgotten.
-    """
-    n_new, buckets = train.count(), previous.num_buckets
-    old_freq = _doc_freq(previous.idf, n_previous)
-    new_freq = _doc_freq(fit_idf(train, buckets), n_new)
-    idf = np.log((n_previous + n_new + 1) / (old_freq + new_freq + 1))
-    featurizer = Featurizer(idf)
-    fitted = featurizer.as_mllib(fit_classifier(featurizer.weigh(train), settings))
-    new = LinearModel.from_mllib(fitted)
-
-    evidence = old_freq * previous.effects + new_freq * new.effects
-    divisor = (old_freq + new_freq) * idf
-    coefficients = np.divide(evidence, divisor, out=np.zeros(buckets), where=divisor > 0)
-    intercept = (n_previous * previous.intercept + n_new * new.intercept) / (n_previous + n_new)
-    return LinearModel(intercept, idf, coefficients, new.metadata)
-
-
 def predict(model: PipelineModel | LogisticRegressionModel, frame: DataFrame) -> DataFrame:
     """Apply an MLlib classifier, giving scalar ``margin``, ``probability`` and ``prediction``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barbwatch.functions import text
 from barbwatch.functions.keywords import DEFAULT_KEYWORDS, has_keyword, keyword_label
-from barbwatch.scratch import materialize, stash
+from barbwatch.scratch import materialize, scratch_path, stash
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +56,15 @@ def ignored_terms(entries: DataFrame) -> DataFrame:
     return entries.where(~_is_usable()).select("lexicon", "term", reason.alias("reason")).distinct()
 
 
-def report_ignored_terms(entries: DataFrame) -> None:
-    """Warn of each lexicon entry that can never match, so that its keeper can mend it."""
-    for entry in ignored_terms(entries).toLocalIterator():
+def report_ignored_terms(entries: DataFrame, examples: int = 20) -> None:
+    """Write the entries that can never match to a table for their keepers, and warn of a few."""
+    ignored = ignored_terms(entries)
+    first = ignored.orderBy("lexicon", "term").take(examples)
+    if first:
+        path = scratch_path(entries.sparkSession, "ignored-terms")
+        ignored.write.parquet(path)
+        log.warning("all ignored lexicon entries are listed in %s", path)
+    for entry in first:
         log.warning("lexicon %r: ignoring %r (%s)", entry.lexicon, entry.term, entry.reason)
 
 

@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from barbwatch.functions.numeric import decision, ratio
 from barbwatch.operators import roc
-from barbwatch.operators.layout import broadcast_if_small
-from barbwatch.operators.ranking import top_per_group
-from barbwatch.scratch import materialize
-
-_MAX_BROADCAST_IDS = 1_000_000
+from barbwatch.operators.ranking import top_per_group, with_bodies
 
 
 def with_valid_score(log: DataFrame) -> DataFrame:
@@ -63,7 +59,5 @@ def most_confident_errors(predictions: DataFrame, comments: DataFrame, k: int =
         "error_kind", F.when(is_toxic, "false_negative").otherwise("false_positive")
     )
     most_wrong_first = [F.when(is_toxic, score).otherwise(-score), "prediction_id"]
-    worst = materialize(top_per_group(errors, ["run_name", "error_kind"], most_wrong_first, k))
-    wanted = broadcast_if_small(worst.select("record_id"), _MAX_BROADCAST_IDS)
-    texts = comments.select("record_id", "body").join(wanted, "record_id", "semi")
-    return worst.join(texts, "record_id", "left")
+    worst = top_per_group(errors, ["run_name", "error_kind"], most_wrong_first, k)
+    return with_bodies(worst, comments)

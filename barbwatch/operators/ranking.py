@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barbwatch.operators.layout import broadcast_if_small
+from barbwatch.scratch import materialize
+
+_MAX_BROADCAST_IDS = 1_000_000
+
 
 def top_per_group(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
@@ -38,3 +43,11 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     others = [name for name in frame.columns if name not in (*keys, *order)]
     winners = frame.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("winner"))
     return winners.select(*keys, "winner.*").select(*frame.columns)
+
+
+def with_bodies(ranked: DataFrame, comments: DataFrame) -> DataFrame:
+    """Fetch the ``body`` of the records in a top list; the corpus is scanned but not shuffled."""
+    ranked = materialize(ranked)
+    wanted = broadcast_if_small(ranked.select("record_id"), _MAX_BROADCAST_IDS)
+    texts = comments.select("record_id", "body").join(wanted, "record_id", "semi")
+    return ranked.join(texts, "record_id", "left")

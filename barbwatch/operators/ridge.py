@@ -1,132 +1,60 @@
 """Logistic regression with an L2 penalty on the unscaled weights, fitted to its optimum.
 
-MLlib's solver always works on features divided by their standard deviation. Under this penalty
-that costs it several times as many passes, a single huge comment can stall it altogether, and it
-cannot tell how far from the optimum it stops. Here each pass is one Spark job that sums the loss
-and its gradient, L-BFGS takes steps on the unscaled coefficients, and the gradient gives a bound on
-what is left to gain.
+MLlib fits, and one aggregate then measures the gradient, which bounds what is left to gain. That
+check fails only on extreme data: MLlib works on features divided by their standard deviation, so a
+single huge comment can stall it. The fit then goes on from MLlib's result on the unscaled weights.
 """
 
 import logging
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from functools import partial
+from itertools import islice
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barbwatch.errors import NotConverged
-from barbwatch.functions.vectors import stored_buckets, stored_values
+from barbwatch.functions.numeric import sigmoid
 from barbwatch.model import LinearModel
-from barbwatch.operators.classifier import require_both_classes, sized_for_solver
+from barbwatch.operators.classifier import require_both_classes
+from barbwatch.operators.descent import Point, descend, dot
 from barbwatch.operators.labelling import class_balance
-from barbwatch.operators.layout import MERGE_LANES, merge_lane
-from barbwatch.operators.tfidf import fit_idf
-from barbwatch.scratch import cached
+from barbwatch.operators.layout import merge_lane
+from barbwatch.operators.scoring import score_vectors
+from barbwatch.operators.tfidf import Featurizer, fit_idf
 
 log = logging.getLogger(__name__)
 
-_REMEMBERED_STEPS = 30
-_MAX_STEP_TRIALS = 60
-
-
-class _Point(NamedTuple):
-    """The coefficients followed by the intercept, with the objective and its gradient there."""
-
-    position: np.ndarray
-    objective: float
-    gradient: np.ndarray
-
-
-def _sum_losses(
-    examples: DataFrame, effects: np.ndarray, intercept: float, in_lanes: bool
-) -> np.ndarray:
-    """One pass: the weighted log loss's gradient by effects and intercept, then the loss itself.
-
-    One vector per task is collected or, if there are more tasks than lanes, one per lane.
-    """
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(len(effects) + 2)
-        for batch in batches:
-            label, weight = (batch[name].to_numpy() for name in ("label", "weight"))
-            bucket, count = (batch[name].flatten().to_numpy() for name in ("buckets", "counts"))
-            row = np.repeat(np.arange(len(label)), batch["buckets"].value_lengths())
-            margin = intercept + np.bincount(row, count * effects[bucket], len(label))
-            softplus = np.logaddexp(0, margin)
-            residual = weight * (np.exp(margin - softplus) - label)
-            sums[:-2] += np.bincount(bucket, count * residual[row], len(effects))
-            sums[-2:] += residual.sum(), (weight * (softplus - label * margin)).sum()
-        yield pa.record_batch({"sums": [sums]})
-
-    partial = examples.mapInArrow(sum_partition, "sums array<double>")
-    if in_lanes:
-        merged = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
-        partial = partial.select(merge_lane(), "sums").groupBy("lane").agg(merged)
-    return np.sum([row.sums for row in partial.collect()], axis=0)
-
-
-def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    """For vectors this short, waking BLAS threads would take far longer than the product."""
-    return float((left * right).sum())
-
-
-def _direction(gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The L-BFGS direction, from the last steps and the changes of the gradient over them."""
-    direction, shares = -gradient, []
-    for step, change in reversed(steps):
-        shares.append(_dot(step, direction) / _dot(step, change))
-        direction = direction - shares[-1] * change
-    if steps:
-        step, change = steps[-1]
-        direction = direction * _dot(step, change) / _dot(change, change)
-    for (step, change), share in zip(steps, reversed(shares)):
-        direction = direction + step * (share - _dot(change, direction) / _dot(step, change))
-    return direction
-
-
-def _advance(
-    measure: Callable[[np.ndarray], _Point], start: _Point, direction: np.ndarray
-) -> _Point:
-    """A point along the direction at which both the objective and its slope have eased."""
-    slope = _dot(start.gradient, direction)
-    too_short, length, too_long = 0.0, 1.0, np.inf
-    for _ in range(_MAX_STEP_TRIALS):
-        point = measure(start.position + length * direction)
-        if point.objective > start.objective + 1e-4 * length * slope:
-            too_long = length
-        elif _dot(point.gradient, direction) < 0.9 * slope:
-            too_short = length
-        else:
-            return point
-        length = 4 * length if too_long == np.inf else too_short + (too_long - too_short) / 3
-    raise NotConverged(f"no step lowers the objective from {start.objective}")
+# Where MLlib converges at all, it needs well under this many iterations.
+_MLLIB_ITERATIONS = 300
+
+
+def _measure(examples: DataFrame, penalty: float, position: np.ndarray) -> Point:
+    """The objective and its gradient, from one aggregate that gives a row per lane and label."""
+    coefficients, weight = position[:-1], F.col("weight")
+    wrongness = F.col("margin") * (1 - 2 * F.col("label"))
+    loss = F.greatest(wrongness, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrongness)))
+    # Vectors can be summed only with positive weights, so the label supplies the sign afterwards.
+    pull = F.greatest(weight * sigmoid(wrongness), F.lit(1e-150))
+    parts = (
+        score_vectors(examples, "features", coefficients, float(position[-1]))
+        .groupBy(merge_lane(), "label")
+        .agg(F.sum(weight * loss), Summarizer.sum(F.col("features"), pull), F.sum(pull))
+    )
+    objective = penalty / 2 * dot(coefficients, coefficients)
+    gradient = np.append(penalty * coefficients, 0.0)
+    for _, label, losses, on_coefficients, on_intercept in parts.collect():
+        objective += losses
+        gradient += (1 - 2 * label) * np.append(on_coefficients.toArray(), on_intercept)
+    return Point(position, objective, gradient)
 
 
-def _minimize(
-    measure: Callable[[np.ndarray], _Point],
-    start: np.ndarray,
-    penalty: float,
-    tolerance: float,
-    max_iterations: int,
-) -> _Point:
-    point, steps = measure(start), deque(maxlen=_REMEMBERED_STEPS)
-    for iteration in range(max_iterations + 1):
-        # The penalty curves the objective by at least ``penalty``, which limits what coefficients
-        # can still gain; the intercept gains at most its slope for each unit that it is off.
-        by_coefficients, by_intercept = point.gradient[:-1], point.gradient[-1]
-        left = _dot(by_coefficients, by_coefficients) / (2 * penalty) + abs(by_intercept)
-        log.info("iteration %d: objective %.9f, up to %.1e to go", iteration, point.objective, left)
-        if left <= tolerance * point.objective:
-            return point
-        reached = _advance(measure, point, _direction(point.gradient, steps))
-        steps.append((reached.position - point.position, reached.gradient - point.gradient))
-        point = reached
-    raise NotConverged(f"the objective still fell after {max_iterations} iterations")
+def _left_to_gain(point: Point, penalty: float) -> float:
+    """The penalty's curvature limits what coefficients can gain; the intercept gains its slope."""
+    by_coefficients, by_intercept = point.gradient[:-1], point.gradient[-1]
+    return dot(by_coefficients, by_coefficients) / (2 * penalty) + abs(by_intercept)
 
 
 def fit_ridge(
@@ -151,24 +79,27 @@ def fit_ridge(
     weight = F.when(F.col("label") == 1, toxic_share / balance.toxic).otherwise(
         (1 - toxic_share) / balance.non_toxic
     )
-    examples = sized_for_solver(train, balance.total).select(
-        "label",
-        weight.alias("weight"),
-        stored_buckets("term_counts").alias("buckets"),
-        stored_values("term_counts").alias("counts"),
-    )
-    idf, in_lanes = fit_idf(train), examples.select("label").rdd.getNumPartitions() > MERGE_LANES
-
-    def measure(position: np.ndarray) -> _Point:
-        coefficients = position[:-1]
-        sums = _sum_losses(examples, idf * coefficients, position[-1], in_lanes)
-        objective = sums[-1] + penalty / 2 * _dot(coefficients, coefficients)
-        gradient = np.append(idf * sums[:-2] + penalty * coefficients, sums[-2])
-        return _Point(position, float(objective), gradient)
-
-    best_constant = np.append(np.zeros_like(idf), np.log(toxic_share / (1 - toxic_share)))
-    with cached(examples):
-        optimum = _minimize(measure, best_constant, penalty, tolerance, max_iterations)
+    idf = fit_idf(train)
+    examples = Featurizer(idf).weigh(train).select("label", "features", weight.alias("weight"))
+    fitted = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=penalty,
+        standardization=False,
+        maxIter=min(max_iterations, _MLLIB_ITERATIONS),
+        tol=tolerance / 1_000,
+    ).fit(examples)
+    history = fitted.summary.objectiveHistory
+    for iteration, objective in enumerate(history):
+        log.info("iteration %d: objective %.9f", iteration, objective)
+
+    start = np.append(fitted.coefficients.toArray(), fitted.intercept)
+    points = descend(partial(_measure, examples, penalty), start)
     settings = {"regParam": penalty, "standardization": False, "balanceClasses": balance_classes}
-    metadata = {"paramMap": settings, "objective": optimum.objective}
-    return LinearModel(float(optimum.position[-1]), idf, optimum.position[:-1], metadata)
+    for corrections, point in enumerate(islice(points, max_iterations - len(history) + 2)):
+        left, iteration = _left_to_gain(point, penalty), len(history) - 1 + corrections
+        log.info("iteration %d: objective %.9f, up to %.1e to go", iteration, point.objective, left)
+        if left <= tolerance * point.objective:
+            metadata = dict(paramMap=settings, objective=point.objective, corrections=corrections)
+            return LinearModel(float(point.position[-1]), idf, point.position[:-1], metadata)
+    raise NotConverged(f"the objective still fell after {max_iterations} iterations")

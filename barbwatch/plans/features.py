@@ -13,7 +13,7 @@ from barbwatch.operators.cleaning import tokenize, tokenize_cleaned
 from barbwatch.operators.labelling import class_balance, with_label
 from barbwatch.operators.layout import spread
 from barbwatch.operators.tfidf import Featurizer, fit_idf, with_term_counts
-from barbwatch.scratch import cached
+from barbwatch.scratch import stash
 from barbwatch.sources.csv_files import read_cleaned_text
 from barbwatch.sources.feature_store import write_features
 from barbwatch.sources.filesystem import require_apart
@@ -43,10 +43,11 @@ STANDARD_FEATURES = FeatureSettings()
 def _store_features(tokenized: DataFrame, path: str, settings: FeatureSettings) -> LabelCounts:
     labelled = with_label(tokenized, settings.keywords)
     counted = with_term_counts(labelled, num_buckets=settings.num_buckets)
-    with cached(counted.select("record_id", "clean_text", "label", "term_counts")) as counted:
-        balance = class_balance(counted).first()
-        featurizer = Featurizer(fit_idf(counted, settings.num_buckets), settings.separator)
-        write_features(featurizer.weigh(counted), featurizer, path)
+    # Stored by columns, so that counting classes and fitting the IDF weights skip the text.
+    counted = stash(counted.select("record_id", "clean_text", "label", "term_counts"))
+    balance = class_balance(counted).first()
+    featurizer = Featurizer(fit_idf(counted, settings.num_buckets), settings.separator)
+    write_features(featurizer.weigh(counted), featurizer, path)
     counts = LabelCounts(balance.total, balance.toxic, balance.non_toxic)
     log.info("wrote features to %s: %s", path, counts)
     return counts

@@ -3,21 +3,34 @@
 import logging
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LinearSVC, NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barbwatch.operators import roc
-from barbwatch.operators.classifier import STANDARD_FIT, FitSettings, fit_classifier, predict
+from barbwatch.operators.classifier import (
+    STANDARD_FIT,
+    FitSettings,
+    fit_classifier,
+    predict,
+    require_both_classes,
+)
+from barbwatch.operators.labelling import class_balance
+from barbwatch.operators.layout import run_concurrently
 from barbwatch.operators.metrics import CELLS, REPORT_METRICS, with_report_metrics
 from barbwatch.operators.sampling import (
+    TEST,
+    TRAIN,
     held_out_rows,
-    split_sizes,
     train_rows,
     with_random_split,
     with_split,
 )
+from barbwatch.operators.scoring import score_vectors
 from barbwatch.sources.feature_store import read_features, read_featurizer
+from barbwatch.sources.filesystem import require_apart
 from barbwatch.sources.model_store import load_model, require_free, save_model
+from barbwatch.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -27,29 +40,57 @@ def _read_split(spark: SparkSession, feature_path: str) -> DataFrame:
     return with_split(features) if "record_id" in features.columns else with_random_split(features)
 
 
+def _checked_sizes(split: DataFrame) -> dict[str, int]:
+    """Count the splits in one pass, which also shows that the train split has both labels."""
+    counts = class_balance(split, ["split"]).collect()
+    classes = {row.split: (row.toxic, row.non_toxic) for row in counts}
+    train, test = (classes.get(name, (0, 0)) for name in (TRAIN, TEST))
+    require_both_classes(*train)
+    return {
+        "n_records": sum(train) + sum(test),
+        "n_toxic": train[0] + test[0],
+        "n_train": sum(train),
+        "n_test": sum(test),
+    }
+
+
 def _held_out_quality(classifier: Transformer, split: DataFrame) -> DataFrame:
     return roc.evaluate(predict(classifier, held_out_rows(split)), score_col="margin")
 
 
+def _report(quality: DataFrame, n_records: int, *keys: str) -> DataFrame:
+    return with_report_metrics(quality).select(
+        *keys,
+        F.lit(n_records).cast("long").alias("n_records"),
+        (F.col("n_toxic") + F.col("n_non_toxic")).alias("n_test"),
+        *CELLS,
+        "auc",
+        *REPORT_METRICS,
+    )
+
+
 def fit_and_save(
     spark: SparkSession,
     feature_path: str,
     model_path: str,
     replace: bool = False,
     settings: FitSettings = STANDARD_FIT,
-) -> PipelineModel:
+) -> tuple[PipelineModel, dict[str, int]]:
     """Fit on the train split and save a model that goes all the way from raw text to a score.
 
     Nothing is saved if the train split lacks a label, or if the path is taken and ``replace``
     is off. A table from another tool, without ids or IDF weights, gives the classifier alone.
+    Returns the model and the sizes of the splits.
     """
     require_free(spark, model_path, replace)
     split = _read_split(spark, feature_path)
     is_ours = "record_id" in split.columns
     preparation = read_featurizer(spark, feature_path).as_mllib().stages if is_ours else []
-    model = PipelineModel([*preparation, fit_classifier(train_rows(split), settings)])
+    sizes = _checked_sizes(split)
+    classifier = fit_classifier(train_rows(split), settings, classes_checked=True)
+    model = PipelineModel([*preparation, classifier])
     save_model(spark, model, model_path, replace)
-    return model
+    return model, sizes
 
 
 def train(
@@ -60,9 +101,8 @@ def train(
     settings: FitSettings = STANDARD_FIT,
 ) -> DataFrame:
     """`fit_and_save`, returning one row with the split sizes, iterations and held-out AUC."""
-    classifier = fit_and_save(spark, feature_path, model_path, replace, settings).stages[-1]
-    split = _read_split(spark, feature_path)
-    sizes = split_sizes(split).first().asDict()
+    model, sizes = fit_and_save(spark, feature_path, model_path, replace, settings)
+    classifier, split = model.stages[-1], _read_split(spark, feature_path)
     log.info("saved a model at %s: %s", model_path, sizes)
     return _held_out_quality(classifier, split).select(
         *[F.lit(size).cast("long").alias(name) for name, size in sizes.items()],
@@ -79,13 +119,44 @@ def evaluate(spark: SparkSession, feature_path: str, model_path: str | None = No
     """
     split = _read_split(spark, feature_path)
     if model_path is None:
-        classifier = fit_classifier(train_rows(split))
+        n_records = _checked_sizes(split)["n_records"]
+        classifier = fit_classifier(train_rows(split), classes_checked=True)
     else:
-        classifier = load_model(spark, model_path).stages[-1]
-    return with_report_metrics(_held_out_quality(classifier, split)).select(
-        F.lit(split.count()).cast("long").alias("n_records"),
-        (F.col("n_toxic") + F.col("n_non_toxic")).alias("n_test"),
-        *CELLS,
-        "auc",
-        *REPORT_METRICS,
-    )
+        n_records, classifier = split.count(), load_model(spark, model_path).stages[-1]
+    return _report(_held_out_quality(classifier, split), n_records)
+
+
+def compare_classifiers(spark: SparkSession, feature_path: str, report_path: str) -> DataFrame:
+    """Fit logistic regression, naive Bayes and a linear SVM on the same train split.
+
+    Stores the figures of `evaluate` for each ``classifier``, replacing an earlier report. Returns
+    each record with the three margins, where above 0 predicts toxic.
+    """
+    require_apart(spark, feature_path, report_path)
+    scored = _read_split(spark, feature_path)
+    n_records, train = _checked_sizes(scored)["n_records"], train_rows(scored)
+
+    def logistic():
+        model = fit_classifier(train, classes_checked=True)
+        return model.coefficients.toArray(), model.intercept
+
+    def bayes():
+        model = NaiveBayes(smoothing=1.0).fit(train)
+        non_toxic, toxic = model.theta.toArray()
+        return toxic - non_toxic, float(model.pi[1] - model.pi[0])
+
+    def svm():
+        model = LinearSVC(maxIter=30, regParam=0.01).fit(train)
+        return model.coefficients.toArray(), model.intercept
+
+    fits = (logistic, bayes, svm)
+    for fit, linear in zip(fits, run_concurrently(spark, lambda fit: fit(), fits)):
+        scored = score_vectors(scored, "features", *linear).drop("probability", "prediction")
+        scored = scored.withColumnRenamed("margin", f"{fit.__name__}_margin")
+
+    margins = [F.col(f"{fit.__name__}_margin").alias(fit.__name__) for fit in fits]
+    stacked = held_out_rows(scored).unpivot("label", margins, "classifier", "margin")
+    predicted = stacked.withColumn("prediction", (F.col("margin") > 0).cast("double"))
+    quality = roc.evaluate(predicted, ["classifier"], "margin")
+    replace_table(_report(quality, n_records, "classifier"), report_path)
+    return scored.drop("clean_text", "features")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barbwatch.operators import bootstrap, metrics, prediction_log, roc
+from barbwatch.plans import calibration
 from barbwatch.queries import inputs
 from barbwatch.queries import sql_parts as sql
-from barbwatch.sources.tables import read_table
+from barbwatch.scratch import scratch_path
+from barbwatch.sources.tables import read_table, table_path
 
 _RUN = ["run_name"]
 
@@ -190,3 +192,10 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = inputs.predictions(spark, data_dir, keep=["record_id"])
     errors = prediction_log.most_confident_errors(predictions, inputs.comments(spark, data_dir))
     return errors.select(*_RUN, "error_kind", "rank", "prediction_id", "score", "body")
+
+
+def score_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct each classifier's scores by a stored, order-keeping map to observed toxic rates."""
+    log, folder = table_path(data_dir, "prediction_log"), scratch_path(spark, "calibration")
+    calibration.learn_score_maps(spark, log, f"{folder}/maps")
+    return calibration.correct_scores(spark, log, f"{folder}/maps", f"{folder}/scores")

@@ -6,6 +6,7 @@ from barbwatch.functions.numeric import ratio
 from barbwatch.operators import monitoring, scoring
 from barbwatch.operators.cleaning import tokenize
 from barbwatch.operators.layout import spread
+from barbwatch.operators.ranking import with_bodies
 from barbwatch.operators.vocabulary import bucket_contents
 from barbwatch.plans.scoring import evaluate_registry, score_corpus
 from barbwatch.queries import inputs
@@ -175,7 +176,9 @@ def review_queue(
 ) -> DataFrame:
     """Give each community's moderators the 20 highest-scoring flags that are still undecided."""
     scored = _scored_comments(spark, data_dir, model_name)
-    queue = monitoring.queue_for_review(scored, inputs.reviews(spark, data_dir))
+    flags = scored.select("community", "record_id", "margin", "prediction")
+    ranked = monitoring.queue_for_review(flags, inputs.reviews(spark, data_dir))
+    queue = with_bodies(ranked, inputs.comments(spark, data_dir))
     return queue.select("community", "rank", "record_id", "margin", "body")
 
 

@@ -10,7 +10,7 @@ from barbwatch.model import LinearModel
 from barbwatch.operators import experiments
 from barbwatch.operators.classifier import fit_classifier, predict
 from barbwatch.operators.keyword_weights import keyword_odds
-from barbwatch.operators.labelling import with_label
+from barbwatch.operators.labelling import verdicts, with_hits, with_label
 from barbwatch.operators.layout import spread
 from barbwatch.operators.ridge import fit_ridge
 from barbwatch.operators.sampling import held_out_rows, train_rows, with_split
@@ -41,6 +41,12 @@ def evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.evaluate(spark, inputs.stored_features(spark, data_dir))
 
 
+def classifier_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare logistic regression with naive Bayes and a linear SVM on the same split."""
+    features = inputs.stored_features(spark, data_dir)
+    return training.compare_classifiers(spark, features, scratch_path(spark, "comparison"))
+
+
 def dumps_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the monthly dumps to a saved model and its report."""
     return end_to_end.run_all(spark, [inputs.comments_path(data_dir)], scratch_path(spark, "run"))
@@ -132,4 +138,6 @@ def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from moderators' verdicts how much each keyword raises the odds of toxicity."""
-    return keyword_odds(inputs.reviewed(spark, data_dir))
+    hits = with_hits(inputs.tokenized(spark, data_dir)).select("record_id", "hits")
+    reviewed = hits.join(verdicts(inputs.reviews(spark, data_dir)), "record_id")
+    return keyword_odds(reviewed.selectExpr("hits AS tokens", "CAST(verdict AS double) AS label"))

@@ -55,9 +55,9 @@ def test_maintenance_commands(run, small_dir, tmp_path):
     assert "new_label" in run("relabel", tmp_path / "corpus", lexicons, "insults_only")
 
 
-def test_metrics_with_bounded_state(spark, run, small_dir, tmp_path):
+def test_live_metrics(spark, run, small_dir, tmp_path):
     log = f"{small_dir}/prediction_log.parquet"
-    run("stream-metrics", log, tmp_path, "--forget-after", "7 days")
+    run("stream-metrics", log, tmp_path)
     stored = daily_table(spark, str(tmp_path)).read().toArrow()
     assert_same_table(stored, run_sql(STREAM_DAILY_METRICS_SQL, small_dir))
 
@@ -68,11 +68,11 @@ def test_metrics_with_bounded_state(spark, run, small_dir, tmp_path):
         ("stream-hourly", ["raw_comments"], "hourly"),
         ("stream-flareups", ["raw_comments"], "flareups"),
         ("stream-reviews", ["raw_comments", "reviews"], "pairs"),
-        ("validate", ["sample_files"], "_SUCCESS"),
+        ("validate --archived", ["sample_files"], "_SUCCESS"),
         ("export", ["raw_comments"], "_SUCCESS"),
         ("clean", ["raw_comments"], "_SUCCESS"),
     ],
 )
 def test_commands_leave_their_output(run, small_dir, tmp_path, command, tables, output):
-    run(command, *(f"{small_dir}/{table}.parquet" for table in tables), tmp_path)
+    run(*command.split(), *(f"{small_dir}/{table}.parquet" for table in tables), tmp_path)
     assert (tmp_path / output).exists()

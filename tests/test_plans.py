@@ -1,13 +1,24 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from barbwatch import scratch
 from barbwatch.errors import BarbwatchError
-from barbwatch.operators import cleaning, labelling, layout, scoring, vocabulary
+from barbwatch.operators import (
+    cleaning,
+    labelling,
+    layout,
+    lexicons,
+    prediction_log,
+    roc,
+    scoring,
+    vocabulary,
+)
 from barbwatch.operators.trends import find_flareups
 from barbwatch.queries import inputs
 from barbwatch.queries.catalog import all_queries
@@ -26,6 +37,35 @@ def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": 1_000})
 
 
+@pytest.fixture
+def all_plans(spark, monkeypatch):
+    """The plans of a result and of all that was checkpointed or stashed on the way to it."""
+    plans = []
+
+    def recording(step):
+        def recorded(frame, *arguments):
+            result = step(frame, *arguments)
+            plans.append(plan_of(frame))
+            return result
+
+        return recorded
+
+    for owner, name in ((type(spark.range(0)), "checkpoint"), (scratch, "_write_and_reopen")):
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return lambda frame: "\n".join([plan_of(frame), *plans])
+
+
+@pytest.fixture
+def eager_skew_splitting(configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+
+
 def test_scoring_needs_no_shuffle_and_cleans_and_hashes_once(spark, small_dir):
     model = ModelRegistry(spark, small_dir).load("lr_v3")
     labelled = labelling.label_comments(inputs.comments(spark, small_dir))
@@ -53,8 +93,8 @@ def test_a_landed_dump_is_read_without_the_others(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", ["review_queue", "community_top_words", "model_top_buckets"])
-def test_top_lists_are_thinned_before_their_shuffle(spark, small_dir, name):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, small_dir)))
+def test_top_lists_are_thinned_before_their_shuffle(spark, small_dir, all_plans, name):
+    assert re.search(r"WindowGroupLimit .*Partial", all_plans(QUERIES[name](spark, small_dir)))
 
 
 @pytest.mark.parametrize("name", ["roc_auc", "roc_pr_curve", "metrics_by_community"])
@@ -76,19 +116,49 @@ def test_no_window_orders_all_scores_of_a_classifier(spark, small_dir, name):
         "threshold_sweep",
     ],
 )
-def test_no_cross_join_and_no_python(spark, small_dir, name):
-    plan = plan_of(QUERIES[name](spark, small_dir))
-    assert not re.search("CartesianProduct|NestedLoop|Python", plan)
-
-
-def test_a_hot_hour_of_a_thread_is_split_over_tasks(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        }
-    )
+def test_no_cross_join_and_no_python(spark, small_dir, all_plans, name):
+    plans = all_plans(QUERIES[name](spark, small_dir))
+    assert "FileScan" in plans and not re.search("CartesianProduct|NestedLoop|Python", plans)
+
+
+@pytest.mark.parametrize("name", ["keyword_weight_fit", "review_queue"])
+def test_no_text_goes_into_the_join_with_reviews(spark, small_dir, monkeypatch, name):
+    frame_type, joined = type(spark.range(0)), []
+    join = frame_type.join
+
+    def recorded(left, right, *how):
+        if any("reviews" in file for file in right.inputFiles()):
+            joined.extend(left.columns)
+        return join(left, right, *how)
+
+    monkeypatch.setattr(frame_type, "join", recorded)
+    QUERIES[name](spark, small_dir)
+    assert joined and not {"body", "clean_text", "tokens"} & set(joined)
+
+
+@pytest.mark.parametrize("join", ["records", "buckets", "terms", "edges"])
+def test_a_hot_key_is_split_over_tasks(spark, eager_skew_splitting, all_plans, monkeypatch, join):
+    monkeypatch.setattr(roc, "_MAX_BROADCAST_EDGES", 0)
+    many, one = spark.range(50_000, numPartitions=8), spark.range(1)
+    scores = ["id % 2D AS label", "id / 50000 AS score", "0D AS prediction"]
+    predictions = materialize(many.selectExpr("'run' AS run_name", "0L AS record_id", *scores))
+    comments = many.selectExpr("id AS record_id", "0D AS label", "array('same') AS tokens")
+    effects = one.selectExpr("'model' AS model_name", "-1 AS bucket", "id + 1D AS effect")
+    result = {
+        "records": lambda: prediction_log.error_rates_by(
+            predictions, one.selectExpr("id AS record_id", "'main' AS community"), "community"
+        ),
+        "buckets": lambda: scoring.score_with_each(comments, materialize(effects), ["record_id"]),
+        "terms": lambda: lexicons.compare_lexicons(
+            comments, materialize(one.selectExpr("'list' AS lexicon", "'same' AS term"))
+        ),
+        "edges": lambda: roc.binned_auc(predictions, ["run_name"]),
+    }
+    (frame := result[join]()).collect()
+    assert "skew=true" in all_plans(frame)
+
+
+def test_a_hot_hour_of_a_thread_is_split_over_tasks(spark, eager_skew_splitting):
     posts = spark.range(50_000, numPartitions=8).select(
         F.lit(1).alias("thread_id"),
         F.timestamp_micros("id").alias("created_at"),
@@ -113,6 +183,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    settings = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    with scratch.workspace(spark) as store:
+        step = store(spark.range(10).repartition(2))
+        result = scratch.stash(step)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in step.inputFiles())
+    assert result.count() == 10
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == settings
+
+
 def session_without_a_checkpoint_folder(master: str) -> Mock:
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
 from barbwatch.errors import BarbwatchError, MissingClass, NotConverged, OutputExists
@@ -204,6 +205,23 @@ def test_the_loss_falls_from_that_of_a_constant(spark, awkward_dir):
     assert set(predicted.record_id) == set(split.record_id[split.split == "test"])
 
 
+def test_predictions_equal_those_of_a_plain_mllib_pipeline(spark, medium_dir):
+    records = with_split(inputs.labelled(spark, medium_dir))
+    stages = [
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=10_000),
+        IDF(inputCol="counts", outputCol="features"),
+        LogisticRegression(maxIter=10),
+    ]
+    *preparation, fitted = Pipeline(stages=stages).fit(records.where("split = 'train'")).stages
+    test = PipelineModel(preparation).transform(records.where("split = 'test'"))
+    vectors = test.orderBy("record_id").select("features").collect()
+    coefficients = fitted.coefficients.toArray()
+    margins = np.array([row[0].dot(coefficients) for row in vectors]) + fitted.intercept
+    predicted = training.logreg_predict(spark, medium_dir).orderBy("record_id").toPandas()
+    np.testing.assert_allclose(predicted.margin, margins, atol=1e-6)
+    np.testing.assert_allclose(predicted.probability, sigmoid(margins), atol=1e-6)
+
+
 @pytest.mark.parametrize("query", [training.final_model_fit, training.model_save])
 def test_exported_weights_reproduce_the_labels(spark, awkward_dir, query):
     table, matrix = query(spark, awkward_dir), FeatureMatrix(awkward_dir)
@@ -244,12 +262,27 @@ def test_one_huge_comment_does_not_stall_the_ridge_fit(spark, tmp_path, ending):
     assert_ridge_optimum(spark, write_tables(tmp_path, raw_comments=rows))
 
 
-def test_gradients_merged_in_lanes_give_the_same_fit(spark, awkward_dir, monkeypatch):
-    records, fit = inputs.labelled(spark, awkward_dir), partial(ridge.fit_ridge, penalty=1.0)
-    direct = experiments.fit_on_all(records, fit)
-    monkeypatch.setattr(ridge, "MERGE_LANES", 2)
-    monkeypatch.setattr(ridge, "sized_for_solver", lambda train, _: train.repartition(3))
-    np.testing.assert_allclose(experiments.fit_on_all(records, fit).effects, direct.effects)
+def test_mllib_alone_reaches_the_optimum_on_ordinary_data(spark, medium_dir):
+    fit = partial(ridge.fit_ridge, penalty=0.01)
+    model = experiments.fit_on_all(inputs.labelled(spark, medium_dir), fit)
+    assert model.metadata["corrections"] == 0
+
+
+def test_three_classifiers_are_compared_on_one_split(spark, medium_dir, tmp_path):
+    features = inputs.stored_features(spark, medium_dir)
+    margins = jobs.compare_classifiers(spark, features, str(tmp_path))
+    scored, matrix = margins.orderBy("record_id").toPandas(), FeatureMatrix(medium_dir)
+    classes = [((scored.split == "train") & (scored.label == n)).to_numpy() for n in (0, 1)]
+    calm, rude = (matrix.gradient(rows) * len(rows) + 1 for rows in classes)
+    prior = np.log((classes[1].sum() + 1) / (classes[0].sum() + 1))
+    by_hand = matrix.margins(prior, np.log(rude / rude.sum()) - np.log(calm / calm.sum()))
+    np.testing.assert_allclose(scored.bayes_margin, by_hand, atol=1e-6)
+
+    test, report = scored[scored.split == "test"], spark.read.parquet(str(tmp_path)).collect()
+    aucs = {row.classifier: row.auc for row in report}
+    for name in ("logistic", "bayes", "svm"):
+        assert aucs[name] == pytest.approx(pairwise_auc(test.label, test[f"{name}_margin"]))
+    assert min(aucs["logistic"], aucs["svm"]) > 0.85
 
 
 def test_running_out_of_iterations_is_an_error(spark, awkward_dir):
@@ -328,6 +361,10 @@ def test_backtest_tests_each_dump_on_the_earlier_ones(spark, tmp_path):
     ]
 
 
+def test_backtest_quality_on_a_real_corpus(spark, large_dir):
+    assert min(rows_of(training.next_dump_backtest(spark, large_dir), "auc")) > (0.85,)
+
+
 def test_backtest_without_anything_to_train_on(spark, calm_dir, empty_dir):
     assert rows_of(training.next_dump_backtest(spark, calm_dir)) == [("1", 15, 15, 0, None, None)]
     assert training.next_dump_backtest(spark, empty_dir).isEmpty()
