@@ -27,8 +27,8 @@ from barbwatch.operators.tfidf import Featurizer, fit_idf
 
 log = logging.getLogger(__name__)
 
-# Where MLlib converges at all, it needs well under this many iterations.
-_MLLIB_ITERATIONS = 300
+# Where MLlib converges at all, it needs fewer than this many iterations.
+_MLLIB_ITERATIONS = 150
 
 
 def _measure(examples: DataFrame, penalty: float, position: np.ndarray) -> Point:

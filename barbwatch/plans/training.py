@@ -69,28 +69,33 @@ def _report(quality: DataFrame, n_records: int, *keys: str) -> DataFrame:
     )
 
 
+def _fit_save_and_count(
+    spark: SparkSession, feature_path: str, model_path: str, replace: bool, settings: FitSettings
+) -> tuple[PipelineModel, dict[str, int]]:
+    require_free(spark, model_path, replace)
+    split = _read_split(spark, feature_path)
+    is_ours = "record_id" in split.columns
+    preparation = read_featurizer(spark, feature_path).as_mllib().stages if is_ours else []
+    sizes = _checked_sizes(split)
+    classifier = fit_classifier(train_rows(split), settings, classes_checked=True)
+    model = PipelineModel([*preparation, classifier])
+    save_model(spark, model, model_path, replace)
+    return model, sizes
+
+
 def fit_and_save(
     spark: SparkSession,
     feature_path: str,
     model_path: str,
     replace: bool = False,
     settings: FitSettings = STANDARD_FIT,
-) -> tuple[PipelineModel, dict[str, int]]:
+) -> PipelineModel:
     """Fit on the train split and save a model that goes all the way from raw text to a score.
 
     Nothing is saved if the train split lacks a label, or if the path is taken and ``replace``
     is off. A table from another tool, without ids or IDF weights, gives the classifier alone.
-    Returns the model and the sizes of the splits.
     """
-    require_free(spark, model_path, replace)
-    split = _read_split(spark, feature_path)
-    is_ours = "record_id" in split.columns
-    preparation = read_featurizer(spark, feature_path).as_mllib().stages if is_ours else []
-    sizes = _checked_sizes(split)
-    classifier = fit_classifier(train_rows(split), settings, classes_checked=True)
-    model = PipelineModel([*preparation, classifier])
-    save_model(spark, model, model_path, replace)
-    return model, sizes
+    return _fit_save_and_count(spark, feature_path, model_path, replace, settings)[0]
 
 
 def train(
@@ -101,7 +106,7 @@ def train(
     settings: FitSettings = STANDARD_FIT,
 ) -> DataFrame:
     """`fit_and_save`, returning one row with the split sizes, iterations and held-out AUC."""
-    model, sizes = fit_and_save(spark, feature_path, model_path, replace, settings)
+    model, sizes = _fit_save_and_count(spark, feature_path, model_path, replace, settings)
     classifier, split = model.stages[-1], _read_split(spark, feature_path)
     log.info("saved a model at %s: %s", model_path, sizes)
     return _held_out_quality(classifier, split).select(
