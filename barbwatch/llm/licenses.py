@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barbwatch.llm.license_templates import BASE_PHRASES, DEFAULT_TEMPLATES, Template
 from barbwatch.llm.words import bare_words, document_key, hash_ahead, positions
+from barbwatch.operators.layout import with_computed
 from barbwatch.scratch import stash
 
 GRAM_WORDS = 3
@@ -111,10 +112,16 @@ def _matches(votes: DataFrame, templates: DataFrame) -> DataFrame:
     """The bands whose span has enough of its template's words in place."""
     needed = F.col("length") * F.col("min_percent")
     longer = F.greatest("length", F.col("last_word") - F.col("first_word") + 1)
+
+    def near_strongest(vote: Column) -> Column:
+        """Bounds a span, since a phrase that is repeated without end chains diagonals together."""
+        return F.abs(vote["diagonal"] - F.col("votes")[0]["diagonal"]) <= F.col("slack")
+
     return (
         _bands(votes.where(F.col("template").isNotNull()))
         .join(F.broadcast(templates.drop("words", "hashes")), "template")
         .where(100 * F.size("votes") * F.col("width") >= needed)
+        .transform(with_computed, "votes", F.filter("votes", near_strongest))
         .withColumn("first_word", F.array_min("votes.at"))
         .withColumn("last_word", F.array_max("votes.at") + F.col("width") - 1)
         .withColumn("in_place", longer - F.levenshtein(_span_spelling(), "spelling"))

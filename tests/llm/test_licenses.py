@@ -36,6 +36,7 @@ def test_base_phrases_match_brute_force(spark):
         *[(300, "mit license mit-license"), (None, "MIT license")] * 2,
         (300, "general public license"),
         (301, " ".join([*prose(1, 50_000), *["apache license"] * 2_000])),
+        (303, "general public license " * 20_000),
         (302, "submit license, émit license, mit license"),
     ]
     found = scan_licenses(documents(spark, rows))
