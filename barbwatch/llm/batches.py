@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # The text that a task works on at once. Its working arrays are some twenty times as large.
 SLICE_BYTES = 2 << 20
@@ -62,6 +63,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def hash_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The unsigned 64-bit hashes of the distinct words, and each word's index among them."""
+    coded = words.cast(pa.large_binary()).dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(coded.dictionary)), np.uint64)
+    return hashes, coded.indices.to_numpy()
+
+
 class SegmentEncoder:
     """Encodes texts as lists of 32-bit numbers, working out each distinct segment only once.
 

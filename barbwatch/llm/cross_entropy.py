@@ -9,22 +9,14 @@ that they saw. Each backs a bigram off to the add-one unigram, with the weight o
 A token is left out of the counts that predict it, so no model is rewarded for having seen it.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barbwatch.llm.batches import split_words, text_slices
+from barbwatch.llm.word_ids import CORPORA, NumberedCorpus, is_rare, number_words
 from barbwatch.scratch import Store, stash, workspace
 
-# The token that starts and ends a text, and that of any word outside the vocabulary.
-BOUNDARY, UNKNOWN = 0, 1
-_N_RESERVED = 2
-
-_MODELS = ("target", "background")
+# A bigram holds the id of its first token above this many bits for that of its second.
+_ID_BITS = 32
 
 # The commonest bigrams of a sample of this many tokens are looked up by broadcast, and all others
 # in a shuffle, where none is then hot. The sample decides the route of a bigram, never its count.
@@ -35,80 +27,76 @@ _ROUTING_TOKENS = 1 << 23
 _UNITS_PER_BIT = 1 << 20
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        words, _ = split_words(pc.utf8_lower(batch["text"]))
-        yield pa.record_batch(words.value_counts().flatten(), names=["word", "n"])
-
+def _bigrams(texts: DataFrame) -> DataFrame:
+    """One row per token, with it and the token before it as one number.
 
-def _vocabulary(target: DataFrame, size: int, min_count: int) -> list[str]:
-    """The commonest words of the target, but for the monstrous, which would make it unbounded."""
-    counts = target.select("text").mapInArrow(_count_words, "word string, n long")
-    totals = counts.where(F.length("word") <= 64).groupBy("word").agg(F.sum("n").alias("n"))
-    commonest = totals.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(size)
-    return commonest.select("word").toArrow()["word"].to_pylist()
+    The token that ends a text also stands before its first word.
+    """
+    tokens = texts.select("*", F.posexplode("ids"))
+    before = F.coalesce(F.get("ids", F.col("pos") - 1), F.element_at("ids", -1))
+    bigram = F.shiftleft(before.cast("long"), _ID_BITS) + F.col("col")
+    return tokens.select("doc_id", "in_target", bigram.alias("bigram"))
 
 
-def _encode(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    known = docs.sparkSession.sparkContext.broadcast(pa.array(vocabulary, pa.string()))
+def _word() -> Column:
+    return F.col("bigram").bitwiseAND((1 << _ID_BITS) - 1)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, offsets = split_words(pc.utf8_lower(batch["text"]))
-            ranks = pc.index_in(words, known.value).fill_null(UNKNOWN - _N_RESERVED).to_numpy()
-            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ranks + _N_RESERVED)
-            columns = [batch["doc_id"], batch["in_target"], pa.array(np.diff(offsets)), ids]
-            yield pa.record_batch(columns, names=["doc_id", "in_target", "n_words", "ids"])
 
-    return docs.mapInArrow(encode, "doc_id long, in_target int, n_words long, ids array<int>")
+def _counted_by(tokens: DataFrame, *key: str) -> DataFrame:
+    same = Window.partitionBy(*key)
+    counts = {"target": F.sum("in_target").over(same), "background": F.count("*").over(same)}
+    return tokens.withColumns(counts)
 
 
-def _bigrams(encoded: DataFrame, n_ids: int) -> DataFrame:
-    """One row per predicted token, with it and the token before it as one number."""
-    with_end = F.concat("ids", F.array(F.lit(BOUNDARY)))
-    tokens = encoded.where(F.col("n_words") > 0).select("*", F.posexplode(with_end))
-    before = F.coalesce(F.get("ids", F.col("pos") - 1), F.lit(BOUNDARY))
-    bigram = before.cast("long") * n_ids + F.col("col")
-    return tokens.select("doc_id", "in_target", bigram.alias("bigram"))
+def _as_word_counts(words: DataFrame) -> DataFrame:
+    counts = (F.col(name).alias(f"word_{name}") for name in CORPORA)
+    return words.select(F.col("id").cast("long"), *counts)
 
 
-def _counts() -> list[Column]:
-    return [F.sum("in_target").alias("target"), F.count("*").alias("background")]
+def _common_bigrams(corpus: NumberedCorpus) -> DataFrame:
+    share = min(1.0, _ROUTING_TOKENS / max(corpus.n_tokens["background"], 1))
+    sample = _bigrams(corpus.texts.sample(share, seed=0)).where(~is_rare(_word()))
+    repeated = sample.groupBy("bigram").count().where(F.col("count") > 1)
+    return repeated.orderBy(F.desc("count"), "bigram").limit(_COMMON_BIGRAMS).select("bigram")
 
 
-def _with_bigram_counts(encoded: DataFrame, n_ids: int, n_tokens: int, store: Store) -> DataFrame:
-    """`_bigrams`, each with its exact count in the ``target`` and in the ``background``."""
-    sample = encoded.sample(min(1.0, _ROUTING_TOKENS / max(n_tokens, 1)), seed=0)
-    repeated = _bigrams(sample, n_ids).groupBy("bigram").count().where(F.col("count") > 1)
-    common = store(repeated.orderBy(F.desc("count"), "bigram").limit(_COMMON_BIGRAMS))
-    common = F.broadcast(common.select("bigram"))
+def _with_counts(corpus: NumberedCorpus, store: Store) -> DataFrame:
+    """`_bigrams`, each with the exact counts of it and of its second word in both corpora.
 
-    tokens = _bigrams(encoded, n_ids)
-    common_counts = store(tokens.join(common, "bigram").groupBy("bigram").agg(*_counts()))
-    same_bigram = Window.partitionBy("bigram")
-    rare = tokens.join(common, "bigram", "left_anti").withColumns(
-        {
-            "target": F.sum("in_target").over(same_bigram),
-            "background": F.count("*").over(same_bigram),
-        }
+    A token is shuffled at most once: by word if that is rare, else by bigram if that is.
+    """
+    tokens = _bigrams(corpus.texts)
+    common = F.broadcast(store(_common_bigrams(corpus)))
+    common_counts = store(
+        tokens.join(common, "bigram")
+        .groupBy("bigram")
+        .agg(F.sum("in_target").alias("target"), F.count("*").alias("background"))
+    )
+    uncommon = tokens.where(~is_rare(_word())).join(common, "bigram", "left_anti")
+    of_common_words = (
+        tokens.join(F.broadcast(common_counts), "bigram")
+        .unionByName(_counted_by(uncommon, "bigram"))
+        .withColumn("id", _word())
+        .join(F.broadcast(_as_word_counts(corpus.common_words)), "id")
     )
-    return tokens.join(F.broadcast(common_counts), "bigram").unionByName(rare)
+    of_rare_words = (
+        tokens.where(is_rare(_word()))
+        .withColumn("id", _word())
+        .join(_as_word_counts(corpus.rare_words), "id")
+    )
+    return of_common_words.unionByName(_counted_by(of_rare_words, "id", "bigram"))
 
 
 def cross_entropy_difference(
-    docs: DataFrame,
-    in_target: Column,
-    vocabulary_size: int = 1 << 16,
-    min_count: int = 2,
-    prior: float = 500.0,
+    docs: DataFrame, in_target: Column, *, min_count: int = 2, prior: float = 500.0
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``target_bits``, ``background_bits`` and their ``difference``.
 
     The figures are mean losses per token; the lower the difference, the more a document is like
     the rows where ``in_target`` is true. To aim at outside text, add its rows to ``docs``. Tokens
     are the lower-cased words between ASCII white space, and the end of the text. The vocabulary is
-    the ``vocabulary_size`` commonest words that the target has ``min_count`` times, ties going by
-    code point. Any other word is counted and scored as the unknown word.
+    every word that the target has ``min_count`` times, however many these are. Any other word is
+    counted and scored as the unknown word.
 
     Every token of every text counts. A null or blank text has no tokens and null figures. Rows
     that share an id, or have none, count one by one and are scored together. A null ``in_target``
@@ -117,33 +105,24 @@ def cross_entropy_difference(
     flag = F.coalesce(in_target, F.lit(False)).cast("int").alias("in_target")
     docs = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"), flag)
     with workspace(docs.sparkSession) as store:
-        vocabulary = _vocabulary(docs.where(F.col("in_target") == 1), vocabulary_size, min_count)
-        n_ids = len(vocabulary) + _N_RESERVED
-        encoded = store(_encode(docs, vocabulary))
-
-        word, before = F.col("bigram") % n_ids, F.expr(f"bigram div {n_ids}")
-        unigrams = store(_bigrams(encoded, n_ids).groupBy(word.alias("id")).agg(*_counts()))
-        totals = unigrams.agg(*(F.sum(name).alias(name) for name in _MODELS)).fillna(0).first()
-        tokens = _with_bigram_counts(encoded, n_ids, totals["background"], store)
-        for role, token in (("word", word), ("before", before)):
-            lookup = unigrams.toDF(role, *(f"{role}_{model}" for model in _MODELS))
-            tokens = tokens.join(F.broadcast(lookup), token == F.col(role))
+        corpus = number_words(docs, min_count, store)
 
         def loss(model: str, own: Column) -> Column:
-            alone = (F.col(f"word_{model}") - own + 1) / (F.lit(totals[model] + n_ids) - own)
-            likelihood = (F.col(model) - own + prior * alone) / (
-                F.col(f"before_{model}") - own + prior
-            )
-            return F.rint(-F.log2(likelihood) * _UNITS_PER_BIT).cast("long").alias(model)
-
-        losses = tokens.select(
+            seen = F.col(f"word_{model}") - own
+            alone = (seen + 1) / (F.lit(corpus.n_tokens[model] + corpus.n_ids) - own)
+            # Each token of a text stands before exactly one, so dividing by its own count gives
+            # the text the same loss as dividing by that of the token before, and spares a lookup.
+            factor = (F.col(model) - own + prior * alone) / (seen + prior)
+            return F.rint(-F.log2(factor) * _UNITS_PER_BIT).cast("long").alias(model)
+
+        losses = _with_counts(corpus, store).select(
             "doc_id", loss("target", F.col("in_target")), loss("background", F.lit(1))
         )
-        wordless = encoded.where(F.col("n_words") == 0).select("doc_id")
+        wordless = corpus.texts.where(F.size("ids") == 0).select("doc_id")
         n_tokens = F.count("target")
         bits = [
             F.try_divide(F.sum(model) / _UNITS_PER_BIT, n_tokens).alias(f"{model}_bits")
-            for model in _MODELS
+            for model in CORPORA
         ]
         scores = (
             losses.unionByName(wordless, allowMissingColumns=True)

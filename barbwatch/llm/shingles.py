@@ -5,11 +5,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from barbwatch.llm.batches import as_list, offsets_of, split_words, text_slices
+from barbwatch.llm.batches import hash_words, offsets_of, split_words, text_slices
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -17,10 +16,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 def _shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     words, offsets = split_words(pc.ascii_lower(texts))
-    coded = words.cast(pa.large_binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(coded.dictionary)), np.uint64)
+    hashes, codes = hash_words(words)
     # Zeros follow each text, so that the one shingle of a short text holds nothing of the next.
-    padded = np.insert(hashes[coded.indices.to_numpy()], np.repeat(offsets[1:], width), 0)
+    padded = np.insert(hashes[codes], np.repeat(offsets[1:], width), 0)
     rolling = np.zeros(len(padded) - width + 1, np.uint64)
     for ahead in range(width):
         rolling = (rolling ^ padded[ahead : ahead + len(rolling)]) * _MIXER

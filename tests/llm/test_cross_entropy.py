@@ -4,18 +4,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from barbwatch.llm import cross_entropy
+from barbwatch.llm import cross_entropy, word_ids
 from barbwatch.llm.cross_entropy import cross_entropy_difference
 from barbwatch.llm.queries import read_documents
+from barbwatch.scratch import stash
 from tests.comparison import pairwise_auc
 from tests.llm.corpora import documents, odd_rows, prose, spaced_words
 
 
-def brute_force(rows, is_target, vocabulary_size, prior):
+def brute_force(rows, is_target, prior):
     texts = [(doc_id, spaced_words((text or "").lower())) for doc_id, text in rows]
     seen = Counter(word for doc_id, words in texts if is_target(doc_id) for word in words)
-    ranked = sorted((-count, word) for word, count in seen.items() if count >= 2)
-    vocabulary = {word for _, word in ranked[:vocabulary_size]}
+    vocabulary = {word for word, count in seen.items() if count >= 2}
 
     def bigrams(words):
         tokens = [" edge", *(word if word in vocabulary else " other" for word in words), " edge"]
@@ -41,18 +41,32 @@ def brute_force(rows, is_target, vocabulary_size, prior):
     return scores
 
 
-@pytest.mark.parametrize("n_common, below", [(20, 30), (1 << 18, 0)])
-def test_scores_match_brute_force_on_either_route(spark, monkeypatch, n_common, below):
-    monkeypatch.setattr(cross_entropy, "_COMMON_BIGRAMS", n_common)
+@pytest.mark.parametrize(
+    "n_words, n_bigrams, below", [(700, 20, 30), (1, 20, 3_000), (1 << 22, 1 << 18, 0)]
+)
+def test_scores_match_brute_force_on_every_route(spark, monkeypatch, n_words, n_bigrams, below):
+    monkeypatch.setattr(word_ids, "_COMMON_WORDS", n_words)
+    monkeypatch.setattr(cross_entropy, "_COMMON_BIGRAMS", n_bigrams)
     rows = [*odd_rows(), *((at, " ".join(prose(at, 60, 20 + at))) for at in range(80))]
     in_target = F.col("doc_id").between(0, below - 1)
-    found = cross_entropy_difference(documents(spark, rows), in_target, 30, prior=5.0).collect()
-    expected = brute_force(rows, lambda doc_id: doc_id in range(below), 30, 5.0)
+    found = cross_entropy_difference(documents(spark, rows), in_target, prior=5.0).collect()
+    expected = brute_force(rows, lambda doc_id: doc_id in range(below), 5.0)
     assert len(found) == len(expected)
     for doc_id, *figures in found:
         assert figures == pytest.approx(expected[doc_id], abs=1e-5)
 
 
+def test_the_vocabulary_outgrows_what_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(word_ids, "_COMMON_WORDS", 100)
+    rows = [(at, " ".join(f"hot w{at // 2}x{n}" for n in range(1_000))) for at in range(140)]
+    docs = documents(spark, rows).select("doc_id", "text", F.lit(1).alias("in_target"))
+    corpus = word_ids.number_words(docs, 2, stash)
+    assert corpus.n_ids == 70_000 + len(["hot", "end of text", "unknown"])
+    assert corpus.common_words.select("background").collect() == [(140_000,)]
+    used = corpus.texts.select(F.explode("ids").alias("id")).distinct()
+    assert used.where(F.col("id") != word_ids.UNKNOWN).count() == corpus.n_ids - 1
+
+
 def test_held_out_good_documents_score_lower_than_junk(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     docs = read_documents(spark, large_dir).join(labels, "doc_id")
