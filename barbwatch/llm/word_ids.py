@@ -115,20 +115,21 @@ def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["ids"].flatten().to_numpy().copy()
         offsets = offsets_of(pc.list_value_length(batch["ids"]).to_numpy())
-        gaps = np.flatnonzero(ids == _WAITING)
-        found, owners = batch["found"].flatten(), pc.list_parent_indices(batch["found"]).to_numpy()
-        filled = np.searchsorted(gaps, offsets)[owners] + found.field("gap").to_numpy()
-        ids[gaps] = UNKNOWN
-        ids[gaps[filled]] = found.field("id").to_numpy()
+        ids[ids == _WAITING] = batch["found"].flatten().to_numpy()
         yield batch.select(["doc_id", "in_target"]).append_column("ids", _lists(ids, offsets))
 
 
 def _completed(drafts: DataFrame, rare: DataFrame, store: Store) -> DataFrame:
+    """The drafts with an id for each waiting word: its own, or else `UNKNOWN`."""
+    # As one number, place and id are gathered and sorted much faster than as a struct.
+    placed = F.col("gap") * (_GREATEST_ID + 1) + F.coalesce("id", F.lit(UNKNOWN))
+    in_order = F.sort_array(F.collect_list(placed))
+    ids = F.transform(in_order, lambda one: one.bitwiseAND(_GREATEST_ID).cast("int"))
     found = (
         drafts.select("row", F.posexplode("waiting").alias("gap", "word"))
-        .join(rare, "word")
+        .join(rare, "word", "left")
         .groupBy("row")
-        .agg(F.collect_list(F.struct("gap", "id")).alias("found"))
+        .agg(ids.alias("found"))
     )
     joined = drafts.drop("waiting").join(store(found), "row", "left")
     return joined.mapInArrow(_fill_gaps, "doc_id long, in_target int, ids array<int>")
