@@ -96,12 +96,22 @@ def _repeat_words(batch: Measures) -> np.ndarray:
     return run_sums(covered, np.searchsorted(starts, offsets))
 
 
+def _echo_words(batch: Measures) -> np.ndarray:
+    """Words that equal the word just before them in their text."""
+    words, offsets = batch.words()
+    echoes = np.zeros(len(words) + 1, bool)
+    echoes[1:-1] = pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+    echoes[offsets] = False
+    return np.diff(np.searchsorted(np.flatnonzero(echoes), offsets))
+
+
 MEASURES: dict[str, Callable[[Measures], np.ndarray]] = {
     "n_words": lambda batch: np.diff(batch.words()[1]),
     "word_chars": _word_chars,
     "n_lines": lambda batch: np.bincount(_lines(batch)[1], minlength=len(batch.texts)),
     "n_dup_lines": _dup_lines,
     "n_repeat_words": _repeat_words,
+    "n_echo_words": _echo_words,
     "n_symbols": _characters(SYMBOLS),
     "n_capitals": _characters(string.ascii_uppercase),
     "n_non_letters": _characters(string.digits + string.punctuation),

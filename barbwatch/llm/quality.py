@@ -44,6 +44,7 @@ DEFAULT_RULES = (
     *BASE_RULES,
     Rule("many_symbols", lambda counts: 10 * counts["n_symbols"] > counts["n_words"]),
     Rule("repeated_lines", lambda counts: 2 * counts["n_dup_lines"] > counts["n_lines"]),
+    Rule("stuttering", lambda counts: 4 * counts["n_echo_words"] > counts["n_words"]),
     Rule("short_words", lambda counts: 2 * counts["word_chars"] < 5 * counts["n_words"]),
     Rule("long_words", lambda counts: counts["word_chars"] > 15 * counts["n_words"]),
     Rule("shouting", lambda counts: 5 * counts["n_capitals"] > 2 * counts["word_chars"]),

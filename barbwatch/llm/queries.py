@@ -176,12 +176,13 @@ measured AS (
         len(regexp_extract_all(body, '[A-Z]')) AS n_capitals,
         len(regexp_extract_all(body, '[[:punct:][:digit:]]')) AS n_non_letters,
         len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        len([pair FOR pair IN list_zip(w, w[2:]) IF pair[1] = pair[2]]) AS n_echo_words,
         coalesce(n, 0) AS n_repeat_words
     FROM texts LEFT JOIN repeats USING (line))
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
     NOT (base_failed OR 10 * n_symbols > n_words OR 2 * n_dup_lines > n_lines
-        OR 2 * word_chars < 5 * n_words OR word_chars > 15 * n_words
+        OR 4 * n_echo_words > n_words OR 2 * word_chars < 5 * n_words OR word_chars > 15 * n_words
         OR 5 * n_capitals > 2 * word_chars OR 2 * n_non_letters > word_chars) AS kept
 FROM measured
 """

@@ -18,7 +18,7 @@ from barbwatch.llm.queries import quality_verdicts
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, odd_rows, ordered, prose, spaced_words
 
-REPORT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+REPORT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_echo_words")
 PARTS = st.sampled_from(["a ", "a ", "é ", "a\n", "a a a a ", "\r\n", " ", "#", " "])
 
 
@@ -34,6 +34,7 @@ def brute_force(text):
         sum(character in SYMBOLS for character in text or ""),
         len(lines) - len(set(lines)),
         len({at + step for at in starts for step in range(8)}),
+        sum(before == word for before, word in zip(words, words[1:])),
     )
 
 
@@ -68,16 +69,18 @@ def test_each_rule_rejects_its_own_junk_in_any_order(spark):
         "repetitive": words[:50] + words[:10],
         "many_symbols": words + ["|"] * 7,
         "repeated_lines": words + ["\nmenu"] * 5 + ["\n"],
+        "stuttering": [word for word in words[:10] for _ in range(5)],
         "short_words": [a + b for a in "abcde" for b in "fghij"],
         "long_words": [word * 4 for word in words],
         "shouting": [word.upper() for word in words],
         "few_letters": [str(1_000 + at) for at in range(30)],
     }
     at_the_limit = [words[:20], words[:51] + words[:9], words[:54] + ["|"] * 6]
+    at_the_limit.append(words[:14] + ["again"] * 6)
     docs = documents(spark, list(enumerate(map(" ".join, [*texts.values(), *at_the_limit]))))
     for rules in (DEFAULT_RULES, DEFAULT_RULES[::-1]):
         judged = judge_quality(docs, as_given(rules))
-        assert rows_of(judged) == list(enumerate([*texts, None, None, None]))
+        assert rows_of(judged) == list(enumerate([*texts, None, None, None, None]))
 
 
 def test_rules_go_by_new_rejections_per_cost():
