@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the documents that the one before it kept. All but the last return them with their
-columns unchanged.
+columns unchanged, whatever these are called. Every stage reads texts to their end, and turns an
+empty table into an empty table.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -23,27 +24,48 @@ from barbwatch.session import session_builder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects.
+
+    A null or blank text is too short and goes; one exactly at a limit stays. Only the text counts,
+    so nulls elsewhere do no harm and repeated rows stay or go together.
+    """
     return drop_low_quality(spread(docs), plan_cascade(docs))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that fit none clearly."""
+    """Learn the languages from the labelled documents, and drop those that fit none clearly.
+
+    A row with a null ``lang`` teaches nothing but is judged like any other; if no row has one, none
+    stays. A null text, one without a letter and a tie between languages go. Ids play no part, and
+    repeated rows stay or go together.
+    """
     return drop_unidentified(docs, fit_dictionaries(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    A null id loses to any other, a tie of ids goes by a hash of the text, and a repeated row stays
+    once. A null or blank text is a copy of no other document, and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    A null or empty text stays, as do all documents if the benchmark has no words. Repeated rows
+    stay or go together, and rows that share an id, or have none, are judged by their own text.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into SentencePiece ids, and check that they decode to it."""
+    """Turn each document into SentencePiece ids, and check that they decode to it.
+
+    Every row gives one, also if it is repeated or has no id. A null text has null ids and an empty
+    one has none. Of splits that score the same, that with the longer last piece wins.
+    """
     return encode_pieces(docs, load_model(tokenizer_file(PIECE_MODEL)))
 
 
