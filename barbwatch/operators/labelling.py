@@ -15,7 +15,7 @@ from barbwatch.functions.keywords import (
 )
 from barbwatch.functions.numeric import ratio
 from barbwatch.operators.cleaning import tokenize
-from barbwatch.operators.layout import with_computed
+from barbwatch.operators.layout import thin_for_join, with_computed
 from barbwatch.operators.ranking import latest_per_key
 
 
@@ -84,7 +84,8 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 def label_by_verdict(comments: DataFrame, reviews: DataFrame) -> DataFrame:
     """The tokenized comments that have a ``verdict``, with that verdict as their ``label``.
 
-    The join comes first, so the unreviewed majority is never cleaned.
+    The unreviewed majority is thinned out before the join shuffles any text, and is never cleaned.
     """
-    reviewed = tokenize(comments.join(verdicts(reviews), "record_id"))
+    likely = thin_for_join(comments, decisions(reviews), "record_id")
+    reviewed = tokenize(likely.join(verdicts(reviews), "record_id"))
     return reviewed.withColumn("label", F.col("verdict").cast("double"))

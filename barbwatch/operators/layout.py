@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 MERGE_LANES = 256
 
+# In words of 64 bits. Ten million keys set 7% of the bits.
+_BITMAP_WORDS = 1 << 21
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -49,6 +52,20 @@ def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
+def thin_for_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Drop, without shuffling them, rows whose ``key`` is surely not among the ``partners``.
+
+    The partners' keys are hashed into a bitmap of fixed size, which is broadcast. A row with a
+    partner always stays; the fuller the bitmap, the more others do, so the real join must follow.
+    """
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = partners.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == bitmap["_word"]) & (bitmap["_bits"].bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

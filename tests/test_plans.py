@@ -24,6 +24,7 @@ from barbwatch.queries import inputs
 from barbwatch.queries.catalog import all_queries
 from barbwatch.scratch import materialize, scratch_path, shared_folder
 from barbwatch.sources.model_store import ModelRegistry
+from tests.comparison import rows_of
 
 QUERIES = all_queries()
 
@@ -136,6 +137,26 @@ def test_no_text_goes_into_the_join_with_reviews(spark, small_dir, monkeypatch,
     assert joined and not {"body", "clean_text", "tokens"} & set(joined)
 
 
+def test_unreviewed_text_is_dropped_before_the_shuffle(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    comments, reviews = inputs.comments(spark, small_dir), inputs.reviews(spark, small_dir)
+    labelled = labelling.label_by_verdict(comments, reviews).select("record_id", "verdict")
+    above_scan = plan_of(labelled).split("FileScan")[0]
+    assert "Exchange" in above_scan and "LeftSemi" in above_scan.split("Exchange")[-1]
+    plain = cleaning.tokenize(comments.join(labelling.verdicts(reviews), "record_id"))
+    assert rows_of(labelled) == rows_of(plain, "record_id", "verdict") != []
+
+
+@pytest.mark.parametrize("n_words, at_most", [(1 << 21, 1_010), (1, 10_000)])
+def test_thinning_loses_no_partner_however_full_the_bitmap(spark, monkeypatch, n_words, at_most):
+    monkeypatch.setattr(layout, "_BITMAP_WORDS", n_words)
+    partners = spark.range(-5_000, 5_000, 10).selectExpr("CAST(nullif(id, 0) AS int) AS id")
+    kept = layout.thin_for_join(spark.range(-5_000, 5_000), partners.union(partners), "id")
+    ids = [row.id for row in kept.collect()]
+    assert set(range(-5_000, 5_000, 10)) - {0} <= set(ids)
+    assert len(set(ids)) == len(ids) <= at_most
+
+
 @pytest.mark.parametrize("join", ["records", "buckets", "terms", "edges"])
 def test_a_hot_key_is_split_over_tasks(spark, eager_skew_splitting, all_plans, monkeypatch, join):
     monkeypatch.setattr(roc, "_MAX_BROADCAST_EDGES", 0)
