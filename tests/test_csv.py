@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -81,6 +82,48 @@ def test_folder_reader_agrees_with_a_reader_by_hand(spark, configure, tmp_path,
     assert sorted((int(name.rpartition("+")[2]), status) for name, status in named) == rejected
 
 
+def test_a_long_file_is_checked_without_shuffling_its_lines(spark, tmp_path, capsys):
+    (tmp_path / "long.csv").write_text(csv_text("body", ['a "quote"\nand more'] * 50_000))
+    checked = csv_intake._check(spark.read.text(str(tmp_path), lineSep="\n"), None)
+    assert [file.status for file in checked.collect()] == ["ok"]
+    checked.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)\)", capsys.readouterr().out)
+    assert 0 < max(map(float, shuffled)) < 100
+
+
+@pytest.mark.parametrize(("batch_lines", "split_bytes"), [(1, 1 << 20), (7, 1 << 20), (3, 40)])
+def test_statuses_do_not_depend_on_where_batches_end(
+    spark, configure, tmp_path, batch_lines, split_bytes
+):
+    configure(
+        {
+            "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines,
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+            "spark.sql.files.openCostInBytes": 0,
+        }
+    )
+    contents = random_files(25)
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content.encode())
+    checked = csv_intake.check_raw_files(spark, str(tmp_path)).collect()
+    assert {int(Path(file.uri).name): file.status for file in checked} == {
+        number: read_by_hand(content)[0] for number, content in enumerate(contents)
+    }
+
+
+def test_only_a_readable_first_line_is_a_header(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("n,body\nbody,n\n")
+    (tmp_path / "late.csv").write_text("n,text\nn,body\n")
+    (tmp_path / "latin.csv").write_bytes("Tür,body\n1,Hello\n".encode("latin-1"))
+    checked = csv_intake.check_raw_files(spark, str(tmp_path), csv_intake.Columns("body"))
+    assert {Path(uri).stem: status for uri, status in rows_of(checked, "uri", "status")} == {
+        "good": "ok",
+        "late": "bad_header",
+        "latin": "unreadable",
+    }
+    assert rows_of(checked.where("status = 'ok'"), "header") == [("n,body",)]
+
+
 def test_unreadable_files_are_named_and_do_not_stop_the_job(spark, tmp_path):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
     inbox.mkdir()
